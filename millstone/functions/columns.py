@@ -49,14 +49,14 @@ def ceil_to_step(ts: Column, step_s: int) -> Column:
     """The first UTC multiple of ``step_s`` seconds at or after ``ts``."""
     micros = F.unix_micros(ts)
     step = F.lit(step_s * 1_000_000)
-    return F.timestamp_micros(-F.floor(-micros / step).cast("long") * step)
+    return F.timestamp_micros(micros + F.pmod(-micros, step))
 
 
 def floor_to_step(ts: Column, step_s: int) -> Column:
     """The last UTC multiple of ``step_s`` seconds at or before ``ts``."""
     micros = F.unix_micros(ts)
     step = F.lit(step_s * 1_000_000)
-    return F.timestamp_micros(F.floor(micros / step).cast("long") * step)
+    return F.timestamp_micros(micros - F.pmod(micros, step))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -5,8 +5,8 @@ table (plus one small pass where it needs fitted bounds): features are unpivoted
 ``(feature, value)`` rows and aggregated with partial (map-side) aggregation, so the shuffle
 carries aggregation buffers, not rows.
 
-Exact quartiles use Spark's ``percentile``, whose buffer holds each distinct value of a group
-with its count; ``approx_quartiles`` is the bounded-memory version for very large tables.
+Exact quartiles come from ``millstone.operators.quantiles`` (distributed order statistics);
+``approx_quartiles`` gives fixed-size sketches in a single pass.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from millstone.functions.columns import present_value
 from millstone.operators.cleaning import drop_duplicates, drop_missing
+from millstone.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -53,33 +54,27 @@ def table_info(df: DataFrame) -> DataFrame:
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
-def _stats(value: Column) -> list[Column]:
-    q = F.percentile(value, F.array(*[F.lit(p) for p in QUARTILES]))
+def _moments(value: Column) -> list[Column]:
     return [
         F.count(value).alias("count"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"),
         F.min(value).alias("min"),
-        q.alias("_q"),
         F.max(value).alias("max"),
     ]
 
 
-def _unpack_quartiles(df: DataFrame) -> DataFrame:
-    return (
-        df.withColumn("q1", F.col("_q")[0])
-        .withColumn("median", F.col("_q")[1])
-        .withColumn("q3", F.col("_q")[2])
-        .drop("_q")
-    )
+def _quartiles(long: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return exact_quantiles(long, groups, "value", QUARTILES, ["q1", "median", "q3"]).drop("m")
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per feature over its present values: count, mean, sample std, min, quartiles (linear
-    interpolation), max; and the table's row count ``n_rows``."""
+    interpolation), max; and the table's row count ``n_rows``. Statistics are NULL for a
+    feature without present values."""
     long = long_values(df, cols)
-    stats = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n_rows"), *_stats(F.col("value")))
-    return _unpack_quartiles(stats).select(
+    stats = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n_rows"), *_moments(F.col("value")))
+    return stats.join(_quartiles(long, ["feature"]), "feature", "left").select(
         "feature", "n_rows", F.col("count").alias("non_null"), "count", "mean", "std", "min", "q1", "median", "q3", "max"
     )
 
@@ -87,8 +82,10 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def class_describe(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     """``describe`` inside each class; rows without a label are left out."""
     long = long_values(df.where(F.col(label).isNotNull()), cols, [label])
-    stats = long.groupBy(label, "feature").agg(*_stats(F.col("value")))
-    return _unpack_quartiles(stats).select(label, "feature", "count", "mean", "std", "min", "q1", "median", "q3", "max")
+    stats = long.groupBy(label, "feature").agg(*_moments(F.col("value")))
+    return stats.join(_quartiles(long, [label, "feature"]), [label, "feature"], "left").select(
+        label, "feature", "count", "mean", "std", "min", "q1", "median", "q3", "max"
+    )
 
 
 def approx_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> DataFrame:
@@ -215,10 +212,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def quartile_table(df: DataFrame, cols: Sequence[str], whis: float = 1.5) -> DataFrame:
     """Per feature: q1, median, q3, iqr and the two fences."""
     long = long_values(df, cols)
-    q = long.groupBy("feature").agg(F.percentile("value", F.array(*[F.lit(p) for p in QUARTILES])).alias("_q"))
     return (
-        _unpack_quartiles(q)
-        .where(F.col("q1").isNotNull())
+        _quartiles(long, ["feature"])
         .withColumn("iqr", F.col("q3") - F.col("q1"))
         .withColumn("lower_fence", F.col("q1") - F.lit(whis) * F.col("iqr"))
         .withColumn("upper_fence", F.col("q3") + F.lit(whis) * F.col("iqr"))
