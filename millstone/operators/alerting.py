@@ -50,15 +50,22 @@ def alert_conditions(
 ) -> DataFrame:
     """One row per rule, series and evaluation time with a value: the value and whether it
     meets the rule's threshold. ``samples`` must already hold one row per sample."""
+    rules_list = _rules(rules)
     parts = []
-    rates = None
-    for rule in _rules(rules):
+    # One rate computation per look-back length, over the metrics of the rules that use it.
+    rate_windows: dict[int, list[str]] = {}
+    for rule in rules_list:
+        if rule["reducer"] == "rate":
+            rate_windows.setdefault(int(rule.get("window_s") or ts_ops.RANGE_S), []).append(rule["metric"])
+    rates = {
+        w: ts_ops.counter_rate(samples.where(F.col("metric").isin(metrics)), first_us, last_us, step_s, w)
+        for w, metrics in rate_windows.items()
+    }
+    for rule in rules_list:
         window_s = int(rule.get("window_s") or ts_ops.RANGE_S)
         name, metric, reducer = rule["rule_name"], rule["metric"], rule["reducer"]
         if reducer == "rate":
-            if rates is None or window_s != ts_ops.RANGE_S:
-                rates = ts_ops.counter_rate(samples, first_us, last_us, step_s, window_s)
-            v = rates.where(F.col("metric") == metric).select("ts", "job", "instance", F.col("rate").alias("value"))
+            v = rates[window_s].where(F.col("metric") == metric).select("ts", "job", "instance", F.col("rate").alias("value"))
         elif reducer == "value":
             iv = ts_ops.instant_value(
                 samples.where((F.col("metric") == metric) & (F.col("job") == exporter_job)), first_us, last_us, step_s, window_s
@@ -81,13 +88,20 @@ def alert_conditions(
     return out
 
 
-def alert_states(conditions: DataFrame, rules: DataFrame, first_us: int, step_s: int = ts_ops.EVAL_STEP_S) -> DataFrame:
+def alert_states(
+    conditions: DataFrame, rules: DataFrame, first_us: int, step_s: int = ts_ops.EVAL_STEP_S, carry: DataFrame | None = None
+) -> DataFrame:
     """Pending or firing state per rule, series and evaluation time. A run of consecutive
     true evaluations starts at ``active_since``; it is pending while ``t - active_since`` is
-    below the rule's hold and firing from then on. A false or missing evaluation ends the run."""
+    below the rule's hold and firing from then on. A false or missing evaluation ends the run.
+
+    ``carry`` holds states ``(ts, rule_name, job, instance, active_since)`` at the evaluation
+    just before ``conditions`` start, so runs continue across separately evaluated ranges."""
     holds = rules.select("rule_name", F.col("hold_s").cast("long").alias("hold_s"))
-    true_rows = conditions.where(F.col("condition")).select("ts", *KEYS)
-    runs = ts_ops.islands(true_rows, KEYS, first_us, step_s)
+    true_rows = conditions.where(F.col("condition")).select("ts", *KEYS, F.lit(None).cast("timestamp").alias("_since"))
+    if carry is not None:
+        true_rows = carry.select("ts", *KEYS, F.col("active_since").alias("_since")).unionByName(true_rows)
+    runs = ts_ops.islands(true_rows, KEYS, first_us, step_s, since="_since")
     held = runs.join(F.broadcast(holds), "rule_name")
     elapsed = F.unix_micros("ts") - F.unix_micros("active_since")
     state = F.when(elapsed >= F.col("hold_s") * F.lit(1_000_000), "firing").otherwise("pending")
@@ -97,18 +111,23 @@ def alert_states(conditions: DataFrame, rules: DataFrame, first_us: int, step_s:
 def alert_events(states: DataFrame, rules: DataFrame, last_us: int, step_s: int = ts_ops.EVAL_STEP_S) -> DataFrame:
     """A 'firing' event when a run turns firing and a 'resolved' event at the first evaluation
     after its last firing time; a run still firing at the last evaluation has no resolved
-    event, and runs that never fire give none. Severity and summary come from the rules."""
+    event, and runs that never fire give none. Severity and summary come from the rules.
+
+    A run turns firing at the first evaluation at least the hold after its start, so
+    ``fired_at`` follows from ``active_since`` alone and stays right when ``states`` covers
+    only part of a run."""
     firing = states.where(F.col("state") == "firing")
-    runs = firing.groupBy(*KEYS, "active_since").agg(F.min("ts").alias("fired_at"), F.max("ts").alias("last_firing"))
-    meta = F.broadcast(rules.select("rule_name", "severity", "summary"))
-    fired = runs.select(F.col("fired_at").alias("event_time"), *KEYS, F.lit("firing").alias("status"), "fired_at")
+    runs = firing.groupBy(*KEYS, "active_since").agg(F.max("ts").alias("last_firing"))
+    meta = F.broadcast(rules.select("rule_name", "severity", "summary", F.col("hold_s").cast("long").alias("_hold")))
+    runs = runs.join(meta, "rule_name")
+    steps = F.ceil(F.col("_hold") / F.lit(step_s)) * F.lit(step_s)
+    runs = runs.withColumn("fired_at", add_seconds(F.col("active_since"), steps))
+    fired = runs.select(F.col("fired_at").alias("event_time"), *KEYS, F.lit("firing").alias("status"), "fired_at", "severity", "summary")
     resolved_at = add_seconds(F.col("last_firing"), step_s)
     resolved = runs.where(F.unix_micros("last_firing") < F.lit(last_us)).select(
-        resolved_at.alias("event_time"), *KEYS, F.lit("resolved").alias("status"), "fired_at"
-    )
-    return fired.unionByName(resolved).join(meta, "rule_name").select(
-        "event_time", *KEYS, "status", "fired_at", "severity", "summary"
+        resolved_at.alias("event_time"), *KEYS, F.lit("resolved").alias("status"), "fired_at", "severity", "summary"
     )
+    return fired.unionByName(resolved)
 
 
 def _iso(ts) -> F.Column:

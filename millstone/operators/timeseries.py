@@ -219,13 +219,18 @@ def eval_times(spark, first_us: int, last_us: int, step_s: int = EVAL_STEP_S) ->
     return tick_grid(keys, first_us, last_us, step_s, "ts").drop("_k")
 
 
-def islands(true_rows: DataFrame, keys: Sequence[str], first_us: int, step_s: int = EVAL_STEP_S) -> DataFrame:
+def islands(
+    true_rows: DataFrame, keys: Sequence[str], first_us: int, step_s: int = EVAL_STEP_S, since: str | None = None
+) -> DataFrame:
     """Adds ``active_since``: the start of the run of consecutive evaluation times (``ts``)
     each row belongs to, per ``keys``. A run is found as the rows whose step index minus
     their row number is constant; the row number is computed in day buckets and the run start
-    is a grouped minimum, so no window spans a whole series."""
+    is a grouped minimum, so no window spans a whole series. With ``since``, a row may carry
+    a known earlier start for its run (state carried over from an earlier evaluation)."""
     idx = ((F.unix_micros("ts") - F.lit(first_us)) / F.lit(step_s * 1_000_000)).cast("long")
     numbered = row_number_within(true_rows.withColumn("_idx", idx), list(keys), F.to_date("ts"), ["ts"], "_rn")
     grouped = numbered.withColumn("_run", F.col("_idx") - F.col("_rn"))
-    starts = grouped.groupBy(*keys, "_run").agg(F.min("ts").alias("active_since"))
-    return _join_null_safe(grouped, starts, [*keys, "_run"]).drop("_idx", "_rn", "_run")
+    start = F.coalesce(F.col(since), F.col("ts")) if since else F.col("ts")
+    starts = grouped.groupBy(*keys, "_run").agg(F.min(start).alias("active_since"))
+    out = _join_null_safe(grouped, starts, [*keys, "_run"]).drop("_idx", "_rn", "_run")
+    return out.drop(since) if since else out

@@ -169,3 +169,43 @@ def ingest_alert_notices(spark: SparkSession, source: str) -> DataFrame:
     path = workspace(spark, source, "alerts", "notice_log")
     append_new(notices, path, ["received_at", "body_sha", "occurrence"])
     return spark.read.parquet(path).select("received_at", "raw_body", "is_json", "body_json", "status", "n_alerts")
+
+
+# Reference SQL (DuckDB) for two of the range queries above.
+SELECT_SERIES_SQL = """
+SELECT * FROM metric_samples
+WHERE job = 'grain-exporter' AND instance = 'scorer-0000:8000'
+  AND (metric = 'up' OR starts_with(metric, 'prediction_latency_seconds'))
+"""
+
+COUNTER_RATE_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (job, instance, metric, le, ts) * FROM metric_samples
+  WHERE metric IN ('prediction_total', 'prediction_errors_total', 'prediction_latency_seconds_bucket',
+                   'prediction_latency_seconds_count', 'prediction_latency_seconds_sum')
+), b AS (
+  SELECT to_timestamp(ceil(epoch_us(min(ts)) / 30e6) * 30) AS t0,
+         to_timestamp(floor(epoch_us(max(ts)) / 30e6) * 30) AS t1 FROM metric_samples
+), d AS (
+  SELECT *, lag(value) OVER (PARTITION BY job, instance, metric, le ORDER BY ts) AS prev FROM s
+), d2 AS (
+  SELECT *, CASE WHEN prev IS NULL THEN NULL WHEN value < prev THEN value ELSE value - prev END AS delta FROM d
+), t AS (SELECT unnest(generate_series(t0, t1, INTERVAL 30 SECOND)) AS t FROM b),
+w AS (SELECT t.t, d2.* FROM t JOIN d2 ON d2.ts > t.t - INTERVAL 300 SECOND AND d2.ts <= t.t),
+a AS (
+  SELECT t, job, instance, metric, le, count(*) AS n, sum(delta) AS sd, arg_min(delta, ts) AS fd,
+         min(ts) AS fts, arg_min(value, ts) AS fv, max(ts) AS lts
+  FROM w GROUP BY ALL HAVING count(*) >= 2
+), c AS (
+  SELECT *, coalesce(sd, 0) - coalesce(fd, 0) AS inc, (epoch_us(lts) - epoch_us(fts)) / 1e6 AS span,
+         (epoch_us(fts) - epoch_us(t)) / 1e6 + 300 AS ds0, (epoch_us(t) - epoch_us(lts)) / 1e6 AS de0
+  FROM a
+), e AS (
+  SELECT *, span / (n - 1) AS gap,
+         CASE WHEN inc > 0 AND fv >= 0 THEN least(ds0, span * fv / inc) ELSE ds0 END AS ds1 FROM c
+), f AS (
+  SELECT *, CASE WHEN ds1 >= 1.1 * gap THEN gap / 2 ELSE ds1 END AS ds2,
+            CASE WHEN de0 >= 1.1 * gap THEN gap / 2 ELSE de0 END AS de2 FROM e
+)
+SELECT t AS ts, job, instance, metric, le, inc * (span + ds2 + de2) / span / 300 AS rate FROM f WHERE span > 0
+"""

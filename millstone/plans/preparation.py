@@ -134,3 +134,47 @@ def default_request_sample(spark: SparkSession, source: str) -> DataFrame:
     rows = prepared_samples(spark, source).rows
     test = rows.where(F.col("split") == "test").select(KEY, *FEATURES)
     return cleaning.sample_rows(test, KEY, 5, SAMPLE_SEED)
+
+
+def default_rows_of(spark: SparkSession, source: str) -> list[list[float]]:
+    """The five default rows as values (a fixed-size table, collected once per job)."""
+    rows = default_request_sample(spark, source).orderBy(KEY).collect()
+    return [[float(r[c]) for c in FEATURES] for r in rows]
+
+
+# Reference SQL (DuckDB) for the cleaning steps. A NaN is tested through its text form,
+# which also catches NaN payloads that DuckDB's isnan misses.
+_COMPLETE_SQL = """
+SELECT * FROM grain_samples
+WHERE area IS NOT NULL AND convex_area IS NOT NULL AND variety IS NOT NULL
+  AND perimeter::VARCHAR NOT ILIKE '%nan%' AND major_axis_length::VARCHAR NOT ILIKE '%nan%'
+  AND minor_axis_length::VARCHAR NOT ILIKE '%nan%' AND eccentricity::VARCHAR NOT ILIKE '%nan%'
+  AND extent::VARCHAR NOT ILIKE '%nan%'
+"""
+
+DROP_INCOMPLETE_SAMPLES_SQL = _COMPLETE_SQL
+
+DROP_DUPLICATE_SAMPLES_SQL = """
+SELECT arg_min(sample_id, sample_id) AS sample_id, area, perimeter, major_axis_length, minor_axis_length,
+       eccentricity, convex_area, extent, variety
+FROM grain_samples
+GROUP BY area, perimeter, major_axis_length, minor_axis_length, eccentricity, convex_area, extent, variety
+"""
+
+FIRST_SAMPLES_SQL = "SELECT * FROM grain_samples ORDER BY sample_id LIMIT 5"
+
+LABEL_INDEX_SQL = """
+SELECT variety AS label, CAST(row_number() OVER (ORDER BY variety) - 1 AS INTEGER) AS label_index
+FROM (SELECT DISTINCT variety FROM grain_samples WHERE variety IS NOT NULL)
+"""
+
+FIT_SCALER_SQL = """
+WITH c AS (""" + _COMPLETE_SQL + """),
+d AS (
+  SELECT area, perimeter, major_axis_length, minor_axis_length, eccentricity, convex_area, extent
+  FROM c GROUP BY area, perimeter, major_axis_length, minor_axis_length, eccentricity, convex_area, extent, variety
+), l AS (UNPIVOT d ON COLUMNS(*) INTO NAME feature VALUE value)
+SELECT feature, count(*) AS n, avg(value) AS mean,
+       CASE WHEN stddev_pop(value) = 0 THEN 1.0 ELSE stddev_pop(value) END AS scale
+FROM l GROUP BY feature
+"""

@@ -85,3 +85,80 @@ def profile_raw_samples(spark: SparkSession, source: str) -> DataFrame:
     return profile.describe(raw, FEATURES).select(
         "feature", "n_rows", "non_null", "mean", "std", "min", "q1", "median", "q3", "max"
     )
+
+
+# Reference SQL (DuckDB) for the profiles above. A NaN is tested through its text form,
+# which also catches NaN payloads that DuckDB's isnan misses.
+_VALUES_SQL = """
+WITH v AS (
+  SELECT 'area' AS feature, CAST(area AS DOUBLE) AS value FROM grain_samples
+  UNION ALL SELECT 'perimeter', CASE WHEN perimeter::VARCHAR ILIKE '%nan%' THEN NULL ELSE perimeter END FROM grain_samples
+  UNION ALL SELECT 'major_axis_length', CASE WHEN major_axis_length::VARCHAR ILIKE '%nan%' THEN NULL ELSE major_axis_length END FROM grain_samples
+  UNION ALL SELECT 'minor_axis_length', CASE WHEN minor_axis_length::VARCHAR ILIKE '%nan%' THEN NULL ELSE minor_axis_length END FROM grain_samples
+  UNION ALL SELECT 'eccentricity', CASE WHEN eccentricity::VARCHAR ILIKE '%nan%' THEN NULL ELSE eccentricity END FROM grain_samples
+  UNION ALL SELECT 'convex_area', CAST(convex_area AS DOUBLE) FROM grain_samples
+  UNION ALL SELECT 'extent', CASE WHEN extent::VARCHAR ILIKE '%nan%' THEN NULL ELSE extent END FROM grain_samples
+)
+"""
+
+DESCRIBE_FEATURES_SQL = _VALUES_SQL + """
+SELECT feature, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3,
+       max(value) AS max
+FROM v GROUP BY feature
+"""
+
+CLASS_DISTRIBUTION_SQL = """
+SELECT variety, count(*) AS rows, count(*) / (SELECT count(*) FROM grain_samples) AS share
+FROM grain_samples GROUP BY variety
+"""
+
+FEATURE_HISTOGRAMS_SQL = _VALUES_SQL + """
+, b AS (
+  SELECT feature,
+         CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+         CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
+  FROM v WHERE value IS NOT NULL GROUP BY feature
+), g AS (SELECT b.feature, i AS bin, lo, hi, (hi - lo) / 30 AS w FROM b, range(30) r(i)),
+c AS (
+  SELECT v.feature, least(29, floor((value - lo) / ((hi - lo) / 30)))::INTEGER AS bin, count(*) AS n
+  FROM v JOIN b USING (feature) WHERE value IS NOT NULL GROUP BY ALL
+)
+SELECT g.feature, g.bin::INTEGER AS bin, lo + g.bin * w AS lower, lo + (g.bin + 1) * w AS upper, coalesce(c.n, 0) AS count
+FROM g LEFT JOIN c ON g.feature = c.feature AND g.bin = c.bin
+"""
+
+CORRELATION_MATRIX_SQL = """
+WITH p AS (
+  SELECT CAST(area AS DOUBLE) AS area,
+         CASE WHEN perimeter::VARCHAR ILIKE '%nan%' THEN NULL ELSE perimeter END AS perimeter,
+         CASE WHEN major_axis_length::VARCHAR ILIKE '%nan%' THEN NULL ELSE major_axis_length END AS major_axis_length,
+         CASE WHEN minor_axis_length::VARCHAR ILIKE '%nan%' THEN NULL ELSE minor_axis_length END AS minor_axis_length,
+         CASE WHEN eccentricity::VARCHAR ILIKE '%nan%' THEN NULL ELSE eccentricity END AS eccentricity,
+         CAST(convex_area AS DOUBLE) AS convex_area,
+         CASE WHEN extent::VARCHAR ILIKE '%nan%' THEN NULL ELSE extent END AS extent
+  FROM grain_samples
+), l AS (
+  UNPIVOT (SELECT row_number() OVER () AS rid, * FROM p) ON COLUMNS(* EXCLUDE (rid)) INTO NAME feature VALUE value
+)
+SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS n,
+       CASE WHEN count(*) < 2 OR var_pop(a.value) = 0 OR var_pop(b.value) = 0 THEN NULL
+            ELSE corr(a.value, b.value) END AS r
+FROM l a JOIN l b ON a.rid = b.rid
+WHERE a.value IS NOT NULL AND b.value IS NOT NULL
+GROUP BY ALL
+"""
+
+TABLE_INFO_SQL = """
+SELECT column_name, position, data_type, non_null, n_rows FROM (
+  SELECT 'sample_id' AS column_name, 1 AS position, 'bigint' AS data_type, count(sample_id) AS non_null, count(*) AS n_rows FROM grain_samples
+  UNION ALL SELECT 'area', 2, 'bigint', count(area), count(*) FROM grain_samples
+  UNION ALL SELECT 'perimeter', 3, 'double', count(*) FILTER (WHERE perimeter::VARCHAR NOT ILIKE '%nan%'), count(*) FROM grain_samples
+  UNION ALL SELECT 'major_axis_length', 4, 'double', count(*) FILTER (WHERE major_axis_length::VARCHAR NOT ILIKE '%nan%'), count(*) FROM grain_samples
+  UNION ALL SELECT 'minor_axis_length', 5, 'double', count(*) FILTER (WHERE minor_axis_length::VARCHAR NOT ILIKE '%nan%'), count(*) FROM grain_samples
+  UNION ALL SELECT 'eccentricity', 6, 'double', count(*) FILTER (WHERE eccentricity::VARCHAR NOT ILIKE '%nan%'), count(*) FROM grain_samples
+  UNION ALL SELECT 'convex_area', 7, 'bigint', count(convex_area), count(*) FROM grain_samples
+  UNION ALL SELECT 'extent', 8, 'double', count(*) FILTER (WHERE extent::VARCHAR NOT ILIKE '%nan%'), count(*) FROM grain_samples
+  UNION ALL SELECT 'variety', 9, 'string', count(variety), count(*) FROM grain_samples
+)
+"""
