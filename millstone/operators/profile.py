@@ -178,32 +178,40 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: int = 30, label: str |
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of features over rows where both are present, in one
-    aggregation pass; NULL with fewer than two rows or a constant column."""
+    aggregation pass; NULL with fewer than two such rows or when either column is constant on
+    them (the running-moment variances are exactly 0 for a constant)."""
     types = {f.name: f.dataType for f in df.schema.fields}
     wide = df.select(*[present_value(c, types[c]).alias(c) for c in cols])
     aggs = []
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
     for i, j in pairs:
         a, b = F.col(cols[i]), F.col(cols[j])
+        both = a.isNotNull() & b.isNotNull()
         aggs += [
-            F.regr_count(a, b).alias(f"n_{i}_{j}"),
-            F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))).alias(f"r_{i}_{j}"),
+            F.count_if(both).alias(f"n_{i}_{j}"),
+            F.covar_pop(a, b).alias(f"c_{i}_{j}"),
+            F.var_pop(F.when(both, a)).alias(f"va_{i}_{j}"),
+            F.var_pop(F.when(both, b)).alias(f"vb_{i}_{j}"),
         ]
     row = wide.agg(*aggs)
     entries = []
     for i in range(len(cols)):
         for j in range(len(cols)):
             lo, hi = min(i, j), max(i, j)
-            r = F.col(f"r_{lo}_{hi}")
+            n, va, vb = F.col(f"n_{lo}_{hi}"), F.col(f"va_{lo}_{hi}"), F.col(f"vb_{lo}_{hi}")
+            defined = (n >= 2) & (va > 0) & (vb > 0)
             if i == j:
                 # A feature against itself is exactly 1 whenever r is defined.
-                r = F.when(r.isNotNull(), F.lit(1.0))
+                r = F.when(defined, F.lit(1.0))
+            else:
+                raw = F.col(f"c_{lo}_{hi}") / F.sqrt(va * vb)
+                r = F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw)))
             entries.append(
                 F.struct(
                     F.lit(cols[i]).alias("feature_a"),
                     F.lit(cols[j]).alias("feature_b"),
-                    F.col(f"n_{lo}_{hi}").cast("long").alias("n"),
-                    F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias("r"),
+                    n.cast("long").alias("n"),
+                    r.alias("r"),
                 )
             )
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")

@@ -17,13 +17,16 @@ from millstone.plans.preparation import FOLD_SEED, FOLDS, default_rows_of, prepa
 from millstone.sources import registry
 from millstone.sources.files import save_table
 from millstone.sources.tables import FEATURES, KEY, LABEL, grain_samples, read_table
-from millstone.sources.workspace import workspace
+from millstone.sources.workspace import path_has_data, workspace
 
 MODEL_NAME = "grain-classifier"
 BASELINE_MODEL_NAME = "grain-classifier-baseline"
 SEED = 42
 N_TRIALS = 40
 PROMOTION_THRESHOLD = 0.92
+# Fits in flight at once during the search: each fit is a chain of small Spark jobs, so
+# overlapping them keeps the executors busy.
+SEARCH_THREADS = 16
 
 
 def _classes(rows: DataFrame) -> list[str]:
@@ -112,8 +115,36 @@ TRIALS_SCHEMA = StructType(
 )
 
 
-def _search(spark: SparkSession, folded: DataFrame, classes) -> list[dict]:
-    return models.random_search(folded, FEATURES, LABEL, classes, N_TRIALS, SEED, FOLDS)
+def input_fingerprint(spark: SparkSession, source: str) -> str:
+    """Identifies the grain table's content as read: its files' paths, sizes and times."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(posixpath.join(source, "grain_samples.parquet"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = []
+    files = fs.listFiles(path, True)
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def _search(spark: SparkSession, folded: DataFrame, classes, source: str) -> list[dict]:
+    """The seeded search over the prepared train folds. Its result depends only on the input
+    and the search settings, so it is stored once per input fingerprint and settings and
+    reused by every job that needs it (tuning, the trials report, the first scoring run)."""
+    key = f"{input_fingerprint(spark, source)}-n{N_TRIALS}-s{SEED}-k{FOLDS}"
+    path = workspace(spark, source, "search", key)
+    if path_has_data(spark, path):
+        rows = spark.read.parquet(path).orderBy("trial").collect()
+        return [
+            {"trial": r.trial, "family": r.family, "params": dict(r.params), "cv_accuracy": r.cv_accuracy, "status": r.status}
+            for r in rows
+        ]
+    trials = models.random_search(folded, FEATURES, LABEL, classes, N_TRIALS, SEED, FOLDS, threads=SEARCH_THREADS)
+    _trials_frame(spark, trials).coalesce(1).write.mode("overwrite").parquet(path)
+    return trials
 
 
 def _trials_frame(spark: SparkSession, trials: list[dict]) -> DataFrame:
@@ -125,7 +156,7 @@ def _trials_frame(spark: SparkSession, trials: list[dict]) -> DataFrame:
 def random_search_trials(spark: SparkSession, source: str) -> DataFrame:
     """Forty seeded trials over the three families, each scored by 5-fold accuracy."""
     _, folded, _, classes = _train_with_folds(spark, source)
-    return _trials_frame(spark, _search(spark, folded, classes))
+    return _trials_frame(spark, _search(spark, folded, classes, source))
 
 
 def _test_metrics(bundle, test: DataFrame, positive: str) -> dict:
@@ -156,7 +187,7 @@ def tune_select_promote(spark: SparkSession, source: str) -> DataFrame:
     Production version when test accuracy reaches the gate. The bundle is saved either way."""
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows, folded, scaler, classes = _train_with_folds(spark, source)
-    trials = _search(spark, folded, classes)
+    trials = _search(spark, folded, classes, source)
     paths = registry_paths(spark, source)
     run_id = registry.new_run_id()
     save_table(_trials_frame(spark, trials).drop("status"), posixpath.join(paths["runs"] + "_trials", run_id))

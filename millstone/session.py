@@ -31,6 +31,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "mills
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.scheduler.mode", "FAIR")
+        .config("spark.locality.wait", "0s")
     )
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
