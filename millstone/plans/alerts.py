@@ -23,8 +23,10 @@ def samples(spark: SparkSession, source: str) -> DataFrame:
     return timeseries.distinct_samples(read_table(spark, source, "metric_samples"))
 
 
-def _bounds(df: DataFrame) -> tuple[int, int]:
-    return timeseries.eval_bounds(df)
+def _bounds(spark: SparkSession, source: str) -> tuple[int, int]:
+    """First and last evaluation time. Copies of a sample do not move the minimum or the
+    maximum, so this reads the raw table without the deduplicating shuffle."""
+    return timeseries.eval_bounds(read_table(spark, source, "metric_samples").select("ts"))
 
 
 def select_series(spark: SparkSession, source: str) -> DataFrame:
@@ -38,21 +40,21 @@ def select_series(spark: SparkSession, source: str) -> DataFrame:
 def instant_value(spark: SparkSession, source: str) -> DataFrame:
     """Latest sample of every series at each 30-second evaluation time (5-minute look-back)."""
     s = samples(spark, source)
-    first, last = _bounds(s)
+    first, last = _bounds(spark, source)
     return timeseries.instant_value(s, first, last)
 
 
 def counter_rate(spark: SparkSession, source: str) -> DataFrame:
     """Per-second rate of every counter series over sliding 5-minute windows."""
     s = samples(spark, source)
-    first, last = _bounds(s)
+    first, last = _bounds(spark, source)
     counters = s.where(F.col("metric").isin(timeseries.COUNTERS))
     return timeseries.counter_rate(counters, first, last)
 
 
 def _bucket_sums(spark: SparkSession, source: str) -> DataFrame:
     s = samples(spark, source)
-    first, last = _bounds(s)
+    first, last = _bounds(spark, source)
     rates = timeseries.counter_rate(s.where(F.col("metric") == BUCKET_METRIC), first, last)
     return timeseries.sum_by(rates, ["le"])
 
@@ -76,7 +78,7 @@ def target_health(spark: SparkSession, source: str) -> DataFrame:
 
 def _conditions(spark: SparkSession, source: str):
     s = samples(spark, source)
-    first, last = _bounds(s)
+    first, last = _bounds(spark, source)
     rules = read_table(spark, source, "alert_rules")
     return alerting.alert_conditions(s, rules, first, last, EXPORTER_JOB), rules, first, last
 
@@ -139,7 +141,9 @@ def alert_notification_log(spark: SparkSession, source: str) -> DataFrame:
 def dashboard_panels(spark: SparkSession, source: str) -> DataFrame:
     """The five dashboard panels per instance every 30 seconds."""
     s = samples(spark, source).where(F.col("job") == EXPORTER_JOB)
-    first, last = _bounds(s)
+    # The panels cover the exporter's samples only, so its own first and last times bound them.
+    raw = read_table(spark, source, "metric_samples").where(F.col("job") == EXPORTER_JOB).select("ts")
+    first, last = timeseries.eval_bounds(raw)
     iv = timeseries.instant_value(s, first, last)
     panels = iv.groupBy("ts", "instance").agg(
         F.max(F.when(F.col("metric") == "prediction_total", F.col("value"))).alias("prediction_total"),
@@ -193,7 +197,7 @@ WITH s AS (
 ), t AS (SELECT unnest(generate_series(t0, t1, INTERVAL 30 SECOND)) AS t FROM b),
 w AS (SELECT t.t, d2.* FROM t JOIN d2 ON d2.ts > t.t - INTERVAL 300 SECOND AND d2.ts <= t.t),
 a AS (
-  SELECT t, job, instance, metric, le, count(*) AS n, sum(delta) AS sd, arg_min(delta, ts) AS fd,
+  SELECT t, job, instance, metric, le, count(*) AS n, sum(delta) AS sd, arg_min(coalesce(delta, 0), ts) AS fd,
          min(ts) AS fts, arg_min(value, ts) AS fv, max(ts) AS lts
   FROM w GROUP BY ALL HAVING count(*) >= 2
 ), c AS (
