@@ -213,3 +213,57 @@ a AS (
 )
 SELECT t AS ts, job, instance, metric, le, inc * (span + ds2 + de2) / span / 300 AS rate FROM f WHERE span > 0
 """
+
+INSTANT_VALUE_SQL = """
+WITH s AS (SELECT DISTINCT ON (job, instance, metric, le, ts) * FROM metric_samples),
+b AS (
+  SELECT to_timestamp(ceil(epoch_us(min(ts)) / 30e6) * 30) AS t0,
+         to_timestamp(floor(epoch_us(max(ts)) / 30e6) * 30) AS t1 FROM metric_samples
+), t AS (SELECT unnest(generate_series(t0, t1, INTERVAL 30 SECOND)) AS t FROM b)
+SELECT t.t AS ts, s.job, s.instance, s.metric, s.le, arg_max(s.value, s.ts) AS value, max(s.ts) AS sample_ts
+FROM t JOIN s ON s.ts > t.t - INTERVAL 300 SECOND AND s.ts <= t.t
+GROUP BY ALL
+"""
+
+SUM_BY_SQL = COUNTER_RATE_SQL.replace(
+    "SELECT t AS ts, job, instance, metric, le, inc * (span + ds2 + de2) / span / 300 AS rate FROM f WHERE span > 0",
+    "SELECT t AS ts, le, sum(inc * (span + ds2 + de2) / span / 300) AS value, count(*) AS n_series FROM f "
+    "WHERE span > 0 AND metric = 'prediction_latency_seconds_bucket' GROUP BY ALL",
+)
+
+HISTOGRAM_QUANTILE_SQL = """
+WITH sb AS (""" + SUM_BY_SQL + """),
+c AS (
+  SELECT ts, le, max(value) OVER (PARTITION BY ts ORDER BY le ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM sb
+), d AS (
+  SELECT *, coalesce(lag(cum) OVER (PARTITION BY ts ORDER BY le), 0) AS prev_cum,
+         coalesce(lag(le) OVER (PARTITION BY ts ORDER BY le), 0) AS prev_le,
+         max(CASE WHEN le = 'inf'::DOUBLE THEN cum END) OVER (PARTITION BY ts) AS total,
+         max(CASE WHEN le <> 'inf'::DOUBLE THEN le END) OVER (PARTITION BY ts) AS top
+  FROM c
+), h AS (
+  SELECT ts, arg_min((le, cum, prev_cum, prev_le, total, top), le) AS x
+  FROM d WHERE total > 0 AND cum >= 0.95 * total GROUP BY ts
+)
+SELECT ts, CASE WHEN x[1] = 'inf'::DOUBLE THEN x[6]
+                ELSE x[4] + (x[1] - x[4]) * (0.95 * x[5] - x[3]) / (x[2] - x[3]) END AS p95
+FROM h
+"""
+
+TARGET_HEALTH_SQL = """
+WITH b AS (
+  SELECT to_timestamp(ceil(epoch_us(min(ts)) / 5e6) * 5) AS t0,
+         to_timestamp(ceil(epoch_us(max(ts)) / 5e6) * 5) AS t1 FROM metric_samples
+), g AS (
+  SELECT st.job, st.instance, st.added_at, st.removed_at, unnest(generate_series(b.t0, b.t1, INTERVAL 5 SECOND)) AS ts
+  FROM scrape_targets st, b
+), m AS (
+  SELECT job, instance, to_timestamp(ceil(epoch_us(ts) / 5e6) * 5) AS tick,
+         max(CASE WHEN metric = 'up' AND value = 1 THEN 1 ELSE 0 END) AS up,
+         arg_max(value, ts) FILTER (WHERE metric = 'inference_up') AS inference_up
+  FROM metric_samples WHERE metric IN ('up', 'inference_up') GROUP BY ALL
+)
+SELECT g.job, g.instance, g.ts, coalesce(m.up, 0)::INTEGER AS up, coalesce(m.inference_up, 0.0) AS inference_up
+FROM g LEFT JOIN m ON g.job = m.job AND g.instance = m.instance AND g.ts = m.tick
+WHERE g.added_at <= g.ts AND (g.removed_at IS NULL OR g.removed_at > g.ts)
+"""

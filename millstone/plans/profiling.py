@@ -162,3 +162,55 @@ SELECT column_name, position, data_type, non_null, n_rows FROM (
   UNION ALL SELECT 'variety', 9, 'string', count(variety), count(*) FROM grain_samples
 )
 """
+
+_QUARTILES_SQL = _VALUES_SQL + """
+, q AS (
+  SELECT feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+         quantile_cont(value, 0.75) AS q3
+  FROM v WHERE value IS NOT NULL GROUP BY feature
+), f AS (
+  SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q
+)
+"""
+
+BOX_STATS_SQL = _QUARTILES_SQL + """
+SELECT f.feature, q1, median, q3, iqr,
+       min(value) FILTER (WHERE value >= lower_fence AND value <= upper_fence) AS lower_whisker,
+       max(value) FILTER (WHERE value >= lower_fence AND value <= upper_fence) AS upper_whisker,
+       count(*) FILTER (WHERE value < lower_fence OR value > upper_fence) AS n_outliers
+FROM f JOIN v ON v.feature = f.feature AND v.value IS NOT NULL
+GROUP BY f.feature, q1, median, q3, iqr
+"""
+
+OUTLIER_VALUES_SQL = """
+WITH k AS (
+  SELECT sample_id, 'area' AS feature, CAST(area AS DOUBLE) AS value FROM grain_samples
+  UNION ALL SELECT sample_id, 'perimeter', CASE WHEN perimeter::VARCHAR ILIKE '%nan%' THEN NULL ELSE perimeter END FROM grain_samples
+  UNION ALL SELECT sample_id, 'major_axis_length', CASE WHEN major_axis_length::VARCHAR ILIKE '%nan%' THEN NULL ELSE major_axis_length END FROM grain_samples
+  UNION ALL SELECT sample_id, 'minor_axis_length', CASE WHEN minor_axis_length::VARCHAR ILIKE '%nan%' THEN NULL ELSE minor_axis_length END FROM grain_samples
+  UNION ALL SELECT sample_id, 'eccentricity', CASE WHEN eccentricity::VARCHAR ILIKE '%nan%' THEN NULL ELSE eccentricity END FROM grain_samples
+  UNION ALL SELECT sample_id, 'convex_area', CAST(convex_area AS DOUBLE) FROM grain_samples
+  UNION ALL SELECT sample_id, 'extent', CASE WHEN extent::VARCHAR ILIKE '%nan%' THEN NULL ELSE extent END FROM grain_samples
+), q AS (
+  SELECT feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM k WHERE value IS NOT NULL GROUP BY feature
+)
+SELECT k.sample_id, k.feature, k.value, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
+FROM k JOIN q USING (feature)
+WHERE k.value < q1 - 1.5 * (q3 - q1) OR k.value > q3 + 1.5 * (q3 - q1)
+"""
+
+CLASS_DESCRIBE_SQL = """
+WITH v AS (
+  SELECT variety, 'area' AS feature, CAST(area AS DOUBLE) AS value FROM grain_samples
+  UNION ALL SELECT variety, 'perimeter', CASE WHEN perimeter::VARCHAR ILIKE '%nan%' THEN NULL ELSE perimeter END FROM grain_samples
+  UNION ALL SELECT variety, 'major_axis_length', CASE WHEN major_axis_length::VARCHAR ILIKE '%nan%' THEN NULL ELSE major_axis_length END FROM grain_samples
+  UNION ALL SELECT variety, 'minor_axis_length', CASE WHEN minor_axis_length::VARCHAR ILIKE '%nan%' THEN NULL ELSE minor_axis_length END FROM grain_samples
+  UNION ALL SELECT variety, 'eccentricity', CASE WHEN eccentricity::VARCHAR ILIKE '%nan%' THEN NULL ELSE eccentricity END FROM grain_samples
+  UNION ALL SELECT variety, 'convex_area', CAST(convex_area AS DOUBLE) FROM grain_samples
+  UNION ALL SELECT variety, 'extent', CASE WHEN extent::VARCHAR ILIKE '%nan%' THEN NULL ELSE extent END FROM grain_samples
+)
+SELECT variety, feature, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3,
+       max(value) AS max
+FROM v WHERE variety IS NOT NULL GROUP BY ALL
+"""
