@@ -173,3 +173,14 @@ def pr_curve(pred: DataFrame, actual: str, score: str, positive: str) -> DataFra
         (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
         (F.col("tp") / F.lit(P) if P else F.lit(None).cast("double")).alias("recall"),
     )
+
+
+def calibration(pred: DataFrame, actual: str, score: str, positive: str, bins: int = 10) -> DataFrame:
+    """Reliability table: scores cut into ``bins`` equal bins over [0, 1]; per non-empty bin
+    the rows, the mean score and the observed share of the positive class."""
+    b = F.least(F.lit(bins - 1), F.floor(F.col(score) * F.lit(bins))).cast("int")
+    return pred.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(score).alias("mean_predicted"),
+        F.avg((F.col(actual) == F.lit(positive)).cast("double")).alias("observed_share"),
+    ).withColumn("lower", F.col("bin") / F.lit(float(bins))).withColumn("upper", (F.col("bin") + 1) / F.lit(float(bins)))

@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millstone.sources.logs import with_occurrence
 
 
 def normalise_notices(notices: DataFrame, body: str = "body", received: str = "received_at") -> DataFrame:
     """One row per received body: the raw text, whether it is one JSON value, its compact form
     with sorted object keys, the top-level ``status`` string and the length of the top-level
-    ``alerts`` array. ``body_sha`` and ``occurrence`` identify the row for idempotent appends
-    (repeated deliveries are numbered, not dropped)."""
-    v = F.try_parse_json(F.col(body))
-    parsed = notices.select(
-        F.col(received).alias("received_at"),
-        F.col(body).alias("raw_body"),
-        v.alias("_v"),
+    ``alerts`` array. ``body_sha`` and ``occurrence`` identify the row for idempotent appends:
+    repeated deliveries are numbered 1, 2, ..., never dropped.
+
+    Identical deliveries are counted with a partially aggregated group-by and regenerated
+    with an explode, so each distinct body is parsed once and a body delivered very many
+    times never lands in one task."""
+    counted = notices.groupBy(F.col(received).alias("received_at"), F.col(body).alias("raw_body")).agg(
+        F.count(F.lit(1)).alias("_n")
     )
+    parsed = counted.withColumn("_v", F.try_parse_json(F.col("raw_body")))
     out = parsed.select(
         "received_at",
         "raw_body",
@@ -29,5 +30,6 @@ def normalise_notices(notices: DataFrame, body: str = "body", received: str = "r
         F.when(F.schema_of_variant(F.try_variant_get("_v", "$.alerts", "variant")).startswith("ARRAY"),
                F.size(F.try_variant_get("_v", "$.alerts", "array<variant>"))).cast("int").alias("n_alerts"),
         F.sha2(F.coalesce(F.col("raw_body"), F.lit("")), 256).alias("body_sha"),
+        F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("occurrence"),
     )
-    return with_occurrence(out, ["received_at", "body_sha"])
+    return out

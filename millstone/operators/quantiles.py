@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 
 from millstone.functions.windows import _join_null_safe
 
+# Target rows per range partition of the sorted values.
+ROWS_PER_RANGE_PARTITION = 2_000_000
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -38,11 +41,15 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with present values: ``m`` and one column per probability."""
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(groups)
     values = df.select(*groups, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
+    if partitions is None:
+        # As many range partitions as the session's default, more when the input is large.
+        floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(floor, -(-values.count() // ROWS_PER_RANGE_PARTITION))
+    n_parts = partitions
     tagged = (
         values.repartitionByRange(n_parts, *groups, "_v")
         .sortWithinPartitions(*groups, "_v")

@@ -80,6 +80,13 @@ def train_logistic(spark: SparkSession, source: str) -> DataFrame:
     return _test_predictions(spark, source, "lr", {"C": 1.0, "max_iter": 2000})
 
 
+def calibration_curve(spark: SparkSession, source: str) -> DataFrame:
+    """How well the C = 1 logistic regression's Talisa probabilities on the test split match
+    the observed Talisa share, in ten probability bins."""
+    pred = train_logistic(spark, source)
+    return evaluate.calibration(pred, LABEL, "p_talisa", "Talisa", 10)
+
+
 def fit_logistic_weights(spark: SparkSession, source: str) -> DataFrame:
     """Weights of the C = 1 logistic regression on all cleaned rows, standardised over them."""
     cleaned = clean(grain_samples(spark, source), FEATURES, LABEL, KEY).checkpoint()

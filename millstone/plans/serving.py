@@ -29,3 +29,9 @@ def decode_requests(spark: SparkSession, source: str) -> DataFrame:
 def encode_requests(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned rows packed five at a time into split-frame request bodies."""
     return req.encode_requests(cleaned_samples(spark, source), KEY, FEATURES, 5)
+
+
+def request_payload_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Requests per hour, instance and payload kind, to watch the share of bad or empty
+    requests each scorer receives."""
+    return req.payload_summary(score_requests_table(spark, source), "body", "received_at", len(FEATURES))

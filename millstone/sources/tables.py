@@ -6,6 +6,8 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millstone.sources.workspace import use_session_checkpoint_dir
+
 # The labelled grain table: key, seven measured features in table order, label last.
 KEY = "sample_id"
 FEATURES = [
@@ -25,6 +27,7 @@ EXPORTER_JOB = "grain-exporter"
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<source>/<name>.parquet``."""
+    use_session_checkpoint_dir(spark)
     return spark.read.parquet(posixpath.join(source, f"{name}.parquet"))
 
 

@@ -31,6 +31,15 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def use_session_checkpoint_dir(spark: SparkSession) -> None:
+    """Points the context's reliable checkpoints at the session's ``spark.checkpoint.dir``
+    when the setting was given after the context started."""
+    if not spark.sparkContext.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
+
+
 def dataset_tag(source: str) -> str:
     """A short stable name for an input folder."""
     return hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
