@@ -34,9 +34,6 @@ def all_present(df, cols: Iterable[str]) -> Column:
     return cond
 
 
-def sigmoid(z: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-
 
 def seeded_hash(seed: int | str, key: str | Column) -> Column:
     """Hex md5 of ``'<seed>:<key>'``: a random-looking order that depends only on the seed and
@@ -59,9 +56,6 @@ def floor_to_step(ts: Column, step_s: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, step))
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
-
 
 def add_seconds(ts: Column, seconds) -> Column:
     s = seconds if isinstance(seconds, Column) else F.lit(seconds)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 _AGG = {"sum": F.sum, "max": F.max}
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
     cond = None
     for c in cols:
@@ -53,7 +53,7 @@ def running(
         "_bk",
         *[_AGG[how](f"_t_{name}").over(before).alias(f"_c_{name}") for name, (_, how) in values.items()],
     )
-    joined = _join_null_safe(b, carried, [*partition, "_bk"])
+    joined = join_null_safe(b, carried, [*partition, "_bk"])
     within = Window.partitionBy(*partition, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = joined
     for name, (_, how) in values.items():

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millstone.functions.columns import add_seconds
-from millstone.functions.windows import _join_null_safe
+from millstone.functions.windows import join_null_safe
 from millstone.operators import timeseries as ts_ops
 
 KEYS = ["rule_name", "job", "instance"]
@@ -151,7 +151,3 @@ def notification_bodies(events: DataFrame) -> DataFrame:
         {"ignoreNullFields": "false"},
     )
     return events.withColumn("body", body)
-
-
-def join_keys_null_safe(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    return _join_null_safe(left, right, keys)

@@ -21,7 +21,7 @@ def sorted_labels(df: DataFrame, label: str) -> list[str]:
     labels = [r[0] for r in df.select(label).where(F.col(label).isNotNull()).distinct().limit(MAX_CLASSES + 1).collect()]
     if len(labels) > MAX_CLASSES:
         raise ValueError(f"column {label} has more than {MAX_CLASSES} distinct values")
-    # Python orders str by code point, as the contract for the dictionary requires.
+    # Python orders str by code point, which is the order of the dictionary.
     return sorted(labels)
 
 
@@ -120,7 +120,3 @@ def apply_scaler(df: DataFrame, stats: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(c))
     return df.select(*cols)
-
-
-def scaler_frame(spark: SparkSession, values: dict[str, tuple[float, float]]) -> DataFrame:
-    return spark.createDataFrame([(k, None, m, s) for k, (m, s) in values.items()], SCALER_SCHEMA)

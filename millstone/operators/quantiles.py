@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millstone.functions.windows import _join_null_safe
+from millstone.functions.windows import join_null_safe
 
 # Target rows per range partition of the sorted values.
 ROWS_PER_RANGE_PARTITION = 2_000_000
@@ -65,7 +65,7 @@ def exact_quantiles(
     slices = slices.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).withColumn(
         "m", F.sum("_n").over(whole)
     )
-    ranked = _join_null_safe(tagged, slices.drop("_n"), ["_pid", *groups]).withColumn(
+    ranked = join_null_safe(tagged, slices.drop("_n"), ["_pid", *groups]).withColumn(
         "_rank", F.col("_off") + F.col("_id") - F.col("_id0")
     )
     positions = [F.lit(p) * (F.col("m") - 1) for p in probs]

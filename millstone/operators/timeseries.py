@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstone.functions.columns import ceil_to_step, floor_to_step
-from millstone.functions.windows import _join_null_safe, row_number_within
+from millstone.functions.windows import join_null_safe, row_number_within
 from millstone.operators.series import tick_grid
 
 SERIES = ["job", "instance", "metric", "le"]
@@ -105,7 +105,7 @@ def with_increments(samples: DataFrame) -> DataFrame:
     carried = last_of_day.withColumn(
         "_carry", F.lag("_day_last").over(Window.partitionBy(*SERIES).orderBy("_day"))
     ).drop("_day_last")
-    s = _join_null_safe(s, carried, [*SERIES, "_day"])
+    s = join_null_safe(s, carried, [*SERIES, "_day"])
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     delta = F.when(prev.isNull(), F.lit(None).cast("double")).when(
         F.col("value") < prev, F.col("value")
@@ -214,10 +214,6 @@ def target_health(targets: DataFrame, samples: DataFrame, step_s: int = 5) -> Da
     )
 
 
-def eval_times(spark, first_us: int, last_us: int, step_s: int = EVAL_STEP_S) -> DataFrame:
-    keys = spark.range(1).select(F.lit(1).alias("_k"))
-    return tick_grid(keys, first_us, last_us, step_s, "ts").drop("_k")
-
 
 def islands(
     true_rows: DataFrame, keys: Sequence[str], first_us: int, step_s: int = EVAL_STEP_S, since: str | None = None
@@ -232,5 +228,5 @@ def islands(
     grouped = numbered.withColumn("_run", F.col("_idx") - F.col("_rn"))
     start = F.coalesce(F.col(since), F.col("ts")) if since else F.col("ts")
     starts = grouped.groupBy(*keys, "_run").agg(F.min(start).alias("active_since"))
-    out = _join_null_safe(grouped, starts, [*keys, "_run"]).drop("_idx", "_rn", "_run")
+    out = join_null_safe(grouped, starts, [*keys, "_run"]).drop("_idx", "_rn", "_run")
     return out.drop(since) if since else out

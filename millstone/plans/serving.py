@@ -35,3 +35,23 @@ def request_payload_summary(spark: SparkSession, source: str) -> DataFrame:
     """Requests per hour, instance and payload kind, to watch the share of bad or empty
     requests each scorer receives."""
     return req.payload_summary(score_requests_table(spark, source), "body", "received_at", len(FEATURES))
+
+
+def feature_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Population stability index of each feature between the prepared train split and the
+    rows that clients sent for scoring, per scorer instance and UTC day. Requests answered
+    with the default rows and bad requests are left out; request values are standardised
+    features, as the train split is."""
+    from pyspark.sql import functions as F
+
+    from millstone.operators.drift import population_stability
+    from millstone.plans.preparation import prepared_samples
+
+    train = prepared_samples(spark, source).rows.where(F.col("split") == "train")
+    decoded = req.decode_requests(
+        score_requests_table(spark, source), "body", ["request_id", "received_at", "instance"], None, len(FEATURES)
+    ).where(F.col("source").isin("instances", "dataframe_split"))
+    rows = decoded.select(
+        "instance", F.to_date("received_at").alias("day"), *[F.col("features")[i].alias(c) for i, c in enumerate(FEATURES)]
+    )
+    return population_stability(train, rows, FEATURES, ["instance", "day"])

@@ -157,3 +157,23 @@ def test_best_trial_earliest_on_ties_and_failures_never_win(spark):
         "params", F.create_map(F.lit("family"), F.col("family")))
     best = runs.best_trial(df).collect()
     assert [(r.study_id, r.trial) for r in best] == [(1, 1)]
+
+
+def test_population_stability_zero_for_same_rows_and_large_for_shift(spark):
+    import random
+
+    from millstone.operators.drift import population_stability
+
+    rng = random.Random(5)
+    ref = spark.createDataFrame([(rng.gauss(0, 1),) for _ in range(4000)], "x double")
+    same = ref.withColumn("g", F.lit("same"))
+    moved = spark.createDataFrame([(rng.gauss(1.5, 1),) for _ in range(4000)], "x double").withColumn("g", F.lit("moved"))
+    psi = {r.g: r.psi for r in population_stability(ref, same.unionByName(moved), ["x"], ["g"]).collect()}
+    assert psi["same"] == pytest.approx(0.0, abs=1e-9)
+    assert psi["moved"] > 0.5
+
+
+def test_calibration_bins(spark):
+    pred = spark.createDataFrame([("P", 0.95), ("N", 0.91), ("N", 0.05), ("P", 0.5)], "actual string, p double")
+    rows = {r.bin: r for r in evaluate.calibration(pred, "actual", "p", "P").collect()}
+    assert rows[9].n == 2 and rows[9].observed_share == 0.5 and rows[5].n == 1 and rows[0].observed_share == 0.0
