@@ -54,10 +54,13 @@ def prepare(
     """Clean, split per class with exact quotas, and standardise on train statistics.
 
     The cleaned rows are checkpointed to the shared checkpoint folder: the split counts them
-    and then ranks them, and both must see the same rows without redoing the dedupe."""
+    and then ranks them, and both must see the same rows without redoing the dedupe. The
+    split rows are checkpointed too, since the scaler fit and the output both read them."""
     validate_schema(df, features, label)
     cleaned = clean(df, features, label, key).checkpoint()
-    split = stratified_split(cleaned, label, key, test_size, seed)
+    # The split rows feed both the train statistics and the output; write them once so the
+    # ranking shuffles run once.
+    split = stratified_split(cleaned, label, key, test_size, seed).checkpoint()
     scaler = fit_scaler(split.where(F.col("split") == "train"), features)
     rows = apply_scaler(split, scaler).select(key, "split", *features, label)
     return Prepared(rows=rows, scaler=scaler, labels=fit_label_index(cleaned, label))

@@ -17,7 +17,7 @@ from millstone.plans.preparation import FOLD_SEED, FOLDS, default_rows_of, prepa
 from millstone.sources import registry
 from millstone.sources.files import save_table
 from millstone.sources.tables import FEATURES, KEY, LABEL, grain_samples, read_table
-from millstone.sources.workspace import path_has_data, workspace
+from millstone.sources.workspace import input_fingerprint, path_has_data, workspace
 
 MODEL_NAME = "grain-classifier"
 BASELINE_MODEL_NAME = "grain-classifier-baseline"
@@ -122,26 +122,11 @@ TRIALS_SCHEMA = StructType(
 )
 
 
-def input_fingerprint(spark: SparkSession, source: str) -> str:
-    """Identifies the grain table's content as read: its files' paths, sizes and times."""
-    import hashlib
-
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(posixpath.join(source, "grain_samples.parquet"))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = []
-    files = fs.listFiles(path, True)
-    while files.hasNext():
-        st = files.next()
-        parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
-
-
 def _search(spark: SparkSession, folded: DataFrame, classes, source: str) -> list[dict]:
     """The seeded search over the prepared train folds. Its result depends only on the input
     and the search settings, so it is stored once per input fingerprint and settings and
     reused by every job that needs it (tuning, the trials report, the first scoring run)."""
-    key = f"{input_fingerprint(spark, source)}-n{N_TRIALS}-s{SEED}-k{FOLDS}"
+    key = f"{input_fingerprint(spark, source, 'grain_samples')}-n{N_TRIALS}-s{SEED}-k{FOLDS}"
     path = workspace(spark, source, "search", key)
     if path_has_data(spark, path):
         rows = spark.read.parquet(path).orderBy("trial").collect()
@@ -311,11 +296,9 @@ def score_requests_with(bundle, requests: DataFrame, defaults, keep) -> DataFram
     """Scores each request as a whole with a fitted bundle: rows are exploded, scored by the
     model in one pass and regrouped per request (one shuffle on the request's row id)."""
     width = len(bundle.features)
-    source, rows, error = req.parse_rows(F.col("body"), defaults, width)
-    parsed = requests.withColumn("_rid", F.monotonically_increasing_id()).select(
-        "_rid", *keep, rows.alias("_rows"), error.alias("error")
-    )
-    exploded = parsed.select("_rid", *keep, "error", F.posexplode_outer("_rows").alias("pos", "_f"))
+    tagged = requests.withColumn("_rid", F.monotonically_increasing_id())
+    parsed = req.parse_requests(tagged, "body", ["_rid", *keep], defaults, width)
+    exploded = parsed.select("_rid", *keep, "error", F.posexplode_outer("rows").alias("pos", "_f"))
     cols = exploded.select("*", *[F.col("_f")[i].alias(c) for i, c in enumerate(bundle.features)])
     scored = models.predict(bundle, cols, "_p")
     item = F.when(F.col("pos").isNotNull(), F.struct("pos", "prediction", "probabilities"))

@@ -16,7 +16,7 @@ from millstone.operators.prepare import Prepared, clean, prepare
 from millstone.operators.profile import cleaning_report
 from millstone.sources import files
 from millstone.sources.tables import FEATURES, KEY, LABEL, grain_samples
-from millstone.sources.workspace import workspace
+from millstone.sources.workspace import input_fingerprint, path_has_data, workspace
 
 TEST_SIZE = 0.2
 SPLIT_SEED = 10
@@ -136,9 +136,19 @@ def default_request_sample(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.sample_rows(test, KEY, 5, SAMPLE_SEED)
 
 
+def default_sample_path(spark: SparkSession, source: str) -> str:
+    key = f"{input_fingerprint(spark, source, 'grain_samples')}-t{TEST_SIZE}-s{SPLIT_SEED}-d{SAMPLE_SEED}"
+    return workspace(spark, source, "default_sample", key)
+
+
 def default_rows_of(spark: SparkSession, source: str) -> list[list[float]]:
-    """The five default rows as values (a fixed-size table, collected once per job)."""
-    rows = default_request_sample(spark, source).orderBy(KEY).collect()
+    """The five default rows as values (a fixed-size table, collected once per job). They
+    are an artifact of preparing this input: stored once per input fingerprint and split
+    settings, and read back by every scoring job."""
+    path = default_sample_path(spark, source)
+    if not path_has_data(spark, path):
+        default_request_sample(spark, source).coalesce(1).write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path).orderBy(KEY).collect()
     return [[float(r[c]) for c in FEATURES] for r in rows]
 
 

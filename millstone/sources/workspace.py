@@ -63,3 +63,16 @@ def path_has_data(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")):
             return True
     return False
+
+
+def input_fingerprint(spark: SparkSession, source: str, table: str) -> str:
+    """Identifies a table's content as stored: its files' paths, sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(posixpath.join(source, f"{table}.parquet"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = []
+    files = fs.listFiles(path, True)
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]

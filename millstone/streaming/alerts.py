@@ -107,8 +107,11 @@ class AlertStream:
         conditions = alerting.alert_conditions(samples, self.rules, t0, h, self.exporter_job)
         carry = None
         if previous is not None and path_has_data(spark, self.states):
-            stored = spark.read.parquet(self.states).where(F.col("epoch") < epoch_id)
-            carry = current_rows(stored, previous, "ts").where(F.unix_micros("ts") == F.lit(t0 - STEP_US))
+            # Only the states at the step before t0 are needed; the time filter goes first so
+            # the scan skips everything else, then the currency test picks the live rows.
+            at = F.timestamp_micros(F.lit(t0 - STEP_US))
+            stored = spark.read.parquet(self.states).where((F.col("ts") == at) & (F.col("epoch") < epoch_id))
+            carry = current_rows(stored, previous, "ts")
         states = alerting.alert_states(conditions, self.rules, t0 - STEP_US, timeseries.EVAL_STEP_S, carry).checkpoint()
         (states.where(F.unix_micros("ts") >= F.lit(t0)).withColumn("epoch", F.lit(epoch_id))
          .write.mode("overwrite").parquet(posixpath.join(self.states, f"epoch={epoch_id}")))
