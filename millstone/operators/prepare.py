@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType, StringType
 from millstone.operators.cleaning import drop_duplicates, drop_missing
 from millstone.operators.features import apply_scaler, fit_label_index, fit_scaler
 from millstone.operators.splitting import stratified_split
+from millstone.sources.workspace import materialize
 
 
 @dataclass
@@ -57,10 +58,10 @@ def prepare(
     and then ranks them, and both must see the same rows without redoing the dedupe. The
     split rows are checkpointed too, since the scaler fit and the output both read them."""
     validate_schema(df, features, label)
-    cleaned = clean(df, features, label, key).checkpoint()
+    cleaned = materialize(clean(df, features, label, key))
     # The split rows feed both the train statistics and the output; write them once so the
     # ranking shuffles run once.
-    split = stratified_split(cleaned, label, key, test_size, seed).checkpoint()
+    split = materialize(stratified_split(cleaned, label, key, test_size, seed))
     scaler = fit_scaler(split.where(F.col("split") == "train"), features)
     rows = apply_scaler(split, scaler).select(key, "split", *features, label)
     return Prepared(rows=rows, scaler=scaler, labels=fit_label_index(cleaned, label))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstone.functions.windows import join_null_safe
+from millstone.sources.workspace import materialize
 
 # Target rows per range partition of the sorted values.
 ROWS_PER_RANGE_PARTITION = 2_000_000
@@ -50,14 +51,13 @@ def exact_quantiles(
         floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = max(floor, -(-values.count() // ROWS_PER_RANGE_PARTITION))
     n_parts = partitions
-    tagged = (
+    # Written once to the shared folder: the ids are positions in a sorted shuffle output,
+    # and the slice counts and the row ranks below must see the same ids.
+    tagged = materialize(
         values.repartitionByRange(n_parts, *groups, "_v")
         .sortWithinPartitions(*groups, "_v")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())
-        # Written once to the checkpoint folder: the ids are positions in a sorted shuffle
-        # output, and the slice counts and the row ranks below must see the same ids.
-        .checkpoint()
     )
     slices = tagged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_id0"))
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

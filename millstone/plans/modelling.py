@@ -17,7 +17,7 @@ from millstone.plans.preparation import FOLD_SEED, FOLDS, default_rows_of, prepa
 from millstone.sources import registry
 from millstone.sources.files import save_table
 from millstone.sources.tables import FEATURES, KEY, LABEL, grain_samples, read_table
-from millstone.sources.workspace import input_fingerprint, path_has_data, workspace
+from millstone.sources.workspace import input_fingerprint, materialize, path_has_data, workspace
 
 MODEL_NAME = "grain-classifier"
 BASELINE_MODEL_NAME = "grain-classifier-baseline"
@@ -43,7 +43,7 @@ def sized_for_training(rows: DataFrame) -> DataFrame:
     """``rows`` written once to the checkpoint folder in partitions sized for MLlib."""
     n = rows.count()
     parts = max(1, -(-n // TRAIN_ROWS_PER_PARTITION))
-    return rows.repartition(parts).checkpoint()
+    return materialize(rows.repartition(parts))
 
 
 def _prepared(spark: SparkSession, source: str):
@@ -89,7 +89,7 @@ def calibration_curve(spark: SparkSession, source: str) -> DataFrame:
 
 def fit_logistic_weights(spark: SparkSession, source: str) -> DataFrame:
     """Weights of the C = 1 logistic regression on all cleaned rows, standardised over them."""
-    cleaned = clean(grain_samples(spark, source), FEATURES, LABEL, KEY).checkpoint()
+    cleaned = materialize(clean(grain_samples(spark, source), FEATURES, LABEL, KEY))
     scaled = feat.apply_scaler(cleaned, feat.fit_scaler(cleaned, FEATURES))
     bundle = models.train(scaled, FEATURES, LABEL, _classes(cleaned), "lr", {"C": 1.0, "max_iter": 5000}, SEED)
     intercept, coefs = models.logistic_coefficients(bundle)

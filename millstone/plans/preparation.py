@@ -16,7 +16,7 @@ from millstone.operators.prepare import Prepared, clean, prepare
 from millstone.operators.profile import cleaning_report
 from millstone.sources import files
 from millstone.sources.tables import FEATURES, KEY, LABEL, grain_samples
-from millstone.sources.workspace import input_fingerprint, path_has_data, workspace
+from millstone.sources.workspace import input_fingerprint, materialize, path_has_data, workspace
 
 TEST_SIZE = 0.2
 SPLIT_SEED = 10
@@ -70,14 +70,14 @@ def fit_scaler(spark: SparkSession, source: str) -> DataFrame:
 
 def apply_scaler(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned rows standardised with statistics fitted on all cleaned rows."""
-    cleaned = cleaned_samples(spark, source).checkpoint()
+    cleaned = materialize(cleaned_samples(spark, source))
     stats = features.fit_scaler(cleaned, FEATURES)
     return features.apply_scaler(cleaned, stats).select(KEY, *FEATURES, LABEL)
 
 
 def stratified_split(spark: SparkSession, source: str) -> DataFrame:
     """80/20 train/test split of the cleaned rows with exact per-class quotas."""
-    cleaned = cleaned_samples(spark, source).checkpoint()
+    cleaned = materialize(cleaned_samples(spark, source))
     return splitting.stratified_split(cleaned, LABEL, KEY, TEST_SIZE, SPLIT_SEED).select(
         KEY, LABEL, "split"
     )
@@ -85,7 +85,7 @@ def stratified_split(spark: SparkSession, source: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, source: str) -> DataFrame:
     """Five shuffled folds of the cleaned rows that keep each class's share."""
-    cleaned = cleaned_samples(spark, source).checkpoint()
+    cleaned = materialize(cleaned_samples(spark, source))
     return splitting.stratified_folds(cleaned, LABEL, KEY, FOLDS, FOLD_SEED).select(KEY, LABEL, "fold")
 
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -76,3 +77,13 @@ def input_fingerprint(spark: SparkSession, source: str, table: str) -> str:
         st = files.next()
         parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` once as Parquet under the shared folder and reads it back: later steps
+    read the stored rows (columnar, prunable) instead of recomputing them, and lineage is cut
+    so a lost executor never forces a recomputation from the source."""
+    spark = df.sparkSession
+    path = posixpath.join(shared_root(spark), "millstone", "materialized", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

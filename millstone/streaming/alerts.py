@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from millstone.operators import alerting, timeseries
 from millstone.sources.tables import EXPORTER_JOB, read_table
-from millstone.sources.workspace import path_has_data
+from millstone.sources.workspace import materialize, path_has_data
 from millstone.streaming.common import run_until_drained, stream_folder, table_stream
 
 STEP_US = timeseries.EVAL_STEP_S * 1_000_000
@@ -112,7 +112,7 @@ class AlertStream:
             at = F.timestamp_micros(F.lit(t0 - STEP_US))
             stored = spark.read.parquet(self.states).where((F.col("ts") == at) & (F.col("epoch") < epoch_id))
             carry = current_rows(stored, previous, "ts")
-        states = alerting.alert_states(conditions, self.rules, t0 - STEP_US, timeseries.EVAL_STEP_S, carry).checkpoint()
+        states = materialize(alerting.alert_states(conditions, self.rules, t0 - STEP_US, timeseries.EVAL_STEP_S, carry))
         (states.where(F.unix_micros("ts") >= F.lit(t0)).withColumn("epoch", F.lit(epoch_id))
          .write.mode("overwrite").parquet(posixpath.join(self.states, f"epoch={epoch_id}")))
         events = alerting.alert_events(states, self.rules, h).where(F.unix_micros("event_time") >= F.lit(t0))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millstone.functions.columns import floor_to_step
 from millstone.operators.series import LATENCY_BOUNDS
-from millstone.sources.workspace import path_has_data
+from millstone.sources.workspace import materialize, path_has_data
 from millstone.streaming.common import run_until_drained, stream_folder, table_stream
 
 WINDOW_S = 300
@@ -68,14 +68,14 @@ def maintain_windows(stream: DataFrame, partials_path: str, result_path: str, ch
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        part = window_partials(batch).withColumn("epoch", F.lit(epoch_id)).checkpoint()
+        part = materialize(window_partials(batch).withColumn("epoch", F.lit(epoch_id)))
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_date", "epoch").parquet(partials_path))
         days = [r[0] for r in part.select("window_date").distinct().collect()]
         if not days:
             return
         touched = spark.read.parquet(partials_path).where(F.col("window_date").isin(days))
-        result = finish(touched).checkpoint()
+        result = materialize(finish(touched))
         (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_date").parquet(result_path))
 
