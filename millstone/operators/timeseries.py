@@ -230,3 +230,13 @@ def islands(
     starts = grouped.groupBy(*keys, "_run").agg(F.min(start).alias("active_since"))
     out = join_null_safe(grouped, starts, [*keys, "_run"]).drop("_idx", "_rn", "_run")
     return out.drop(since) if since else out
+
+
+def down_intervals(health: DataFrame, first_us: int, step_s: int = 5) -> DataFrame:
+    """Runs of consecutive ticks with ``up = 0`` per target, as intervals: first and last down
+    tick and the number of ticks. Built on ``islands``, so a long outage is never one task."""
+    down = health.where(F.col("up") == 0).select("job", "instance", "ts")
+    runs = islands(down, ["job", "instance"], first_us, step_s)
+    return runs.groupBy("job", "instance", F.col("active_since").alias("down_from")).agg(
+        F.max("ts").alias("down_to"), F.count(F.lit(1)).alias("ticks")
+    )

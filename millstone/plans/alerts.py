@@ -76,6 +76,18 @@ def target_health(spark: SparkSession, source: str) -> DataFrame:
     return timeseries.target_health(targets, samples(spark, source), 5)
 
 
+def scrape_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """Each configured target's outages as intervals of consecutive 5-second ticks without a
+    successful scrape, with their length in ticks and seconds."""
+    targets = read_table(spark, source, "scrape_targets")
+    health = timeseries.target_health(targets, samples(spark, source), 5)
+    first = read_table(spark, source, "metric_samples").agg(
+        F.unix_micros(F.min("ts")).alias("a")
+    ).first()["a"]
+    gaps = timeseries.down_intervals(health, first - first % 5_000_000, 5)
+    return gaps.withColumn("seconds", F.col("ticks") * 5)
+
+
 def _conditions(spark: SparkSession, source: str):
     s = samples(spark, source)
     first, last = _bounds(spark, source)

@@ -105,3 +105,14 @@ def test_missing_evaluation_counts_false(spark):
     )
     states = alerting.alert_states(cond, _rules(spark, 120), us(T0)).orderBy("ts").collect()
     assert {r.active_since for r in states} == {T0, T0 + dt.timedelta(seconds=90)}
+
+
+def test_down_intervals_group_consecutive_ticks(spark):
+    ups = [1, 0, 0, 1, 0, 0, 0, 1]
+    rows = [("job", "t1", T0 + dt.timedelta(seconds=5 * i), u, 0.0) for i, u in enumerate(ups)]
+    health = spark.createDataFrame(rows, "job string, instance string, ts timestamp, up int, inference_up double")
+    got = sorted((r.down_from, r.down_to, r.ticks) for r in timeseries.down_intervals(health, us(T0), 5).collect())
+    assert got == [
+        (T0 + dt.timedelta(seconds=5), T0 + dt.timedelta(seconds=10), 2),
+        (T0 + dt.timedelta(seconds=20), T0 + dt.timedelta(seconds=30), 3),
+    ]
