@@ -134,9 +134,14 @@ def evaluate_stream(stream: DataFrame, alert_stream: AlertStream, checkpoint: st
     run_until_drained(stream.writeStream.foreachBatch(alert_stream.process), checkpoint)
 
 
-def live_alerts_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def live_alerts_stream(spark: SparkSession, source: str) -> DataFrame:
     """Streams scraped samples through the alert rules and returns the current firing and
     resolved notifications."""
+    return stream_alerts(spark, source)
+
+
+def stream_alerts(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """``live_alerts_stream`` with a bound on the sample files per micro-batch."""
     folder = stream_folder(spark, source, "alerts")
     job = AlertStream(spark, folder, read_table(spark, source, "alert_rules"))
     evaluate_stream(table_stream(spark, source, "metric_samples", files_per_batch), job, posixpath.join(folder, "checkpoint"))

@@ -52,9 +52,9 @@ def test_live_alerts_equal_batch_over_batches_and_restart(spark, sf001, scratch)
     slices = split_table(sf001, scratch, "metric_samples", 6)
     write(split_table(sf001, scratch, "alert_rules", 1))
     write(slices[:3])
-    live_alerts.live_alerts_stream(spark, scratch, files_per_batch=1)
+    live_alerts.stream_alerts(spark, scratch, files_per_batch=1)
     write(slices[3:])
-    live = live_alerts.live_alerts_stream(spark, scratch, files_per_batch=1)
+    live = live_alerts.stream_alerts(spark, scratch, files_per_batch=1)
     batch = batch_alerts.alert_notifications(spark, sf001)
     assert _events(live) == _events(batch)
     assert sum(_events(batch).values()) > 0
@@ -88,3 +88,36 @@ def test_live_metrics_equal_batch_windows(spark, sf0001, scratch, parts):
         got[key + ("rows",)] += r.rows_scored
     want = _window_counts([r.asDict() for r in spark.read.parquet(os.path.join(sf0001, "request_log.parquet")).collect()])
     assert +got == +want
+
+
+def test_scoring_stream_restart_answers_each_request_once(spark, sf001, scratch):
+    from millstone.operators import models
+    from millstone.operators import requests as req
+    from millstone.plans import modelling
+    from millstone.sources.tables import FEATURES, LABEL
+    from millstone.streaming import scoring as live_scoring
+    from millstone.streaming.common import table_stream
+
+    rows, _, classes = modelling._prepared(spark, sf001)
+    bundle = models.train(rows.where("split = 'train'"), FEATURES, LABEL, classes, "rf", {"n_estimators": 10, "max_depth": 4})
+    defaults = [[0.0] * 7 for _ in range(5)]
+    slices = split_table(sf001, scratch, "score_requests", 3)
+    write(slices[:1])
+    folder = os.path.join(scratch, "out")
+
+    def run():
+        live_scoring.serve_stream(
+            table_stream(spark, scratch, "score_requests", 1), bundle, defaults,
+            folder + "/responses", folder + "/log", folder + "/checkpoint",
+        )
+
+    run()
+    write(slices[1:])
+    run()
+    run()
+    got = spark.read.parquet(folder + "/responses").select("request_id", "received_at", "status", "n_rows", "response")
+    whole = spark.read.parquet(os.path.join(sf001, "score_requests.parquet"))
+    batch = modelling.score_requests_with(bundle, whole, defaults, ["request_id", "received_at", "instance"])
+    want = batch.select("request_id", "received_at", "status", "n_rows", req.encode_responses(batch, bundle.classes).alias("response"))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    assert spark.read.parquet(folder + "/log").count() == whole.count()
