@@ -92,11 +92,11 @@ def approx_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000)
     """Quartiles within a rank error of ``m / accuracy`` from fixed-size sketches, with the
     exact count of present values."""
     long = long_values(df, cols)
+    q = F.col("_q")
     return (
         long.groupBy("feature")
         .agg(F.count("value").alias("count"), F.percentile_approx("value", QUARTILES, accuracy).alias("_q"))
-        .transform(_unpack_quartiles)
-        .select("feature", "count", "q1", "median", "q3")
+        .select("feature", "count", q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"))
     )
 
 

@@ -177,3 +177,19 @@ def test_calibration_bins(spark):
     pred = spark.createDataFrame([("P", 0.95), ("N", 0.91), ("N", 0.05), ("P", 0.5)], "actual string, p double")
     rows = {r.bin: r for r in evaluate.calibration(pred, "actual", "p", "P").collect()}
     assert rows[9].n == 2 and rows[9].observed_share == 0.5 and rows[5].n == 1 and rows[0].observed_share == 0.0
+
+
+def test_approx_quartiles_within_rank_error(spark):
+    import random
+
+    rng = random.Random(11)
+    values = [rng.expovariate(1.0) for _ in range(5000)] + [float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    row = profile.approx_quartiles(df, ["x"]).first()
+    present = sorted(v for v in values if v is not None and v == v)
+    m = len(present)
+    assert row["count"] == m
+    for p, got in [(0.25, row.q1), (0.5, row.median), (0.75, row.q3)]:
+        rank = present.index(got)
+        assert abs(rank - p * m) <= 0.01 * m
+    assert row.q1 <= row.median <= row.q3
