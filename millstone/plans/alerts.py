@@ -279,3 +279,105 @@ SELECT g.job, g.instance, g.ts, coalesce(m.up, 0)::INTEGER AS up, coalesce(m.inf
 FROM g LEFT JOIN m ON g.job = m.job AND g.instance = m.instance AND g.ts = m.tick
 WHERE g.added_at <= g.ts AND (g.removed_at IS NULL OR g.removed_at > g.ts)
 """
+
+ALERT_CONDITIONS_SQL = """
+WITH rates AS (""" + COUNTER_RATE_SQL + """),
+iv AS (""" + INSTANT_VALUE_SQL + """),
+hq AS (""" + HISTOGRAM_QUANTILE_SQL + """),
+v AS (
+  SELECT ts, 'HighPredictionErrorRate' AS rule_name, job, instance, rate AS value FROM rates WHERE metric = 'prediction_errors_total'
+  UNION ALL SELECT ts, 'InferenceTrafficDrop', job, instance, rate FROM rates WHERE metric = 'prediction_total'
+  UNION ALL SELECT ts, 'ExporterDown', job, instance, value FROM iv WHERE metric = 'up' AND job = 'grain-exporter'
+  UNION ALL SELECT ts, 'HighPredictionLatencyP95', NULL, NULL, p95 FROM hq WHERE p95 IS NOT NULL
+)
+SELECT v.ts, v.rule_name, v.job, v.instance, v.value,
+       coalesce(CASE r.op WHEN '>' THEN v.value > r.threshold WHEN '==' THEN v.value = r.threshold END, false) AS condition
+FROM v JOIN alert_rules r USING (rule_name)
+"""
+
+ALERT_STATES_SQL = """
+WITH c AS (""" + ALERT_CONDITIONS_SQL + """),
+b AS (SELECT to_timestamp(ceil(epoch_us(min(ts)) / 30e6) * 30) AS t0 FROM metric_samples),
+t AS (
+  SELECT c.ts, c.rule_name, c.job, c.instance,
+         (epoch_us(c.ts) - epoch_us(b.t0)) / 30000000
+           - row_number() OVER (PARTITION BY c.rule_name, c.job, c.instance ORDER BY c.ts) AS grp
+  FROM c, b WHERE c.condition
+), s AS (
+  SELECT *, min(ts) OVER (PARTITION BY rule_name, job, instance, grp) AS active_since FROM t
+)
+SELECT s.ts, s.rule_name, s.job, s.instance,
+       CASE WHEN epoch_us(s.ts) - epoch_us(s.active_since) >= r.hold_s * 1000000 THEN 'firing' ELSE 'pending' END AS state,
+       s.active_since
+FROM s JOIN alert_rules r USING (rule_name)
+"""
+
+ALERT_NOTIFICATIONS_SQL = """
+WITH st AS (""" + ALERT_STATES_SQL + """),
+b AS (SELECT to_timestamp(floor(epoch_us(max(ts)) / 30e6) * 30) AS t1 FROM metric_samples),
+runs AS (
+  SELECT rule_name, job, instance, active_since, min(ts) AS fired_at, max(ts) AS last_firing
+  FROM st WHERE state = 'firing' GROUP BY ALL
+), ev AS (
+  SELECT fired_at AS event_time, rule_name, job, instance, 'firing' AS status, fired_at FROM runs
+  UNION ALL
+  SELECT last_firing + INTERVAL 30 SECOND, rule_name, job, instance, 'resolved', fired_at FROM runs, b WHERE last_firing < b.t1
+)
+SELECT ev.event_time, ev.rule_name, ev.job, ev.instance, ev.status, ev.fired_at, r.severity, r.summary
+FROM ev JOIN alert_rules r USING (rule_name)
+"""
+
+EVALUATE_ALERT_RULES_SQL = """
+SELECT ts AS eval_time, rule_name, job, instance, state, active_since FROM (""" + ALERT_STATES_SQL + """)
+"""
+
+DASHBOARD_PANELS_SQL = """
+WITH s AS (SELECT DISTINCT ON (job, instance, metric, le, ts) * FROM metric_samples WHERE job = 'grain-exporter'),
+b AS (
+  SELECT to_timestamp(ceil(epoch_us(min(ts)) / 30e6) * 30) AS t0,
+         to_timestamp(floor(epoch_us(max(ts)) / 30e6) * 30) AS t1 FROM s
+), t AS (SELECT unnest(generate_series(t0, t1, INTERVAL 30 SECOND)) AS t FROM b),
+w AS (SELECT t.t, s.* FROM t JOIN s ON s.ts > t.t - INTERVAL 300 SECOND AND s.ts <= t.t),
+latest AS (
+  SELECT t, instance,
+         arg_max(value, ts) FILTER (WHERE metric = 'prediction_total') AS prediction_total,
+         arg_max(value, ts) FILTER (WHERE metric = 'model_probability_corvana') AS prob_corvana,
+         arg_max(value, ts) FILTER (WHERE metric = 'model_probability_talisa') AS prob_talisa
+  FROM w GROUP BY t, instance
+), d AS (
+  SELECT *, lag(value) OVER (PARTITION BY job, instance, metric, le ORDER BY ts) AS prev FROM s
+  WHERE metric IN ('prediction_errors_total', 'prediction_latency_seconds_bucket')
+), d2 AS (
+  SELECT *, CASE WHEN prev IS NULL THEN NULL WHEN value < prev THEN value ELSE value - prev END AS delta FROM d
+), w2 AS (SELECT t.t, d2.* FROM t JOIN d2 ON d2.ts > t.t - INTERVAL 300 SECOND AND d2.ts <= t.t),
+a AS (
+  SELECT t, job, instance, metric, le, count(*) AS n, sum(delta) AS sd, arg_min(coalesce(delta, 0), ts) AS fd,
+         min(ts) AS fts, arg_min(value, ts) AS fv, max(ts) AS lts
+  FROM w2 GROUP BY ALL HAVING count(*) >= 2
+), c AS (
+  SELECT *, coalesce(sd, 0) - coalesce(fd, 0) AS inc, (epoch_us(lts) - epoch_us(fts)) / 1e6 AS span,
+         (epoch_us(fts) - epoch_us(t)) / 1e6 + 300 AS ds0, (epoch_us(t) - epoch_us(lts)) / 1e6 AS de0 FROM a
+), e AS (
+  SELECT *, span / (n - 1) AS gap, CASE WHEN inc > 0 AND fv >= 0 THEN least(ds0, span * fv / inc) ELSE ds0 END AS ds1 FROM c
+), f AS (
+  SELECT *, CASE WHEN ds1 >= 1.1 * gap THEN gap / 2 ELSE ds1 END AS ds2,
+            CASE WHEN de0 >= 1.1 * gap THEN gap / 2 ELSE de0 END AS de2 FROM e
+), r AS (SELECT t, instance, metric, le, inc * (span + ds2 + de2) / span / 300 AS rate FROM f WHERE span > 0),
+sb AS (SELECT t AS ts, le, sum(rate) AS value FROM r WHERE metric = 'prediction_latency_seconds_bucket' GROUP BY ALL),
+cu AS (SELECT ts, le, max(value) OVER (PARTITION BY ts ORDER BY le ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM sb),
+dq AS (
+  SELECT *, coalesce(lag(cum) OVER (PARTITION BY ts ORDER BY le), 0) AS prev_cum,
+         coalesce(lag(le) OVER (PARTITION BY ts ORDER BY le), 0) AS prev_le,
+         max(CASE WHEN le = 'inf'::DOUBLE THEN cum END) OVER (PARTITION BY ts) AS total,
+         max(CASE WHEN le <> 'inf'::DOUBLE THEN le END) OVER (PARTITION BY ts) AS top
+  FROM cu
+), h AS (
+  SELECT ts, arg_min((le, cum, prev_cum, prev_le, total, top), le) AS x FROM dq WHERE total > 0 AND cum >= 0.95 * total GROUP BY ts
+), p95 AS (
+  SELECT ts, CASE WHEN x[1] = 'inf'::DOUBLE THEN x[6] ELSE x[4] + (x[1] - x[4]) * (0.95 * x[5] - x[3]) / (x[2] - x[3]) END AS p95_latency FROM h
+)
+SELECT l.t AS ts, l.instance, l.prediction_total, p.p95_latency, er.rate AS error_rate, l.prob_corvana, l.prob_talisa
+FROM latest l
+LEFT JOIN r er ON er.t = l.t AND er.instance = l.instance AND er.metric = 'prediction_errors_total'
+LEFT JOIN p95 p ON p.ts = l.t
+"""
