@@ -188,3 +188,110 @@ SELECT feature, count(*) AS n, avg(value) AS mean,
        CASE WHEN stddev_pop(value) = 0 THEN 1.0 ELSE stddev_pop(value) END AS scale
 FROM l GROUP BY feature
 """
+
+_CLEANED_SQL = """
+WITH c AS (""" + _COMPLETE_SQL + """),
+cleaned AS (
+  SELECT min(sample_id) AS sample_id, area, perimeter, major_axis_length, minor_axis_length,
+         eccentricity, convex_area, extent, variety
+  FROM c GROUP BY area, perimeter, major_axis_length, minor_axis_length, eccentricity, convex_area, extent, variety
+)
+"""
+
+# Exact train quotas per class (largest remainder, ties to the earlier label) and the seeded
+# rank of each row inside its class.
+_SPLIT_SQL = _CLEANED_SQL + """
+, counts AS (SELECT variety, count(*) AS n_c FROM cleaned GROUP BY variety),
+-- ceil(0.2 * n) in exact integer arithmetic
+tot AS (SELECT sum(n_c) AS n, sum(n_c) - (sum(n_c) * 2 + 9) // 10 AS n_train FROM counts),
+base AS (
+  SELECT variety, n_c, (n_c * n_train) // n AS q, (n_c * n_train) % n AS rem, n_train FROM counts, tot
+), ranked_classes AS (
+  SELECT *, row_number() OVER (ORDER BY rem DESC, variety) AS rk,
+         n_train - sum(q) OVER () AS leftover FROM base
+), quotas AS (SELECT variety, q + CASE WHEN rk <= leftover THEN 1 ELSE 0 END AS quota FROM ranked_classes),
+split AS (
+  SELECT cleaned.*, CASE WHEN row_number() OVER (PARTITION BY cleaned.variety ORDER BY md5('10:' || sample_id::VARCHAR), sample_id) <= quota
+                         THEN 'train' ELSE 'test' END AS split
+  FROM cleaned JOIN quotas USING (variety)
+)
+"""
+
+STRATIFIED_SPLIT_SQL = _SPLIT_SQL + "SELECT sample_id, variety, split FROM split"
+
+STRATIFIED_FOLDS_SQL = _CLEANED_SQL + """
+, counts AS (SELECT variety, count(*) AS n_c FROM cleaned GROUP BY variety),
+offsets AS (SELECT variety, coalesce(sum(n_c) OVER (ORDER BY variety ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 5 AS off FROM counts)
+SELECT sample_id, variety,
+       CAST((row_number() OVER (PARTITION BY variety ORDER BY md5('fold-10:' || sample_id::VARCHAR), sample_id) - 1 + off) % 5 AS INTEGER) AS fold
+FROM cleaned JOIN offsets USING (variety)
+"""
+
+_SCALED_SQL = _SPLIT_SQL + """
+, stats AS (
+  SELECT avg(area) AS m1, coalesce(nullif(stddev_pop(area), 0), 1) AS s1,
+         avg(perimeter) AS m2, coalesce(nullif(stddev_pop(perimeter), 0), 1) AS s2,
+         avg(major_axis_length) AS m3, coalesce(nullif(stddev_pop(major_axis_length), 0), 1) AS s3,
+         avg(minor_axis_length) AS m4, coalesce(nullif(stddev_pop(minor_axis_length), 0), 1) AS s4,
+         avg(eccentricity) AS m5, coalesce(nullif(stddev_pop(eccentricity), 0), 1) AS s5,
+         avg(convex_area) AS m6, coalesce(nullif(stddev_pop(convex_area), 0), 1) AS s6,
+         avg(extent) AS m7, coalesce(nullif(stddev_pop(extent), 0), 1) AS s7
+  FROM split WHERE split = 'train'
+), scaled AS (
+  SELECT sample_id, split, (area - m1) / s1 AS area, (perimeter - m2) / s2 AS perimeter,
+         (major_axis_length - m3) / s3 AS major_axis_length, (minor_axis_length - m4) / s4 AS minor_axis_length,
+         (eccentricity - m5) / s5 AS eccentricity, (convex_area - m6) / s6 AS convex_area, (extent - m7) / s7 AS extent,
+         variety
+  FROM split, stats
+)
+"""
+
+PREPARE_TRAINING_DATA_SQL = _SCALED_SQL + "SELECT * FROM scaled"
+
+SPLIT_FEATURE_SUMMARY_SQL = _SCALED_SQL + """
+, l AS (UNPIVOT scaled ON area, perimeter, major_axis_length, minor_axis_length, eccentricity, convex_area, extent
+        INTO NAME feature VALUE value)
+SELECT split, variety, feature, count(value) AS n, avg(value) AS mean, stddev_pop(value) AS std FROM l GROUP BY ALL
+"""
+
+DEFAULT_REQUEST_SAMPLE_SQL = _SCALED_SQL + """
+SELECT sample_id, area, perimeter, major_axis_length, minor_axis_length, eccentricity, convex_area, extent
+FROM scaled WHERE split = 'test' ORDER BY md5('0:' || sample_id::VARCHAR), sample_id LIMIT 5
+"""
+
+CLEANING_REPORT_SQL = _SPLIT_SQL + """
+, stages AS (
+  SELECT 'loaded' AS stage, variety FROM grain_samples
+  UNION ALL SELECT 'complete', variety FROM c
+  UNION ALL SELECT 'deduplicated', variety FROM cleaned
+  UNION ALL SELECT split, variety FROM split
+)
+SELECT stage, count(*) AS rows, count(*) FILTER (WHERE variety = 'Corvana') AS corvana,
+       count(*) FILTER (WHERE variety = 'Talisa') AS talisa
+FROM stages GROUP BY stage
+"""
+
+APPLY_SCALER_SQL = _CLEANED_SQL + """
+, stats AS (
+  SELECT avg(area) AS m1, coalesce(nullif(stddev_pop(area), 0), 1) AS s1,
+         avg(perimeter) AS m2, coalesce(nullif(stddev_pop(perimeter), 0), 1) AS s2,
+         avg(major_axis_length) AS m3, coalesce(nullif(stddev_pop(major_axis_length), 0), 1) AS s3,
+         avg(minor_axis_length) AS m4, coalesce(nullif(stddev_pop(minor_axis_length), 0), 1) AS s4,
+         avg(eccentricity) AS m5, coalesce(nullif(stddev_pop(eccentricity), 0), 1) AS s5,
+         avg(convex_area) AS m6, coalesce(nullif(stddev_pop(convex_area), 0), 1) AS s6,
+         avg(extent) AS m7, coalesce(nullif(stddev_pop(extent), 0), 1) AS s7
+  FROM cleaned
+)
+SELECT sample_id, (area - m1) / s1 AS area, (perimeter - m2) / s2 AS perimeter,
+       (major_axis_length - m3) / s3 AS major_axis_length, (minor_axis_length - m4) / s4 AS minor_axis_length,
+       (eccentricity - m5) / s5 AS eccentricity, (convex_area - m6) / s6 AS convex_area, (extent - m7) / s7 AS extent,
+       variety
+FROM cleaned, stats
+"""
+
+BINARIZE_LABEL_SQL = """
+SELECT sample_id, CASE WHEN variety IS NULL THEN NULL WHEN variety = (
+  SELECT variety FROM (SELECT DISTINCT variety FROM grain_samples WHERE variety IS NOT NULL) ORDER BY variety LIMIT 1 OFFSET 1
+) THEN 1 ELSE 0 END AS is_positive
+FROM grain_samples
+"""
