@@ -92,7 +92,8 @@ def log_loss(pred: DataFrame, actual: str, score: str, positive: str, eps: float
     """Mean of ``-ln q`` with ``q`` the probability given to the true class, clipped to
     ``[eps, 1 - eps]``."""
     q = F.when(F.col(actual) == F.lit(positive), F.col(score)).otherwise(F.lit(1.0) - F.col(score))
-    q = F.least(F.lit(1.0 - eps), F.greatest(F.lit(eps), q))
+    # least/greatest skip NULLs, so a missing score is kept missing explicitly.
+    q = F.when(q.isNotNull(), F.least(F.lit(1.0 - eps), F.greatest(F.lit(eps), q)))
     return pred.agg(F.count(F.lit(1)).alias("n"), F.avg(-F.log(q)).alias("log_loss"))
 
 
@@ -178,7 +179,7 @@ def pr_curve(pred: DataFrame, actual: str, score: str, positive: str) -> DataFra
 def calibration(pred: DataFrame, actual: str, score: str, positive: str, bins: int = 10) -> DataFrame:
     """Reliability table: scores cut into ``bins`` equal bins over [0, 1]; per non-empty bin
     the rows, the mean score and the observed share of the positive class."""
-    b = F.least(F.lit(bins - 1), F.floor(F.col(score) * F.lit(bins))).cast("int")
+    b = F.when(F.col(score).isNotNull(), F.least(F.lit(bins - 1), F.floor(F.col(score) * F.lit(bins))).cast("int"))
     return pred.groupBy(b.alias("bin")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(score).alias("mean_predicted"),

@@ -129,8 +129,11 @@ def feature_bounds(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float,
 
 
 def _bin_expr(value: Column, lo: float, hi: float, bins: int) -> Column:
+    """Equal-width bin of ``value`` over [lo, hi], the maximum in the last bin; NULL for a
+    missing value (``least`` would otherwise skip the NULL and give the last bin)."""
     width = (hi - lo) / bins
-    return F.least(F.lit(bins - 1), F.floor((value - F.lit(lo)) / F.lit(width))).cast("int")
+    raw = F.least(F.lit(bins - 1), F.floor((value - F.lit(lo)) / F.lit(width))).cast("int")
+    return F.when(value.isNotNull(), raw)
 
 
 def _bin_of(feature: Column, value: Column, bounds: dict[str, tuple[float, float]], bins: int) -> Column:

@@ -295,3 +295,10 @@ SELECT sample_id, CASE WHEN variety IS NULL THEN NULL WHEN variety = (
 ) THEN 1 ELSE 0 END AS is_positive
 FROM grain_samples
 """
+
+ASSEMBLE_FEATURES_SQL = _CLEANED_SQL + """
+SELECT sample_id,
+       [area::DOUBLE, perimeter, major_axis_length, minor_axis_length, eccentricity, convex_area::DOUBLE, extent] AS features,
+       variety
+FROM cleaned
+"""

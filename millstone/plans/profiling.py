@@ -214,3 +214,46 @@ SELECT variety, feature, count(value) AS count, avg(value) AS mean, stddev_samp(
        max(value) AS max
 FROM v WHERE variety IS NOT NULL GROUP BY ALL
 """
+
+_LABELLED_VALUES_SQL = """
+WITH v AS (
+  SELECT sample_id, variety, 'area' AS feature, CAST(area AS DOUBLE) AS value FROM grain_samples
+  UNION ALL SELECT sample_id, variety, 'perimeter', CASE WHEN perimeter::VARCHAR ILIKE '%nan%' THEN NULL ELSE perimeter END FROM grain_samples
+  UNION ALL SELECT sample_id, variety, 'major_axis_length', CASE WHEN major_axis_length::VARCHAR ILIKE '%nan%' THEN NULL ELSE major_axis_length END FROM grain_samples
+  UNION ALL SELECT sample_id, variety, 'minor_axis_length', CASE WHEN minor_axis_length::VARCHAR ILIKE '%nan%' THEN NULL ELSE minor_axis_length END FROM grain_samples
+  UNION ALL SELECT sample_id, variety, 'eccentricity', CASE WHEN eccentricity::VARCHAR ILIKE '%nan%' THEN NULL ELSE eccentricity END FROM grain_samples
+  UNION ALL SELECT sample_id, variety, 'convex_area', CAST(convex_area AS DOUBLE) FROM grain_samples
+  UNION ALL SELECT sample_id, variety, 'extent', CASE WHEN extent::VARCHAR ILIKE '%nan%' THEN NULL ELSE extent END FROM grain_samples
+), lv AS (SELECT * FROM v WHERE variety IS NOT NULL AND value IS NOT NULL),
+b AS (
+  SELECT feature,
+         CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+         CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
+  FROM lv GROUP BY feature
+)
+"""
+
+CLASS_HISTOGRAMS_SQL = _LABELLED_VALUES_SQL + """
+, g AS (
+  SELECT b.feature, cl.variety, i AS bin, lo, hi, (hi - lo) / 30 AS w
+  FROM b, (SELECT DISTINCT variety FROM lv) cl, range(30) r(i)
+), c AS (
+  SELECT lv.feature, lv.variety, least(29, floor((value - lo) / ((hi - lo) / 30)))::INTEGER AS bin, count(*) AS n
+  FROM lv JOIN b USING (feature) GROUP BY ALL
+)
+SELECT g.feature, g.variety, g.bin::INTEGER AS bin, lo + g.bin * w AS lower, lo + (g.bin + 1) * w AS upper,
+       coalesce(c.n, 0) AS count
+FROM g LEFT JOIN c ON g.feature = c.feature AND g.variety = c.variety AND g.bin = c.bin
+"""
+
+PAIR_DENSITY_SQL = _LABELLED_VALUES_SQL + """
+, binned AS (
+  SELECT lv.sample_id, lv.variety, lv.feature, least(9, floor((value - lo) / ((hi - lo) / 10)))::INTEGER AS bin,
+         CASE lv.feature WHEN 'area' THEN 1 WHEN 'perimeter' THEN 2 WHEN 'major_axis_length' THEN 3
+              WHEN 'minor_axis_length' THEN 4 WHEN 'eccentricity' THEN 5 WHEN 'convex_area' THEN 6 ELSE 7 END AS pos
+  FROM lv JOIN b USING (feature)
+)
+SELECT a.feature AS feature_a, c.feature AS feature_b, a.variety, a.bin AS bin_a, c.bin AS bin_b, count(*) AS count
+FROM binned a JOIN binned c ON a.sample_id = c.sample_id AND a.pos < c.pos
+GROUP BY ALL
+"""

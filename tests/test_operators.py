@@ -193,3 +193,11 @@ def test_approx_quartiles_within_rank_error(spark):
         rank = present.index(got)
         assert abs(rank - p * m) <= 0.01 * m
     assert row.q1 <= row.median <= row.q3
+
+
+def test_missing_values_stay_out_of_bins_and_losses(spark):
+    df = spark.createDataFrame([(1.0, 1.0, "a"), (2.0, None, "a"), (3.0, 3.0, "a")], "x double, y double, label string")
+    cells = profile.pair_density(df, ["x", "y"], "label", 2).collect()
+    assert sum(r["count"] for r in cells) == 2
+    pred = spark.createDataFrame([("P", 0.9), ("N", None)], "actual string, p double")
+    assert evaluate.log_loss(pred, "actual", "p", "P").first().log_loss == pytest.approx(-math.log(0.9))
