@@ -21,8 +21,15 @@ from millstone.operators import timeseries as ts_ops
 KEYS = ["rule_name", "job", "instance"]
 
 
+# Rules are configuration, collected to build one plan per rule; more than this is not a
+# rule table.
+MAX_RULES = 10_000
+
+
 def _rules(rules: DataFrame) -> list[dict]:
-    rows = rules.limit(10_000).collect()
+    rows = rules.limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} alert rules")
     return [r.asDict() for r in rows]
 
 

@@ -104,7 +104,10 @@ def fit_scaler(train: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def scaler_values(stats: DataFrame) -> dict[str, tuple[float, float]]:
-    rows = stats.select("feature", "mean", "scale").limit(MAX_CLASSES).collect()
+    """The fitted statistics as values: one entry per feature."""
+    rows = stats.select("feature", "mean", "scale").limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise ValueError("scaler statistics too large to inline")
     return {r[0]: (r[1], r[2]) for r in rows}
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from millstone.functions.columns import present_value
 from millstone.operators.cleaning import drop_duplicates, drop_missing
+from millstone.operators.features import sorted_labels
 from millstone.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -170,7 +171,7 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: int = 30, label: str |
     )
     groups = None
     if label:
-        groups = [r[0] for r in base.select(label).distinct().limit(10_001).collect()]
+        groups = sorted_labels(base, label)
     grid = _bin_grid(df.sparkSession, bounds, bins, groups, label)
     on = ["feature", "bin"] + keep
     out = grid.join(counts, on, "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
@@ -295,6 +296,6 @@ def cleaning_report(raw: DataFrame, cols: Sequence[str], label: str, key: str, p
         .unionByName(dedup.select(F.lit("deduplicated").alias("stage"), label))
         .unionByName(prepared.select(F.col("split").alias("stage"), label))
     )
-    labels = sorted(r[0] for r in raw.select(label).where(F.col(label).isNotNull()).distinct().limit(10_001).collect())
+    labels = sorted_labels(raw, label)
     per_class = [F.count_if(F.col(label) == F.lit(c)).alias(c.lower()) for c in labels]
     return stages.groupBy("stage").agg(F.count(F.lit(1)).alias("rows"), *per_class)

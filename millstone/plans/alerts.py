@@ -172,7 +172,9 @@ def dashboard_panels(spark: SparkSession, source: str) -> DataFrame:
     ).select("ts", F.col("quantile").alias("p95_latency"))
     return (
         panels.join(errors, ["ts", "instance"], "left")
-        .join(F.broadcast(p95), "ts", "left")
+        # One p95 row per evaluation time: it grows with the span, so the join strategy is left
+        # to adaptive execution, which broadcasts it only when it is measured small.
+        .join(p95, "ts", "left")
         .select("ts", "instance", "prediction_total", "p95_latency", "error_rate", "prob_corvana", "prob_talisa")
     )
 

@@ -46,9 +46,10 @@ def _floor_step(us: int) -> int:
 def current_rows(rows: DataFrame, ranges: DataFrame, time_col: str) -> DataFrame:
     """Rows still current: written by an epoch that no later epoch overrides at their time."""
     later = Window.orderBy(F.col("epoch").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per epoch: the earliest start of any later epoch. Small, so broadcast.
+    # One row per epoch: the earliest start of any later epoch. It grows with the number of
+    # micro-batches, so adaptive execution picks the join by its measured size.
     cutoff = ranges.select("epoch", F.min("t0").over(later).alias("_next_t0"))
-    joined = rows.join(F.broadcast(cutoff), "epoch")
+    joined = rows.join(cutoff, "epoch")
     keep = F.col("_next_t0").isNull() | (F.unix_micros(time_col) < F.col("_next_t0"))
     return joined.where(keep).drop("_next_t0", "epoch")
 
