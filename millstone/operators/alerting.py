@@ -158,3 +158,32 @@ def notification_bodies(events: DataFrame) -> DataFrame:
         {"ignoreNullFields": "false"},
     )
     return events.withColumn("body", body)
+
+
+def state_changes(states: DataFrame, last_us: int, step_s: int = ts_ops.EVAL_STEP_S) -> DataFrame:
+    """Every change of alert state as ``(change_time, rule_name, job, instance, change)``: a run
+    starting ('started'), a pending run turning firing ('fired'), and a run ending at the
+    first evaluation after its last true one ('ended'; not for a run still true at the last
+    evaluation). One grouped pass over the runs; no window."""
+    runs = states.groupBy(*KEYS, "active_since").agg(
+        F.max("ts").alias("_last"),
+        F.min(F.when(F.col("state") == "firing", F.col("ts"))).alias("_fired"),
+    )
+    started = F.struct(F.col("active_since").alias("t"), F.lit("started").alias("change"))
+    fired = F.when(F.col("_fired") > F.col("active_since"), F.struct(F.col("_fired").alias("t"), F.lit("fired").alias("change")))
+    ended = F.when(
+        F.unix_micros("_last") < F.lit(last_us),
+        F.struct(add_seconds(F.col("_last"), step_s).alias("t"), F.lit("ended").alias("change")),
+    )
+    changes = runs.select(*KEYS, F.explode(F.filter(F.array(started, fired, ended), lambda c: c.isNotNull())).alias("c"))
+    return changes.select(F.col("c.t").alias("change_time"), *KEYS, F.col("c.change").alias("change"))
+
+
+def flapping(changes: DataFrame) -> DataFrame:
+    """State changes per rule, series and UTC hour, by kind."""
+    return changes.groupBy(F.date_trunc("hour", "change_time").alias("hour"), *KEYS).agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(F.col("change") == "started").alias("started"),
+        F.count_if(F.col("change") == "fired").alias("fired"),
+        F.count_if(F.col("change") == "ended").alias("ended"),
+    )

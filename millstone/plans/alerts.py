@@ -118,6 +118,13 @@ def alert_notifications(spark: SparkSession, source: str) -> DataFrame:
     return alerting.alert_events(states, rules, last)
 
 
+def alert_flapping(spark: SparkSession, source: str) -> DataFrame:
+    """How often each rule and series changes state per hour (runs started, turned firing,
+    ended), to find rules whose hold time is too short for their signal."""
+    states, _, _, last = _states(spark, source)
+    return alerting.flapping(alerting.state_changes(states, last))
+
+
 def notification_log_path(spark: SparkSession, source: str) -> str:
     return workspace(spark, source, "alerts", "notification_log")
 

@@ -116,3 +116,22 @@ def test_down_intervals_group_consecutive_ticks(spark):
         (T0 + dt.timedelta(seconds=5), T0 + dt.timedelta(seconds=10), 2),
         (T0 + dt.timedelta(seconds=20), T0 + dt.timedelta(seconds=30), 3),
     ]
+
+
+def test_state_changes_per_run(spark):
+    truth = [True, True, True, True, False, True, False, True]
+    rules = _rules(spark, 60)
+    states = alerting.alert_states(_conditions(spark, truth), rules, us(T0))
+    last = us(T0 + dt.timedelta(seconds=30 * (len(truth) - 1)))
+    got = sorted((r.change_time, r.change) for r in alerting.state_changes(states, last).collect())
+
+    def at(seconds):
+        return T0 + dt.timedelta(seconds=seconds)
+
+    assert got == [
+        (at(0), "started"), (at(60), "fired"), (at(120), "ended"),
+        (at(150), "started"), (at(180), "ended"),
+        (at(210), "started"),
+    ]
+    hourly = alerting.flapping(alerting.state_changes(states, last)).first()
+    assert (hourly.changes, hourly.started, hourly.fired, hourly.ended) == (6, 3, 1, 2)
