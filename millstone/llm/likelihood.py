@@ -8,8 +8,9 @@ words that begin alike. Probabilities come in two steps, first for a class of sy
 frequency and then within it, which costs far less than one step over all symbols.
 
 All documents take part in everything. Words are counted over the whole corpus. Training goes over it
-in ``ROUNDS`` parts: each task trains on its own rows, starting from the same network, and the
-average of all is where the next part begins. Networks are averaged in two steps, so the driver
+in ``ROUNDS`` parts and masks one in ``MASKED`` words at random, which the network learns to predict.
+Each task trains on its own rows, starting from the same network, and the average of all is where
+the next part begins. Networks are averaged in two steps, so the driver
 gets no more than the square root of their number.
 
 Defined results: null texts and texts without words score 0 over 0 words and have no mean; repeated
@@ -33,16 +34,19 @@ from pyspark.sql import functions as F
 from millstone.llm.text import table
 from millstone.sources.workspace import materialize
 
-CLASSES, MEMBERS = 64, 64
+CLASSES, MEMBERS = 32, 64
 SYMBOLS = CLASSES * MEMBERS
 #: Symbols that rare words share; 0 stands between documents.
-SHARED = 512
+SHARED = 256
 COMMON = SYMBOLS - SHARED - 1
 SIDE = 2
-SIZE = 16
+SIZE = 12
 ROUNDS = 3
-BATCH = 8192
-STRETCH = 1 << 16
+MASKED = 5
+BATCH = 32768
+#: No weight is larger, so that no sum of powers overflows.
+LIMIT = 5.0
+STRETCH = 1 << 17
 
 
 class Symbols(dict):
@@ -80,82 +84,77 @@ class Network:
             part.reshape(shape) for part, shape in zip(np.split(values, np.cumsum(sizes)[:-1]), self.shapes.values())
         )
 
-    def hidden(self, symbols: np.ndarray) -> np.ndarray:
-        """What the network makes of each place's surroundings, with a constant 1 at the end."""
-        rows = self.around[symbols]
-        out = np.zeros((len(symbols), SIZE + 1), np.float32)
-        for shift, columns in _places():
-            into, come = _shifted(shift)
-            out[into, :SIZE] += rows[come, columns]
-        np.tanh(out, out=out)
-        out[:, SIZE] = 1
+    def hidden(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """What the network makes of the surroundings of ``places``, with a constant 1 at the end."""
+        out = np.ones((len(places), SIZE + 1), np.float32)
+        beside = [self.around[symbols[places + shift], columns] for shift, columns in _beside()]
+        np.tanh(sum(beside[1:], beside[0]), out=out[:, :SIZE])
         return out
 
 
-def _places() -> Iterator[tuple[int, slice]]:
+def _beside() -> Iterator[tuple[int, slice]]:
     shifts = [*range(-SIDE, 0), *range(1, SIDE + 1)]
     return ((shift, slice(i * SIZE, (i + 1) * SIZE)) for i, shift in enumerate(shifts))
 
 
-def _shifted(shift: int) -> tuple[slice, slice]:
-    """Places, and those ``shift`` further on."""
-    return (slice(0, -shift), slice(shift, None)) if shift > 0 else (slice(-shift, None), slice(0, shift))
+def _by_class(symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+    """``places`` in order of their words' classes, the words, and the rows of each class."""
+    order = places[np.argsort((symbols[places] // MEMBERS).astype(np.uint8), kind="stable")]
+    words = symbols[order]
+    bounds = np.searchsorted(words // MEMBERS, np.arange(CLASSES + 1))
+    return order, words, [(c, slice(a, b)) for c, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
 
 
-def _by_class(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places that hold a word, in order of class, with the bounds of each class."""
-    words = np.flatnonzero(symbols)
-    order = words[np.argsort((symbols[words] // MEMBERS).astype(np.uint8), kind="stable")]
-    return order, symbols[order], np.searchsorted(symbols[order] // MEMBERS, np.arange(CLASSES + 1))
+def _powers(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    np.exp(logits, out=logits)
+    return logits, logits @ np.ones(logits.shape[1], np.float32)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(1, keepdims=True)
-    return logits
+def _chosen(logits: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The log-probability of one column in each row."""
+    own = logits[np.arange(len(logits)), columns]
+    return own - np.log(_powers(logits)[1])
 
 
 def log_probabilities(net: Network, symbols: np.ndarray) -> np.ndarray:
-    """For each place the log-probability of its word; 0 between documents."""
-    order, targets, bounds = _by_class(symbols)
-    hidden = net.hidden(symbols)[order]
-    found = _softmax(hidden @ net.classes)[np.arange(len(order)), targets // MEMBERS]
-    for c in np.flatnonzero(np.diff(bounds)):
-        rows = slice(bounds[c], bounds[c + 1])
-        found[rows] *= _softmax(hidden[rows] @ net.members[c])[np.arange(bounds[c + 1] - bounds[c]), targets[rows] % MEMBERS]
+    """For each place the log-probability of its word; 0 between documents. ``symbols`` begins and ends
+    with a gap."""
+    order, words, classes = _by_class(symbols, np.flatnonzero(symbols))
+    hidden = net.hidden(symbols, order)
+    found = _chosen(hidden @ net.classes, words // MEMBERS)
+    for c, rows in classes:
+        found[rows] += _chosen(hidden[rows] @ net.members[c], words[rows] % MEMBERS)
     out = np.zeros(len(symbols))
-    out[order] = np.log(np.maximum(found, 1e-30))
+    out[order] = found
     return out
 
 
-def gradient(net: Network, symbols: np.ndarray) -> Network:
-    """Of the mean negative log-probability."""
-    order, targets, bounds = _by_class(symbols)
-    hidden, out = net.hidden(symbols), Network(np.zeros_like(net.values))
-    rows = hidden[order]
-    error = _softmax(rows @ net.classes)
-    error[np.arange(len(order)), targets // MEMBERS] -= 1
-    out.classes[:] = rows.T @ error
+def _errors(logits: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    powers, sums = _powers(logits)
+    powers /= sums[:, None]
+    powers[np.arange(len(powers)), columns] -= 1
+    return powers
+
+
+def gradient(net: Network, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Of the mean negative log-probability of the words at ``places``."""
+    order, words, classes = _by_class(symbols, places)
+    out, hidden = Network(np.zeros_like(net.values)), net.hidden(symbols, order)
+    error = _errors(hidden @ net.classes, words // MEMBERS)
+    out.classes[:] = hidden.T @ error
     back = error @ net.classes.T
-    for c in np.flatnonzero(np.diff(bounds)):
-        part = slice(bounds[c], bounds[c + 1])
-        error = _softmax(rows[part] @ net.members[c])
-        error[np.arange(len(error)), targets[part] % MEMBERS] -= 1
-        out.members[c] = rows[part].T @ error
-        back[part] += error @ net.members[c].T
-    at = np.zeros((len(symbols), SIZE), np.float32)
-    at[order] = back[:, :SIZE] * (1 - rows[:, :SIZE] ** 2)
-    beside = np.zeros((len(symbols), 2 * SIDE * SIZE), np.float32)
-    for shift, columns in _places():
-        into, come = _shifted(shift)
-        beside[come, columns] = at[into]
-    by_symbol = np.argsort(symbols, kind="stable")
-    sorted_symbols = symbols[by_symbol]
-    starts = np.flatnonzero(np.append(True, sorted_symbols[1:] != sorted_symbols[:-1]))
-    out.around[sorted_symbols[starts]] = np.add.reduceat(beside[by_symbol], starts)
-    out.values /= max(len(order), 1)
-    return out
+    for c, rows in classes:
+        error = _errors(hidden[rows] @ net.members[c], words[rows] % MEMBERS)
+        out.members[c] = hidden[rows].T @ error
+        back[rows] += error @ net.members[c].T
+    back = back[:, :SIZE] * (1 - hidden[:, :SIZE] ** 2)
+    for shift, columns in _beside():
+        beside = symbols[order + shift]
+        by_symbol = np.argsort(beside, kind="stable")
+        beside = beside[by_symbol]
+        starts = np.flatnonzero(np.append(True, beside[1:] != beside[:-1]))
+        out.around[beside[starts], columns] = np.add.reduceat(back[by_symbol], starts)
+    return out.values / len(order)
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,29 +187,33 @@ def _as_symbols(batches: Iterable[pa.RecordBatch], common: list[bytes]) -> Itera
 
 
 def _joined(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Stretches of texts with gaps between them, and where each text begins."""
-    gap, parts, starts, size = b"\0\0" * SIDE, [], [], 0
+    """Stretches of texts with a gap before and after each, and where each text begins."""
+    gap = b"\0\0" * SIDE
+    parts, starts, size = [gap], [], SIDE
     for text in texts:
         starts.append(size)
         parts += [text, gap]
         size += len(text) // 2 + SIDE
         if size >= STRETCH:
             yield np.frombuffer(b"".join(parts), "<u2"), np.array(starts)
-            parts, starts, size = [], [], 0
-    if parts:
+            parts, starts, size = [gap], [], SIDE
+    if starts:
         yield np.frombuffer(b"".join(parts), "<u2"), np.array(starts)
 
 
 def _train(batches: Iterable[pa.RecordBatch], start: np.ndarray, turn: int, rate: float) -> Iterator[pa.RecordBatch]:
     """Trains on the task's rows, on one part of each stretch a turn, and gives the weights."""
     net, squares, words = Network(start.copy()), np.full_like(start, 1e-8), 0
+    draw = np.random.default_rng(turn)
     for symbols, _ in _joined(text for batch in batches for text in batch.column(0).to_pylist()):
-        part = np.array_split(symbols, ROUNDS)[turn]
-        for some in np.array_split(part, -(-len(part) // BATCH)):
-            slope = gradient(net, some).values
+        places = np.array_split(np.flatnonzero(symbols), ROUNDS)[turn]
+        for some in np.array_split(places, -(-len(places) // BATCH)) if len(places) else ():
+            masked = draw.choice(some, -(-len(some) // MASKED), replace=False)
+            slope = gradient(net, symbols, masked)
             squares += slope**2
             net.values -= rate * slope / np.sqrt(squares)
-            words += np.count_nonzero(some)
+            np.clip(net.values, -LIMIT, LIMIT, out=net.values)
+            words += len(masked)
     if words:
         yield pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()], "words": [int(words)], "weights": [net.values.tobytes()]})
 
