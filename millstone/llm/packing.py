@@ -19,6 +19,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -51,7 +52,7 @@ class WordEncoder(dict):
         self.max_words = max_words
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return struct.pack(f"<{len(ids := self.encoding.encode_ordinary(text))}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.max_words:
@@ -153,7 +154,7 @@ def _pack(batches: Iterable[pa.RecordBatch], ranks: bytes, window: int, shard_to
         )
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, window: int = 1024, shard_tokens: int = 1 << 19) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, window: int = 1024, shard_tokens: int = 1 << 18) -> DataFrame:
     """One row per piece of a document: where it starts in the document, and its place in a sequence
     of at most ``window`` tokens. ``ids`` holds its tokens as little-endian 32-bit integers.
     ``vocabulary`` is a file of byte-pair ranks, read once here and sent along with the tasks."""
