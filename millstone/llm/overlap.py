@@ -7,8 +7,10 @@ with a heap, and what occurs often enough there is looked up in the long lists b
 The index is split so that no task needs all of it:
 
 1. Equal sets are one class, searched for once.
-2. In any fixed order of n-grams, two similar sets share one of their first few. The order puts
-   n-grams that many documents hold last, so common passages don't bring documents together.
+2. In any fixed order of n-grams, a set's first ones, a fifth of it and one in ``EXTRA`` more, hold
+   at least one in ``EXTRA`` that a similar set has among its first ones too. Documents that share
+   fewer with all others together are left out. The order puts n-grams that many documents hold last,
+   so common passages don't bring documents together.
 3. Documents that share an early n-gram meet in the group of the smallest id among them. Large
    groups are cut into blocks, and every two blocks meet. Each group is searched as above.
 4. Matches are reported as links to one document per connected set, never as all pairs.
@@ -45,6 +47,7 @@ PERCENT = 80
 BLOCK = 400
 #: N-grams held by more than one in so many documents come last in the order.
 COMMON = 256
+EXTRA = 25
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
 
@@ -104,7 +107,7 @@ def _first_shingles(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> It
             if len(common) and len(values):
                 last = common[np.minimum(np.searchsorted(common, values), len(common) - 1)] == values
                 values = np.concatenate([values[~last], values[last]])
-            first.append(values[: len(values) - -(-PERCENT * len(values) // 100) + 1])
+            first.append(values[: len(values) - -(-PERCENT * len(values) // 100) + 1 + len(values) // EXTRA])
         ends = np.cumsum([0, *map(len, first)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*first, np.zeros(0, np.int64)])))
         yield pa.RecordBatch.from_arrays(
@@ -159,20 +162,15 @@ def matching_groups(sets: list[np.ndarray]) -> list[int]:
     return [root(i) for i in range(len(sets))]
 
 
-def _sets_by_group(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes = WordHashes()
-    for part in parts:
-        part["shingles"] = [shingle_set(text, hashes).tobytes() for text in part["text"]]
-        yield part[["doc_id", "groups", "shingles"]]
-
-
 def _links(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links between similar documents of each group; the rows of a group follow each other."""
-    rows = (row for part in parts for row in zip(part["group"], part["doc_id"], part["shingles"]))
+    hashes = WordHashes()
+    rows = (row for part in parts for row in zip(part["group"], part["doc_id"], part["text"]))
     for _, group in groupby(rows, key=lambda row: row[0]):
-        _, ids, sets = zip(*sorted(group, key=lambda row: row[1]))
+        members = sorted(((doc_id, shingle_set(text, hashes)) for _, doc_id, text in group), key=lambda row: row[0])
+        ids, sets = zip(*members)
         if len(ids) > 1:
-            groups = matching_groups([np.frombuffer(values, np.int64) for values in sets])
+            groups = matching_groups(list(sets))
             found = [(ids[i], ids[g]) for i, g in enumerate(groups) if i != g]
             if found:
                 yield pd.DataFrame(found, columns=["a", "b"])
@@ -181,14 +179,23 @@ def _links(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect similar documents; ``classes`` has one document of each class."""
     same = Window.partitionBy("shingle")
-    met = (
-        classes.select("doc_id", F.explode("first").alias("shingle"))
-        .select("doc_id", F.min("doc_id").over(same).alias("meets"), F.count(F.lit(1)).over(same).alias("documents"))
-        .filter("documents > 1")
+    holders = F.count(F.lit(1)).over(same)
+    shared = materialize(
+        classes.select("doc_id", "n_shingles", F.explode("first").alias("shingle"))
+        .withColumn("holders", holders)
+        .filter("holders > 1")
+        .drop("holders")
+    )
+    # The smaller of two similar sets has at least PERCENT of the larger one's size.
+    enough = F.count(F.lit(1)) > F.floor(F.min("n_shingles") * PERCENT / (100 * EXTRA))
+    likely = shared.groupBy("doc_id").agg(enough.alias("enough")).filter("enough").select("doc_id")
+    met = materialize(
+        shared.join(likely, "doc_id")
+        .select("doc_id", F.min("doc_id").over(same).alias("meets"), holders.alias("holders"))
+        .filter("holders > 1")
         .select("meets", "doc_id")
         .distinct()
     )
-    met = materialize(met)
     blocks = met.groupBy("meets").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).filter("blocks > 1")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != own)
@@ -201,10 +208,7 @@ def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.xxhash64("group")).alias("groups"))
     )
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = docs.select("doc_id", "text").join(groups, "doc_id").mapInPandas(
-        _sets_by_group, f"doc_id {kind}, groups array<long>, shingles binary"
-    )
-    members = sets.select(F.explode("groups").alias("group"), "doc_id", "shingles")
+    members = docs.select("doc_id", "text").join(groups, "doc_id").select(F.explode("groups").alias("group"), "doc_id", "text")
     return members.repartition("group").sortWithinPartitions("group").mapInPandas(_links, f"a {kind}, b {kind}")
 
 
@@ -220,7 +224,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
     least = found.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("least"))
     least = materialize(least)
-    classes = found.join(least.select("digest", F.col("least").alias("doc_id")), ["digest", "doc_id"]).dropDuplicates(["digest"])
+    classes = found.join(least.select("digest", F.col("least").alias("doc_id")), ["digest", "doc_id"])
     linked = connected_components(similar_links(texts, classes))
     return (
         found.select("doc_id", "n_shingles", "digest")
