@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from millstone.llm.text import table
 
 SHRINK = 0.7
-LEAF = 32
+LEAF = 64
 QUERY_BLOCK, DATA_BLOCK = 1024, 8192
 
 
@@ -43,21 +43,26 @@ class Node:
 
 def cover_tree(points: np.ndarray, members: np.ndarray | None = None, first: int = 0) -> Node:
     """Splits ``members`` until a node holds ``LEAF`` points or equal ones. The centres of a node's
-    children are more than the children's radius apart, and the node's own centre is among them."""
+    children are more than the children's radius apart, and the node's own centre is among them.
+    Points too far from one another to share children stay together: that many nodes would cost more
+    to compare than the points do."""
     members = np.arange(len(points)) if members is None else members
     centre = points[first]
     distances = np.linalg.norm(points[members] - centre, axis=1)
     node = Node(members, centre, float(distances.max()), [])
     if len(members) <= LEAF or node.radius == 0:
         return node
-    reach, left = node.radius * SHRINK, members
+    reach, left, groups = node.radius * SHRINK, members, []
     while len(left):
         near = distances <= reach
-        node.children.append(cover_tree(points, left[near], first))
+        groups.append((left[near], first))
+        if len(groups) * LEAF > 2 * len(members):
+            return node
         left = left[~near]
         if len(left):
             first = int(left[0])
             distances = np.linalg.norm(points[left] - points[first], axis=1)
+    node.children = [cover_tree(points, group, own) for group, own in groups]
     return node
 
 
