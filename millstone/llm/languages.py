@@ -144,7 +144,7 @@ def fit_languages(docs: DataFrame, per_language: int = 800) -> tuple[LanguageMod
     ``per_language`` texts of each language train the model; all count towards the frequencies."""
     known = docs.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
     idf = rarity(known)
-    sample = labelled_sample(known, "lang", per_language).orderBy("doc_id", "text", "lang").collect()
+    sample = labelled_sample(known, known, "lang", per_language).orderBy("doc_id", "text", "lang").collect()
     sample = [row for row in sample if LETTER.search(row["text"])]
     return train([row["text"] for row in sample], [row["lang"] for row in sample], idf), idf
 

@@ -134,7 +134,7 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, rate: float
 def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> ByteNetwork:
     """Trains on at most ``per_label`` texts of each label, ``doc_id`` joining the two tables."""
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).filter("quality in (0, 1)")
-    sample = labelled_sample(docs.select("doc_id", "text").join(known, "doc_id"), "quality", per_label)
+    sample = labelled_sample(docs, known, "quality", per_label)
     rows = sample.select(F.coalesce("text", F.lit("")).alias("text"), "quality").orderBy("doc_id", "text").collect()
     return train([row["text"].encode() for row in rows], np.array([row["quality"] for row in rows]))
 
@@ -153,6 +153,7 @@ def score_quality(docs: DataFrame, net: ByteNetwork, score: str = "score") -> Da
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from labelled documents that are not held out."""
     docs = table(spark, folder, "documents").select("doc_id", "text", one_in_three(F.col("doc_id")).alias("held_out"))
-    net = fit_quality(docs.filter(~F.col("held_out")), table(spark, folder, "labels"))
+    labels = table(spark, folder, "labels").filter(~one_in_three(F.col("doc_id")))
+    net = fit_quality(docs, labels)
     scored = score_quality(docs, net).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

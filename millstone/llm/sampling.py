@@ -1,4 +1,4 @@
-"""Bounded, repeatable samples of labelled rows, to fit small models on."""
+"""Bounded, repeatable samples of labelled documents, to fit small models on."""
 
 from __future__ import annotations
 
@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, label: str, per_label: int, seed: int = 5) -> DataFrame:
-    """At most ``per_label`` rows of ``docs`` for each value of ``label``, drawn by a hash of id and
-    text. Spark keeps only that many rows of a label per task before it shuffles them."""
-    draw = Window.partitionBy(label).orderBy(F.xxhash64(F.lit(seed), "doc_id", "text"), "doc_id")
-    return docs.withColumn("_place", F.row_number().over(draw)).filter(F.col("_place") <= per_label).drop("_place")
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int, seed: int = 5) -> DataFrame:
+    """The rows of ``docs`` that ``labels (doc_id, label)`` names, for at most ``per_label`` ids of
+    each label, drawn by a hash of the id.
+
+    Only ids are ranked, and Spark keeps no more than ``per_label`` of a label in each task before it
+    shuffles them. What is broadcast is no larger than that for each label."""
+    draw = Window.partitionBy(label).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+    chosen = labels.select("doc_id", label).withColumn("_place", F.row_number().over(draw)).filter(F.col("_place") <= per_label)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen.drop("_place")), "doc_id")
