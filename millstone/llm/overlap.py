@@ -8,8 +8,8 @@ The index is split so that no task needs all of it:
 
 1. Equal sets are one class, searched for once.
 2. In any fixed order of n-grams, a set's first ones, a fifth of it and one in ``EXTRA`` more, hold
-   at least one in ``EXTRA`` that a similar set has among its first ones too. Documents that share
-   fewer with all others together are left out. The order puts n-grams that many documents hold last,
+   at least one in ``EXTRA`` that a similar set has among its first ones too. So each document can
+   leave out almost that many, the commonest, and those that share fewer drop out. The order puts n-grams that many documents hold last,
    so common passages don't bring documents together.
 3. Documents that share an early n-gram meet in the group of the smallest id among them. Large
    groups are cut into blocks, and every two blocks meet. Each group is searched as above.
@@ -46,7 +46,7 @@ PERCENT = 80
 #: Documents in a block of a large group.
 BLOCK = 400
 #: N-grams held by more than one in so many documents come last in the order.
-COMMON = 256
+COMMON = 1024
 EXTRA = 25
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
@@ -76,14 +76,13 @@ def shingle_set(text: str | None, hashes: WordHashes) -> np.ndarray:
 
 
 def _common_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-grams held by several documents of a stretch of about two thousand, with their number."""
+    """N-grams held by several documents of a batch, with their number."""
     hashes = WordHashes()
     for batch in batches:
-        for start in range(0, len(batch), 2000):
-            texts = batch.column(0).slice(start, 2000).to_pylist()
-            values, counts = np.unique(np.concatenate([shingle_set(text, hashes) for text in texts]), return_counts=True)
-            often = counts > max(2, len(texts) // (2 * COMMON))
-            yield pa.RecordBatch.from_arrays([pa.array(values[often]), pa.array(counts[often])], ["shingle", "documents"])
+        sets = [shingle_set(text, hashes) for text in batch.column(0).to_pylist()]
+        values, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.int64)]), return_counts=True)
+        often = counts > max(2, len(sets) // (2 * COMMON))
+        yield pa.RecordBatch.from_arrays([pa.array(values[often]), pa.array(counts[often])], ["shingle", "documents"])
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
@@ -184,13 +183,14 @@ def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         classes.select("doc_id", "n_shingles", F.explode("first").alias("shingle"))
         .withColumn("holders", holders)
         .filter("holders > 1")
-        .drop("holders")
     )
-    # The smaller of two similar sets has at least PERCENT of the larger one's size.
-    enough = F.count(F.lit(1)) > F.floor(F.min("n_shingles") * PERCENT / (100 * EXTRA))
-    likely = shared.groupBy("doc_id").agg(enough.alias("enough")).filter("enough").select("doc_id")
+    # Similar sets share more than ``spare`` of these n-grams; the smaller one has at least PERCENT of
+    # the larger one's size. They still meet at the rarest when each leaves out its ``spare`` commonest.
+    spare = F.floor(F.col("n_shingles") * PERCENT / (100 * EXTRA))
+    commonest = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
     met = materialize(
-        shared.join(likely, "doc_id")
+        shared.withColumn("place", F.row_number().over(commonest))
+        .filter(F.col("place") > spare)
         .select("doc_id", F.min("doc_id").over(same).alias("meets"), holders.alias("holders"))
         .filter("holders > 1")
         .select("meets", "doc_id")
@@ -208,7 +208,7 @@ def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.xxhash64("group")).alias("groups"))
     )
     kind = docs.schema["doc_id"].dataType.simpleString()
-    members = docs.select("doc_id", "text").join(groups, "doc_id").select(F.explode("groups").alias("group"), "doc_id", "text")
+    members = docs.select("doc_id", "text").join(groups.hint("merge"), "doc_id").select(F.explode("groups").alias("group"), "doc_id", "text")
     return members.repartition("group").sortWithinPartitions("group").mapInPandas(_links, f"a {kind}, b {kind}")
 
 
