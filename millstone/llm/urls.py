@@ -127,7 +127,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url:
 
 
 def _threshold(scored: DataFrame, step: float = 0.01) -> float:
-    """The multiple of ``step`` with the smallest sum of the two error rates; 0 without both sides."""
+    """Where the sum of the two error rates is smallest, in the middle between the nearest scores, which
+    are told apart in steps; 0 without both sides."""
     bins = scored.groupBy(F.floor(F.col("score") / step).alias("bin")).agg(
         F.count_if(F.col("side") == "allow").alias("allow"), F.count_if(F.col("side") == "block").alias("block")
     )
@@ -135,7 +136,7 @@ def _threshold(scored: DataFrame, step: float = 0.01) -> float:
         Window.unboundedPreceding, Window.unboundedFollowing
     )
     errors = bins.select(
-        "bin",
+        ((F.col("bin") + F.coalesce(F.lag("bin").over(Window.orderBy("bin")) + 1, F.col("bin"))) / 2).alias("bin"),
         F.try_divide(F.coalesce(F.sum("allow").over(below), F.lit(0)), F.sum("allow").over(all_bins)).alias("lost"),
         F.try_divide(F.coalesce(F.sum("block").over(below), F.lit(0)), F.sum("block").over(all_bins)).alias("caught"),
     ).filter("lost is not null and caught is not null")
