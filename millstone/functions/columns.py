@@ -60,3 +60,12 @@ def floor_to_step(ts: Column, step_s: int) -> Column:
 def add_seconds(ts: Column, seconds) -> Column:
     s = seconds if isinstance(seconds, Column) else F.lit(seconds)
     return F.timestamp_micros(F.unix_micros(ts) + (s * F.lit(1_000_000)).cast("long"))
+
+
+def whole_json(text: Column) -> Column:
+    """``text`` as a variant where all of it is one JSON value, else NULL. The parser ignores what
+    follows a value, so the text is parsed as the first of two elements, before its own checksum."""
+    mark = F.md5(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    two = F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2
+    return F.when(two & (F.try_variant_get(pair, "$[1]", "string") == mark), F.try_variant_get(pair, "$[0]", "variant"))

@@ -61,7 +61,7 @@ def estimator(family: str, params: dict, n_rows: int, seed: int = 42):
             featuresCol="_x",
             labelCol="_y",
             numTrees=int(params.get("n_estimators", 300)),
-            maxDepth=min(30, int(params.get("max_depth", 12))),
+            maxDepth=int(params.get("max_depth", 12)),
             minInstancesPerNode=max(leaf, math.ceil(split / 2)),
             featureSubsetStrategy=str(params.get("max_features", "sqrt")),
             seed=seed,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
+from millstone.functions.columns import whole_json
 
 def normalise_notices(notices: DataFrame, body: str = "body", received: str = "received_at") -> DataFrame:
     """One row per received body: the raw text, whether it is one JSON value, its compact form
@@ -19,7 +19,7 @@ def normalise_notices(notices: DataFrame, body: str = "body", received: str = "r
     counted = notices.groupBy(F.col(received).alias("received_at"), F.col(body).alias("raw_body")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    parsed = counted.withColumn("_v", F.try_parse_json(F.col("raw_body")))
+    parsed = counted.withColumn("_v", whole_json(F.col("raw_body")))
     out = parsed.select(
         "received_at",
         "raw_body",

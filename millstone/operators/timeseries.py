@@ -53,8 +53,9 @@ def select_series(
     labels: dict[str, str] | None = None,
 ) -> DataFrame:
     """Samples whose metric is one of ``names`` or starts with one of ``prefixes``, and whose
-    label columns equal ``labels``; exact, case-sensitive, a map-only filter."""
-    cond = F.lit(False)
+    label columns equal ``labels``; any metric without names and prefixes. Exact, case-sensitive, a
+    map-only filter."""
+    cond = F.lit(not names and not prefixes)
     if names:
         cond = cond | F.col("metric").isin(list(names))
     for p in prefixes:

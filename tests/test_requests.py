@@ -99,3 +99,12 @@ def test_encode_requests_round_trip(spark):
     assert [r.n_rows for r in out] == [5, 5, 2]
     decoded = [row for r in out for row in json.loads(r.body)["dataframe_split"]["data"]]
     assert decoded == [list(r[1:]) for r in rows]
+
+
+def test_text_after_a_json_value_is_not_json(spark):
+    from millstone.functions.columns import whole_json
+
+    bodies = {"{} x": False, "1 2": False, "1,2": False, "1] [2": False, '{"a":1}\n{"a":2}': False, "": False, " {} ": True, "null": True, '"a]"': True}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    found = {r.body: r.ok for r in rows.select("body", whole_json(rows["body"]).isNotNull().alias("ok")).collect()}
+    assert found == bodies
