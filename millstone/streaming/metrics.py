@@ -1,10 +1,9 @@
 """Sliding-window request metrics kept up to date while the request log streams in.
 
-Copies of a request are dropped with a watermark on the log time (copies are identical,
-so they share it). Each micro-batch is then turned into partial counts per (instance,
-window) and written once under its epoch; the result table is the sum of all partial
-counts, rewritten only for the window days the batch touched. No row is ever dropped for
-being late: a late request adds to its old windows in a later batch.
+Each micro-batch is stored under its epoch by the hour in which its requests started, with only the
+columns that are counted. Windows that these hours can change are then counted anew from the stored
+rows. Copies of a request share its start, so they are dropped within the hour, and a request
+counts however late it arrives.
 """
 
 from __future__ import annotations
@@ -16,12 +15,13 @@ from pyspark.sql import functions as F
 
 from millstone.functions.columns import floor_to_step
 from millstone.operators.series import LATENCY_BOUNDS
-from millstone.sources.workspace import materialize, path_has_data
+from millstone.sources.workspace import path_has_data
 from millstone.streaming.common import run_until_drained, stream_folder, table_stream
 
 WINDOW_S = 300
 SLIDE_S = 30
-DEDUP_DELAY = "10 minutes"
+HOUR_FORMAT = "yyyy-MM-dd-HH"
+COUNTED = ("request_id", "instance", "started_at", "status", "latency_s", "n_rows")
 
 
 def window_partials(batch: DataFrame, window_s: int = WINDOW_S, slide_s: int = SLIDE_S) -> DataFrame:
@@ -44,13 +44,13 @@ def window_partials(batch: DataFrame, window_s: int = WINDOW_S, slide_s: int = S
         .withColumn("window_start", F.timestamp_micros("_s"))
         .groupBy("instance", "window_start")
         .agg(*aggs)
-        .withColumn("window_date", F.to_date("window_start"))
+        .withColumn("window_hour", F.date_format("window_start", HOUR_FORMAT))
     )
 
 
 def finish(partials: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     sums = [F.sum(c).alias(c) for c in ["requests", "errors", "rows_scored", *[f"b{i}" for i in range(len(LATENCY_BOUNDS))]]]
-    out = partials.groupBy("instance", "window_start", "window_date").agg(*sums)
+    out = partials.groupBy("instance", "window_start", "window_hour").agg(*sums)
     return out.select(
         "instance",
         "window_start",
@@ -59,27 +59,36 @@ def finish(partials: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
         F.col("errors").cast("long"),
         F.col("rows_scored").cast("long"),
         F.array(*[F.col(f"b{i}").cast("long") for i in range(len(LATENCY_BOUNDS))]).alias("latency_buckets"),
-        "window_date",
+        "window_hour",
     )
 
 
-def maintain_windows(stream: DataFrame, partials_path: str, result_path: str, checkpoint: str) -> None:
-    deduped = stream.withWatermark("logged_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["request_id"])
-
+def maintain_windows(stream: DataFrame, requests_path: str, result_path: str, checkpoint: str) -> None:
     def merge(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        part = materialize(window_partials(batch).withColumn("epoch", F.lit(epoch_id)))
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_date", "epoch").parquet(partials_path))
-        days = [r[0] for r in part.select("window_date").distinct().collect()]
-        if not days:
+        rows = batch.select(
+            *COUNTED, F.date_format("started_at", HOUR_FORMAT).alias("start_hour"), F.lit(epoch_id).alias("epoch")
+        )
+        rows.persist()
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("start_hour", "epoch").parquet(requests_path))
+
+        def hours(*steps: int) -> list[str]:
+            """The hours so many steps from one in which a request of the batch started."""
+            names = [F.date_format(F.col("started_at") + F.expr(f"INTERVAL {n} HOURS"), HOUR_FORMAT) for n in steps]
+            return [r[0] for r in rows.select(F.explode(F.array(*names))).distinct().collect()]
+
+        # A window begins in the hour of its requests or in the one before, and may need the next.
+        changed, needed = hours(-1, 0), hours(-1, 0, 1)
+        rows.unpersist()
+        if not changed:
             return
-        touched = spark.read.parquet(partials_path).where(F.col("window_date").isin(days))
-        result = materialize(finish(touched))
-        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_date").parquet(result_path))
+        stored = spark.read.schema(rows.schema).parquet(requests_path).where(F.col("start_hour").isin(needed))
+        counted = window_partials(stored.dropDuplicates(["start_hour", "request_id"]))
+        (finish(counted.where(F.col("window_hour").isin(changed))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("window_hour").parquet(result_path))
 
-    run_until_drained(deduped.writeStream.foreachBatch(merge), checkpoint)
+    run_until_drained(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
 def live_metrics_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -89,7 +98,7 @@ def live_metrics_stream(spark: SparkSession, source: str) -> DataFrame:
     result = posixpath.join(folder, "windows")
     maintain_windows(
         table_stream(spark, source, "request_log"),
-        posixpath.join(folder, "partials"),
+        posixpath.join(folder, "requests"),
         result,
         posixpath.join(folder, "checkpoint"),
     )
@@ -97,4 +106,4 @@ def live_metrics_stream(spark: SparkSession, source: str) -> DataFrame:
         return spark.createDataFrame(
             [], "instance string, window_start timestamp, window_end timestamp, requests long, errors long, rows_scored long, latency_buckets array<long>"
         )
-    return spark.read.parquet(result).drop("window_date")
+    return spark.read.parquet(result).drop("window_hour")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -121,3 +122,22 @@ def test_scoring_stream_restart_answers_each_request_once(spark, sf001, scratch)
     want = batch.select("request_id", "received_at", "status", "n_rows", req.encode_responses(batch, bundle.classes).alias("response"))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
     assert spark.read.parquet(folder + "/log").count() == whole.count()
+
+
+def test_metrics_stream_counts_late_requests(spark, scratch):
+    from millstone.streaming import metrics
+
+    def request(i, minute, logged):
+        at = dt.datetime(2026, 1, 1, 9, 58) + dt.timedelta(minutes=minute)
+        return i, "a:1", at, dt.datetime(2026, 1, 2, logged), 200, 0.1, 1
+
+    schema = "request_id long, instance string, started_at timestamp, logged_at timestamp, status int, latency_s double, n_rows int"
+    parts = [[request(1, 0, 9), request(2, 60, 9)], [request(3, 1, 1), request(1, 0, 9)], [request(4, 4, 0)]]
+    for part in parts:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/log")
+        metrics.maintain_windows(stream, f"{scratch}/requests", f"{scratch}/windows", f"{scratch}/checkpoint")
+    found = spark.read.parquet(f"{scratch}/windows").drop("window_hour").orderBy("window_start").collect()
+    everything = spark.createDataFrame([r for part in parts for r in part], schema).dropDuplicates(["request_id"])
+    expected = metrics.finish(metrics.window_partials(everything)).drop("window_hour").orderBy("window_start").collect()
+    assert found == expected
