@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from millstone.functions.columns import present_value
 from millstone.operators.cleaning import drop_duplicates, drop_missing
@@ -69,13 +69,19 @@ def _quartiles(long: DataFrame, groups: Sequence[str]) -> DataFrame:
     return exact_quantiles(long, groups, "value", QUARTILES, ["q1", "median", "q3"]).drop("m")
 
 
-def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def numeric_columns(df: DataFrame) -> DataFrame:
+    """The columns declared with a numeric type, in table order."""
+    return df.drop(*[f.name for f in df.schema if not isinstance(f.dataType, NumericType)])
+
+
+def describe(df: DataFrame, cols: Sequence[str], quartiles: DataFrame | None = None) -> DataFrame:
     """Per feature over its present values: count, mean, sample std, min, quartiles (linear
     interpolation), max; and the table's row count ``n_rows``. Statistics are NULL for a
-    feature without present values."""
+    feature without present values. ``quartiles`` takes a ``quartile_table`` that is known already."""
     long = long_values(df, cols)
+    quartiles = quartiles or _quartiles(long, ["feature"])
     stats = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n_rows"), *_moments(F.col("value")))
-    return stats.join(_quartiles(long, ["feature"]), "feature", "left").select(
+    return stats.join(quartiles, "feature", "left").select(
         "feature", "n_rows", F.col("count").alias("non_null"), "count", "mean", "std", "min", "q1", "median", "q3", "max"
     )
 
@@ -232,10 +238,12 @@ def quartile_table(df: DataFrame, cols: Sequence[str], whis: float = 1.5) -> Dat
     )
 
 
-def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5) -> DataFrame:
+def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5, quartiles: DataFrame | None = None) -> DataFrame:
     """Quartiles, IQR, whiskers at the furthest values inside the fences, and outlier counts.
-    The quartile table (one row per feature) is broadcast into the second pass."""
-    fences = quartile_table(df, cols, whis)
+    The quartile table (one row per feature) is broadcast into the second pass. A feature without
+    values keeps its row, with no outliers and NULL for the rest."""
+    fences = quartiles or quartile_table(df, cols, whis)
+    every = df.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
     long = long_values(df, cols).where(F.col("value").isNotNull())
     inside = F.col("value").between(F.col("lower_fence"), F.col("upper_fence"))
     agg = long.join(F.broadcast(fences.select("feature", "lower_fence", "upper_fence")), "feature").groupBy("feature").agg(
@@ -243,8 +251,9 @@ def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5) -> DataFram
         F.max(F.when(inside, F.col("value"))).alias("upper_whisker"),
         F.count_if(~inside).alias("n_outliers"),
     )
-    return fences.join(agg, "feature").select(
-        "feature", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "n_outliers"
+    return every.join(fences, "feature", "left").join(agg, "feature", "left").select(
+        "feature", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
+        F.coalesce("n_outliers", F.lit(0)).alias("n_outliers"),
     )
 
 

@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millstone.functions import windows
+from millstone.operators.quantiles import mean_ranks
+from millstone.sources.workspace import materialize
+
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def run_log(runs: DataFrame) -> DataFrame:
@@ -122,3 +126,34 @@ def trial_family_summary(trials: DataFrame) -> DataFrame:
         F.avg(F.when(done, F.col("cv_accuracy"))).alias("mean"),
         F.sum("duration_s").alias("total_duration_s"),
     )
+
+
+def parameter_effects(trials: DataFrame) -> DataFrame:
+    """Per family and numeric parameter over all studies: completed trials that have it, its range, and
+    Spearman's correlation with the cross-validated accuracy; NULL when either side never varies.
+    A parameter with any value that is no number is left out."""
+    group = ["family", "parameter"]
+    scored = _distinct_trials(trials).where(_scored(trials)).select(
+        "family", "cv_accuracy", F.explode("params").alias("parameter", "_text")
+    )
+    value = F.when(F.col("_text").rlike(NUMBER), F.col("_text").try_cast("double"))
+    values = materialize(scored.where("parameter != 'family'").select(*group, "cv_accuracy", value.alias("value")))
+    ranked = values
+    for column in ("value", "cv_accuracy"):
+        ranks = mean_ranks(values, group, column, f"{column}_rank")
+        ranked = windows.join_null_safe(ranked, ranks, [*group, column])
+    spread = F.stddev_pop("value_rank") * F.stddev_pop("cv_accuracy_rank")
+    correlation = F.try_divide(F.covar_pop("value_rank", "cv_accuracy_rank"), spread)
+    varies = (F.min("value") < F.max("value")) & (F.min("cv_accuracy") < F.max("cv_accuracy"))
+    return (
+        ranked.groupBy(*group)
+        .agg(
+            F.count(F.lit(1)).alias("trials"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("rank_correlation"),
+            F.every(F.col("value").isNotNull()).alias("_numeric"),
+        )
+        .where("_numeric")
+        .drop("_numeric")
+    )

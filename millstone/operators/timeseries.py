@@ -174,8 +174,9 @@ def histogram_quantile(buckets: DataFrame, q: float, by: Sequence[str] = (), val
         .withColumn("top", F.max(F.when(F.col("le") != F.lit(float("inf")), F.col("le"))).over(every))
         .withColumn("rank", F.lit(q) * F.col("total"))
     )
-    hit = b.where((F.col("total") > 0) & (F.col("cum") >= F.col("rank")))
-    first = hit.groupBy(*part).agg(F.min_by(F.struct("le", "cum", "prev_cum", "prev_le", "rank", "top"), "le").alias("h"))
+    hit = (F.col("total") > 0) & (F.col("cum") >= F.col("rank"))
+    bucket = F.struct("le", "cum", "prev_cum", "prev_le", "rank", "top")
+    first = b.groupBy(*part).agg(F.min_by(F.when(hit, bucket), F.when(hit, F.col("le"))).alias("h"))
     h = F.col("h")
     est = F.when(h["le"] == F.lit(float("inf")), h["top"]).otherwise(
         h["prev_le"] + (h["le"] - h["prev_le"]) * (h["rank"] - h["prev_cum"]) / (h["cum"] - h["prev_cum"])

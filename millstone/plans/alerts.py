@@ -196,6 +196,13 @@ def ingest_alert_notices(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(path).select("received_at", "raw_body", "is_json", "body_json", "status", "n_alerts")
 
 
+def alert_duration_report(spark: SparkSession, source: str) -> DataFrame:
+    """Alerts in the received notifications by day, name and severity, and how long they lasted."""
+    from millstone.operators.notices import alert_durations
+
+    return alert_durations(read_table(spark, source, "alert_notices"))
+
+
 # Reference SQL (DuckDB) for two of the range queries above.
 SELECT_SERIES_SQL = """
 SELECT * FROM metric_samples

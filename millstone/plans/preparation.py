@@ -7,10 +7,13 @@ DataFrame; jobs that persist results write them under the dataset's workspace.
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millstone.functions.columns import present_value
 from millstone.operators import cleaning, features, splitting
 from millstone.operators.prepare import Prepared, clean, prepare
 from millstone.operators.profile import cleaning_report
@@ -34,6 +37,31 @@ def drop_incomplete_samples(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.drop_missing(grain_samples(spark, source), [*FEATURES, LABEL])
 
 
+def impossible_measurement() -> Column:
+    """True where a present value contradicts what it measures."""
+    value = {name: present_value(name) for name in FEATURES}
+    eccentricity = value["eccentricity"]
+    tests = [value[name] <= 0 for name in FEATURES if name != "eccentricity"] + [
+        (eccentricity < 0) | (eccentricity >= 1),
+        value["extent"] > 1,
+        value["minor_axis_length"] > value["major_axis_length"],
+        value["convex_area"] < value["area"],
+    ]
+    return reduce(or_, [F.coalesce(test, F.lit(False)) for test in tests])
+
+
+def quarantine_raw_samples(spark: SparkSession, source: str) -> DataFrame:
+    """Rows not to train on, with the reasons. They are written in full to the ``quarantine`` table, the
+    others unchanged to the ``clean`` table."""
+    raw = grain_samples(spark, source)
+    checked = materialize(cleaning.with_reasons(raw, FEATURES, LABEL, KEY, impossible_measurement()))
+    folder = workspace(spark, source, "checked")
+    files.save_table(checked.where(F.size("reasons") == 0).drop("reasons"), posixpath.join(folder, "clean"))
+    quarantine = posixpath.join(folder, "quarantine")
+    files.save_table(checked.where(F.size("reasons") > 0), quarantine)
+    return spark.read.parquet(quarantine).select(KEY, "reasons")
+
+
 def drop_duplicate_samples(spark: SparkSession, source: str) -> DataFrame:
     """One row per group of rows equal in all features and the label: the smallest key."""
     return cleaning.drop_duplicates(grain_samples(spark, source), [*FEATURES, LABEL], KEY)

@@ -21,6 +21,11 @@ def table_info(spark: SparkSession, source: str) -> DataFrame:
     return profile.table_info(grain_samples(spark, source))
 
 
+def numeric_columns(spark: SparkSession, source: str) -> DataFrame:
+    """The raw table without its text columns."""
+    return profile.numeric_columns(grain_samples(spark, source))
+
+
 def describe_features(spark: SparkSession, source: str) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each raw feature."""
     return profile.describe(grain_samples(spark, source), FEATURES).select(
@@ -81,8 +86,9 @@ def profile_raw_samples(spark: SparkSession, source: str) -> DataFrame:
     save_table(profile.class_distribution(raw, LABEL), posixpath.join(folder, "class_counts"))
     save_table(profile.histograms(raw, FEATURES, HISTOGRAM_BINS), posixpath.join(folder, "histograms"))
     save_table(profile.correlation_matrix(raw, FEATURES), posixpath.join(folder, "correlations"))
-    save_table(profile.box_stats(raw, FEATURES, WHISKER), posixpath.join(folder, "box_stats"))
-    return profile.describe(raw, FEATURES).select(
+    quartiles = profile.quartile_table(raw, FEATURES, WHISKER)
+    save_table(profile.box_stats(raw, FEATURES, WHISKER, quartiles), posixpath.join(folder, "box_stats"))
+    return profile.describe(raw, FEATURES, quartiles).select(
         "feature", "n_rows", "non_null", "mean", "std", "min", "q1", "median", "q3", "max"
     )
 

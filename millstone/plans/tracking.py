@@ -47,6 +47,11 @@ def trial_family_summary(spark: SparkSession, source: str) -> DataFrame:
     return runs.trial_family_summary(read_table(spark, source, "tuning_trials"))
 
 
+def parameter_effects(spark: SparkSession, source: str) -> DataFrame:
+    """How strongly each numeric hyper-parameter goes with accuracy, to choose the next ranges."""
+    return runs.parameter_effects(read_table(spark, source, "tuning_trials"))
+
+
 PROMOTION_GATE_SQL = """
 SELECT run_id, model_name, metrics['accuracy'] AS accuracy,
        coalesce(metrics['accuracy'] >= 0.92 AND NOT isnan(metrics['accuracy']), false) AS promoted,

@@ -17,7 +17,6 @@ def spark():
     # Use the session's shared folder; only where none is configured take a fresh one.
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     elif not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))

@@ -58,7 +58,9 @@ def test_histogram_quantile_interpolates_in_bucket(spark):
 
 def test_histogram_quantile_empty_and_inf_bucket(spark):
     empty = spark.createDataFrame([(T0, 1.0, 0.0), (T0, float("inf"), 0.0)], "ts timestamp, le double, value double")
-    assert timeseries.histogram_quantile(empty, 0.95).count() == 0
+    assert [r.quantile for r in timeseries.histogram_quantile(empty, 0.95).collect()] == [None]
+    endless = spark.createDataFrame([(T0, 1.0, 5.0), (T0, 2.0, 9.0)], "ts timestamp, le double, value double")
+    assert [r.quantile for r in timeseries.histogram_quantile(endless, 0.95).collect()] == [None]
     top = spark.createDataFrame([(T0, 1.0, 1.0), (T0, 10.0, 2.0), (T0, float("inf"), 100.0)], "ts timestamp, le double, value double")
     assert timeseries.histogram_quantile(top, 0.95).first().quantile == 10.0
 
