@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -169,34 +169,50 @@ def search_space_draws(n_trials: int, seed: int) -> list[tuple[int, str, dict]]:
     return [(t, *sample_params(rng)) for t in range(n_trials)]
 
 
+def _levels(family: str, params: dict) -> int:
+    """Tree levels grown one after the other, which is what a fit's time goes with."""
+    if family == "gbm":
+        return params["n_estimators"] * (params["max_depth"] + 1)
+    return params.get("max_depth", 0)
+
+
 def random_search(
-    rows: DataFrame, features, label, classes, n_trials: int = 40, seed: int = 42, k: int = 5, threads: int = 8
+    rows: DataFrame, features, label, classes, n_trials: int = 40, seed: int = 42, k: int = 5, threads: int = 8,
+    known: dict[tuple[int, int], float] | None = None, store: Callable[[int, int, float], None] | None = None,
 ) -> list[dict]:
     """Seeded random search: each trial draws a family and its parameters and scores the mean
-    ``k``-fold accuracy; a trial whose fit fails is recorded with status 'failed' and no score."""
+    ``k``-fold accuracy; a trial whose fit fails is recorded with status 'failed' and no score.
+
+    The longest fits start first. ``store`` gets each trial, fold and accuracy when the fit ends, and
+    fits whose accuracy is ``known`` are not repeated, so an interrupted search can go on."""
     draws = search_space_draws(n_trials, seed)
-    jobs = [(t, fam, p, f) for t, fam, p in draws for f in range(k)]
+    known = known or {}
+    jobs = [(t, fam, p, f) for t, fam, p in draws for f in range(k) if (t, f) not in known]
+    jobs.sort(key=lambda job: -_levels(job[1], job[2]))
 
     def run(job):
         t, fam, p, f = job
         try:
-            return t, fold_accuracy(rows, features, label, classes, fam, p, f, seed), None
+            accuracy = fold_accuracy(rows, features, label, classes, fam, p, f, seed)[2]
         except Exception as exc:
             return t, None, repr(exc)
+        if store:
+            store(t, f, accuracy)
+        return t, accuracy, None
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        results = list(pool.map(run, jobs))
+        results = [(t, accuracy, None) for (t, _), accuracy in known.items()] + list(pool.map(run, jobs))
     per_trial: dict[int, list] = {}
     failed: dict[int, str] = {}
-    for t, res, err in results:
+    for t, accuracy, err in results:
         if err is not None:
             failed[t] = err
         else:
-            per_trial.setdefault(t, []).append(res[2])
+            per_trial.setdefault(t, []).append(accuracy)
     out = []
     for t, fam, p in draws:
         ok = t not in failed and len(per_trial.get(t, [])) == k
-        score = sum(per_trial[t]) / k if ok else None
+        score = math.fsum(per_trial[t]) / k if ok else None
         out.append({
             "trial": t,
             "family": fam,

@@ -124,19 +124,24 @@ TRIALS_SCHEMA = StructType(
 
 def _search(spark: SparkSession, folded: DataFrame, classes, source: str) -> list[dict]:
     """The seeded search over the prepared train folds. Its result depends only on the input
-    and the search settings, so it is stored once per input fingerprint and settings and
-    reused by every job that needs it (tuning, the trials report, the first scoring run)."""
+    and the search settings, so every fit's accuracy is stored under the input's fingerprint and the
+    settings as soon as it is known. Jobs that need the search share it (tuning, the trials report,
+    the first scoring run), and one that was interrupted goes on where it stopped."""
     key = f"{input_fingerprint(spark, source, 'grain_samples')}-n{N_TRIALS}-s{SEED}-k{FOLDS}"
     path = workspace(spark, source, "search", key)
+    known = {}
     if path_has_data(spark, path):
-        rows = spark.read.parquet(path).orderBy("trial").collect()
-        return [
-            {"trial": r.trial, "family": r.family, "params": dict(r.params), "cv_accuracy": r.cv_accuracy, "status": r.status}
-            for r in rows
-        ]
-    trials = models.random_search(folded, FEATURES, LABEL, classes, N_TRIALS, SEED, FOLDS, threads=SEARCH_THREADS)
-    _trials_frame(spark, trials).coalesce(1).write.mode("overwrite").parquet(path)
-    return trials
+        stored = spark.read.schema("accuracy double, trial int, fold int").parquet(path)
+        known = {(r.trial, r.fold): r.accuracy for r in stored.collect()}
+
+    def store(trial: int, fold: int, accuracy: float) -> None:
+        # A folder for each fit, as fits end at the same time.
+        one = spark.createDataFrame([(accuracy,)], "accuracy double").coalesce(1)
+        save_table(one, posixpath.join(path, f"trial={trial}", f"fold={fold}"))
+
+    return models.random_search(
+        folded, FEATURES, LABEL, classes, N_TRIALS, SEED, FOLDS, threads=SEARCH_THREADS, known=known, store=store
+    )
 
 
 def _trials_frame(spark: SparkSession, trials: list[dict]) -> DataFrame:
@@ -314,6 +319,15 @@ def score_requests_with(bundle, requests: DataFrame, defaults, keep) -> DataFram
     )
 
 
+def request_log_rows(answered: DataFrame, started: dt.datetime, finished: dt.datetime) -> DataFrame:
+    """A log row for each answered request. Requests are answered together, so each one's latency is the
+    time from ``started`` to ``finished``, however long ago it was received."""
+    return answered.select(
+        "request_id", "instance", F.lit(started).alias("started_at"), F.lit(finished).alias("logged_at"),
+        "status", F.lit((finished - started).total_seconds()).alias("latency_s"), "n_rows",
+    )
+
+
 def serve_request_batch(spark: SparkSession, source: str) -> DataFrame:
     """Answer every request in the table with the Production model, isolate bad requests,
     write the responses and append a request log row per request."""
@@ -321,6 +335,7 @@ def serve_request_batch(spark: SparkSession, source: str) -> DataFrame:
     requests = read_table(spark, source, "score_requests")
     defaults = default_rows_of(spark, source)
     keep = ["request_id", "received_at", "instance"]
+    started = dt.datetime.now(dt.timezone.utc)
     scored = score_requests_with(bundle, requests, defaults, keep)
     answered = scored.withColumn("response", req.encode_responses(scored, bundle.classes)).withColumn(
         "answered_at", F.current_timestamp()
@@ -330,9 +345,6 @@ def serve_request_batch(spark: SparkSession, source: str) -> DataFrame:
         "overwrite"
     ).parquet(posixpath.join(out, "responses"))
     written = spark.read.parquet(posixpath.join(out, "responses"))
-    log = written.select(
-        "request_id", "instance", F.col("received_at").alias("started_at"), F.col("answered_at").alias("logged_at"),
-        "status", ((F.unix_micros("answered_at") - F.unix_micros("received_at")) / 1e6).alias("latency_s"), "n_rows",
-    )
+    log = request_log_rows(written, started, dt.datetime.now(dt.timezone.utc))
     log.write.mode("overwrite").parquet(posixpath.join(out, "request_log"))
     return written.select("request_id", "received_at", "status", "n_rows", "response")

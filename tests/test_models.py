@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import tempfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +100,25 @@ def test_best_of_prefers_earliest_and_skips_failures():
         {"trial": 2, "status": "complete", "cv_accuracy": 0.9},
     ]
     assert models.best_of(trials)["trial"] == 1
+
+
+def test_interrupted_search_goes_on(spark, sf0001, monkeypatch):
+    rows = modelling._train_with_folds(spark, sf0001)[1]
+    draws = [(0, "lr", {"C": 0.5}), (1, "lr", {"C": 2.0})]
+    monkeypatch.setattr(models, "search_space_draws", lambda n, seed: draws)
+    monkeypatch.setattr(modelling, "workspace", lambda spark, source, *parts: f"{folder}/{'/'.join(parts)}")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fit, numbers, fitted = models.fold_accuracy, itertools.count(), []
+
+    def counted(*args):
+        fitted.append(args[-2])
+        if next(numbers) == 3:
+            raise RuntimeError("made up for the test: a lost fit")
+        return fit(*args)
+
+    monkeypatch.setattr(models, "fold_accuracy", counted)
+    first = modelling._search(spark, rows, ["Corvana", "Talisa"], sf0001)
+    assert sorted(t["status"] for t in first) == ["complete", "failed"]
+    second = modelling._search(spark, rows, ["Corvana", "Talisa"], sf0001)
+    assert [t["status"] for t in second] == ["complete", "complete"] and len(fitted) == 11
+    assert modelling._search(spark, rows, ["Corvana", "Talisa"], sf0001) == second and len(fitted) == 11

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from millstone.operators.notices import normalise_notices
 from millstone.plans import alerts as batch_alerts
@@ -121,7 +122,10 @@ def test_scoring_stream_restart_answers_each_request_once(spark, sf001, scratch)
     batch = modelling.score_requests_with(bundle, whole, defaults, ["request_id", "received_at", "instance"])
     want = batch.select("request_id", "received_at", "status", "n_rows", req.encode_responses(batch, bundle.classes).alias("response"))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
-    assert spark.read.parquet(folder + "/log").count() == whole.count()
+    log = spark.read.parquet(folder + "/log")
+    assert log.count() == whole.count()
+    # The requests were received months before or after this run; answering them took seconds.
+    assert 0 < log.agg(F.min("latency_s")).first()[0] <= log.agg(F.max("latency_s")).first()[0] < 600
 
 
 def test_metrics_stream_counts_late_requests(spark, scratch):
