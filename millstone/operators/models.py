@@ -2,7 +2,8 @@
 
 Each fit is a distributed MLlib job over the training rows. The search runs its trials
 and folds from a small pool of driver threads, so independent fits share the cluster
-instead of queueing; the data stays on the executors and only scores come back.
+instead of queueing; the data stays on the executors and only scores come back. Its boosted
+trials grow together (see ``boosting``), as fitting them one by one takes a job per tree level.
 
 Families and their MLlib estimators:
 
@@ -30,6 +31,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millstone.operators.boosting import Fit, boosted_accuracies
+
 FAMILIES = ("rf", "gbm", "lr")
 
 
@@ -169,26 +172,18 @@ def search_space_draws(n_trials: int, seed: int) -> list[tuple[int, str, dict]]:
     return [(t, *sample_params(rng)) for t in range(n_trials)]
 
 
-def _levels(family: str, params: dict) -> int:
-    """Tree levels grown one after the other, which is what a fit's time goes with."""
-    if family == "gbm":
-        return params["n_estimators"] * (params["max_depth"] + 1)
-    return params.get("max_depth", 0)
-
-
 def random_search(
-    rows: DataFrame, features, label, classes, n_trials: int = 40, seed: int = 42, k: int = 5, threads: int = 8,
+    rows: DataFrame, key: str, features, label, classes, n_trials: int = 40, seed: int = 42, k: int = 5, threads: int = 8,
     known: dict[tuple[int, int], float] | None = None, store: Callable[[int, int, float], None] | None = None,
 ) -> list[dict]:
     """Seeded random search: each trial draws a family and its parameters and scores the mean
     ``k``-fold accuracy; a trial whose fit fails is recorded with status 'failed' and no score.
 
-    The longest fits start first. ``store`` gets each trial, fold and accuracy when the fit ends, and
-    fits whose accuracy is ``known`` are not repeated, so an interrupted search can go on."""
+    ``store`` gets each trial, fold and accuracy when the fit ends, and fits whose accuracy is ``known``
+    are not repeated, so an interrupted search can go on. ``key`` numbers the rows."""
     draws = search_space_draws(n_trials, seed)
     known = known or {}
     jobs = [(t, fam, p, f) for t, fam, p in draws for f in range(k) if (t, f) not in known]
-    jobs.sort(key=lambda job: -_levels(job[1], job[2]))
 
     def run(job):
         t, fam, p, f = job
@@ -200,8 +195,25 @@ def random_search(
             store(t, f, accuracy)
         return t, accuracy, None
 
+    def run_boosted(boosted):
+        fits = [
+            Fit(f, p["n_estimators"], p["learning_rate"], p["max_depth"], p["subsample"], seed) for _, _, p, f in boosted
+        ]
+        try:
+            scores = boosted_accuracies(_label_index(rows, label, classes), key, features, "_y", fits)
+        except Exception as exc:
+            return [(t, None, repr(exc)) for t, *_ in boosted]
+        for (t, _, _, f), accuracy in zip(boosted, scores):
+            if store:
+                store(t, f, accuracy)
+        return [(t, accuracy, None) for (t, *_), accuracy in zip(boosted, scores)]
+
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        results = [(t, accuracy, None) for (t, _), accuracy in known.items()] + list(pool.map(run, jobs))
+        boosted = [job for job in jobs if job[1] == "gbm"]
+        together = pool.submit(run_boosted, boosted) if boosted else None
+        results = [(t, accuracy, None) for (t, _), accuracy in known.items()]
+        results += pool.map(run, [job for job in jobs if job[1] != "gbm"])
+        results += together.result() if together else []
     per_trial: dict[int, list] = {}
     failed: dict[int, str] = {}
     for t, accuracy, err in results:

@@ -140,7 +140,7 @@ def _search(spark: SparkSession, folded: DataFrame, classes, source: str) -> lis
         save_table(one, posixpath.join(path, f"trial={trial}", f"fold={fold}"))
 
     return models.random_search(
-        folded, FEATURES, LABEL, classes, N_TRIALS, SEED, FOLDS, threads=SEARCH_THREADS, known=known, store=store
+        folded, KEY, FEATURES, LABEL, classes, N_TRIALS, SEED, FOLDS, threads=SEARCH_THREADS, known=known, store=store
     )
 
 
