@@ -3,15 +3,17 @@
 A small network sees the two words before and the two after a place and gives the probability of the
 word there. A text's score is the sum of the logarithms over all its words, none left out.
 
-Words are symbols: the commonest of the corpus have their own, and the others share one with
-words that begin alike. Probabilities come in two steps, first for a class of symbols of similar
+Words are symbols: those that the corpus holds ``OFTEN`` times or more have their own, so the vocabulary
+and the network grow with the corpus. The others share a symbol with words that begin alike; to its
+probability comes that of the word among all words of the symbol, by their counts in the whole corpus.
+The network's probabilities come in two steps, first for a class of symbols of similar
 frequency and then within it, which costs far less than one step over all symbols.
 
 All documents take part in everything. Words are counted over the whole corpus. Training goes over it
 in ``ROUNDS`` parts and masks one in ``MASKED`` words at random, which the network learns to predict.
 Each task trains on its own rows, starting from the same network, and the average of all is where
-the next part begins. Networks are averaged in two steps, so the driver
-gets no more than the square root of their number.
+the next part begins. Networks are averaged in slices and in two steps, so no task holds many whole
+ones and the driver gets a single one.
 
 Defined results: null texts and texts without words score 0 over 0 words and have no mean; repeated
 rows score alike; extra columns are ignored; an empty table gives an empty result.
@@ -28,17 +30,19 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millstone.llm.text import table
 from millstone.sources.workspace import materialize
 
-CLASSES, MEMBERS = 32, 64
-SYMBOLS = CLASSES * MEMBERS
-#: Symbols that rare words share; 0 stands between documents.
+#: Words with so many places in the corpus have a symbol of their own, and the commonest ``LEAST`` in any case.
+OFTEN = 100
+LEAST = 1791
+#: Symbols that rare words share. They come after 0, which stands between documents.
 SHARED = 256
-COMMON = SYMBOLS - SHARED - 1
+#: Marks the code of a rare word: a hash of the word whose last byte is its shared symbol.
+RARE = 1 << 63
 SIDE = 2
 SIZE = 12
 ROUNDS = 3
@@ -47,21 +51,26 @@ BATCH = 32768
 #: No weight is larger, so that no sum of powers overflows.
 LIMIT = 5.0
 STRETCH = 1 << 17
+#: Partitions that train one network where there are more than cores; each network is sent once a part.
+TOGETHER = 4
+#: Weights that are averaged together.
+SLICE = 1 << 20
 
 
-class Symbols(dict):
-    """The symbol of every word seen; rare ones are forgotten when there are too many."""
+class Codes(dict):
+    """The code of every word seen: its own symbol, or the hash of a rare word. Rare ones are
+    forgotten when there are too many."""
 
     def __init__(self, common: list[bytes]):
-        super().__init__(zip(common, range(1, SYMBOLS)))
+        super().__init__(zip(common, range(SHARED + 1, SHARED + 1 + len(common))))
         self.common = common
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 500_000 + len(self.common):
             self.clear()
-            self.update(zip(self.common, range(1, SYMBOLS)))
-            return self[word]
-        value = self[word] = COMMON + 1 + xxhash.xxh3_64_intdigest(word[:3]) % SHARED
+            self.__init__(self.common)
+        shared = xxhash.xxh3_64_intdigest(word[:3]) % SHARED
+        value = self[word] = RARE | xxhash.xxh3_64_intdigest(word) & ~(SHARED - 1) | shared
         return value
 
 
@@ -69,19 +78,16 @@ class Network:
     """``around`` has a vector for each symbol and place beside the masked one; the others turn their
     sum into log-probabilities of a class and of a symbol within its class."""
 
-    shapes = {
-        "around": (SYMBOLS, 2 * SIDE * SIZE),
-        "classes": (SIZE + 1, CLASSES),
-        "members": (CLASSES, SIZE + 1, MEMBERS),
-    }
-
-    def __init__(self, values: np.ndarray | None = None):
-        sizes = [math.prod(shape) for shape in self.shapes.values()]
+    def __init__(self, values: np.ndarray | None = None, symbols: int = SHARED + 1 + LEAST):
+        #: Number of classes, and of symbols in each.
+        self.width = width = math.isqrt(symbols - 1) + 1
+        shapes = (width * width, 2 * SIDE * SIZE), (SIZE + 1, width), (width, SIZE + 1, width)
+        sizes = [math.prod(shape) for shape in shapes]
         if values is None:
             values = np.random.default_rng(11).normal(0, 0.1, sum(sizes)).astype(np.float32)
         self.values = values
         self.around, self.classes, self.members = (
-            part.reshape(shape) for part, shape in zip(np.split(values, np.cumsum(sizes)[:-1]), self.shapes.values())
+            part.reshape(shape) for part, shape in zip(np.split(values, np.cumsum(sizes)[:-1]), shapes)
         )
 
     def hidden(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -97,11 +103,11 @@ def _beside() -> Iterator[tuple[int, slice]]:
     return ((shift, slice(i * SIZE, (i + 1) * SIZE)) for i, shift in enumerate(shifts))
 
 
-def _by_class(symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+def _by_class(symbols: np.ndarray, places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, slice]]]:
     """``places`` in order of their words' classes, the words, and the rows of each class."""
-    order = places[np.argsort((symbols[places] // MEMBERS).astype(np.uint8), kind="stable")]
+    order = places[np.argsort((symbols[places] // width).astype(np.uint16), kind="stable")]
     words = symbols[order]
-    bounds = np.searchsorted(words // MEMBERS, np.arange(CLASSES + 1))
+    bounds = np.searchsorted(words // width, np.arange(width + 1))
     return order, words, [(c, slice(a, b)) for c, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
 
 
@@ -119,11 +125,11 @@ def _chosen(logits: np.ndarray, columns: np.ndarray) -> np.ndarray:
 def log_probabilities(net: Network, symbols: np.ndarray) -> np.ndarray:
     """For each place the log-probability of its word; 0 between documents. ``symbols`` begins and ends
     with a gap."""
-    order, words, classes = _by_class(symbols, np.flatnonzero(symbols))
+    order, words, classes = _by_class(symbols, np.flatnonzero(symbols), net.width)
     hidden = net.hidden(symbols, order)
-    found = _chosen(hidden @ net.classes, words // MEMBERS)
+    found = _chosen(hidden @ net.classes, words // net.width)
     for c, rows in classes:
-        found[rows] += _chosen(hidden[rows] @ net.members[c], words[rows] % MEMBERS)
+        found[rows] += _chosen(hidden[rows] @ net.members[c], words[rows] % net.width)
     out = np.zeros(len(symbols))
     out[order] = found
     return out
@@ -138,13 +144,13 @@ def _errors(logits: np.ndarray, columns: np.ndarray) -> np.ndarray:
 
 def gradient(net: Network, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Of the mean negative log-probability of the words at ``places``."""
-    order, words, classes = _by_class(symbols, places)
-    out, hidden = Network(np.zeros_like(net.values)), net.hidden(symbols, order)
-    error = _errors(hidden @ net.classes, words // MEMBERS)
+    order, words, classes = _by_class(symbols, places, net.width)
+    out, hidden = Network(np.zeros_like(net.values), net.width**2), net.hidden(symbols, order)
+    error = _errors(hidden @ net.classes, words // net.width)
     out.classes[:] = hidden.T @ error
     back = error @ net.classes.T
     for c, rows in classes:
-        error = _errors(hidden[rows] @ net.members[c], words[rows] % MEMBERS)
+        error = _errors(hidden[rows] @ net.members[c], words[rows] % net.width)
         out.members[c] = hidden[rows].T @ error
         back[rows] += error @ net.members[c].T
     back = back[:, :SIZE] * (1 - hidden[:, :SIZE] ** 2)
@@ -154,7 +160,8 @@ def gradient(net: Network, symbols: np.ndarray, places: np.ndarray) -> np.ndarra
         beside = beside[by_symbol]
         starts = np.flatnonzero(np.append(True, beside[1:] != beside[:-1]))
         out.around[beside[starts], columns] = np.add.reduceat(back[by_symbol], starts)
-    return out.values / len(order)
+    out.values /= len(order)
+    return out.values
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,80 +180,117 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def common_words(docs: DataFrame) -> list[bytes]:
-    """The ``COMMON`` commonest words of all documents, commonest first."""
+    """The words with symbols of their own, commonest first."""
     counts = docs.select("text").mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(row["word"]) for row in counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()]
+    counts = materialize(counts)
+    often = counts.filter(F.col("n") >= OFTEN).collect()
+    if len(often) < LEAST:
+        often = counts.orderBy(F.desc("n"), "word").limit(LEAST).collect()
+    return [bytes(row["word"]) for row in sorted(often, key=lambda row: (-row["n"], row["word"]))]
 
 
 def _as_symbols(batches: Iterable[pa.RecordBatch], common: list[bytes]) -> Iterator[pa.RecordBatch]:
-    symbols = Symbols(common)
+    """Every row with a number of its own, the symbols of its words and the codes of the rare ones."""
+    codes, row = Codes(common), TaskContext.get().partitionId() << 40
     for batch in batches:
-        texts = ((text or "").encode().split() for text in batch.column(1).to_pylist())
-        coded = [np.fromiter(map(symbols.__getitem__, words), "<u2", len(words)).tobytes() for words in texts]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(coded, pa.binary())], ["doc_id", "symbols"])
+        symbols, rare = [], []
+        for text in batch.column(1).to_pylist():
+            words = (text or "").encode().split()
+            coded = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+            seldom = coded >= RARE
+            rare.append(coded[seldom].view(np.int64))
+            symbols.append(np.where(seldom, coded % SHARED + 1, coded).astype("<u4").tobytes())
+        ends = np.cumsum([0, *map(len, rare)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rare, np.zeros(0, np.int64)])))
+        rows = pa.array(np.arange(row, row + len(symbols)))
+        row += len(symbols)
+        yield pa.RecordBatch.from_arrays([rows, batch.column(0), pa.array(symbols, pa.binary()), lists], ["row", "doc_id", "symbols", "rare"])
+
+
+def rare_word_shares(coded: DataFrame) -> DataFrame:
+    """``row, within``: the sum, over a row's rare words, of the log-probability of the word among all words
+    that share its symbol."""
+    words = coded.select("row", F.explode("rare").alias("word")).withColumn("symbol", F.col("word").bitwiseAND(F.lit(SHARED - 1)))
+    symbols = words.groupBy("symbol").agg(F.count(F.lit(1)).alias("total"))
+    same = F.count(F.lit(1)).over(Window.partitionBy("word"))
+    return (
+        words.withColumn("n", same)
+        .join(F.broadcast(symbols), "symbol")
+        .groupBy("row")
+        .agg(F.sum(F.log(F.col("n") / F.col("total"))).alias("within"))
+    )
 
 
 def _joined(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Stretches of texts with a gap before and after each, and where each text begins."""
-    gap = b"\0\0" * SIDE
+    gap = bytes(4 * SIDE)
     parts, starts, size = [gap], [], SIDE
     for text in texts:
         starts.append(size)
         parts += [text, gap]
-        size += len(text) // 2 + SIDE
+        size += len(text) // 4 + SIDE
         if size >= STRETCH:
-            yield np.frombuffer(b"".join(parts), "<u2"), np.array(starts)
+            yield np.frombuffer(b"".join(parts), "<u4"), np.array(starts)
             parts, starts, size = [gap], [], SIDE
     if starts:
-        yield np.frombuffer(b"".join(parts), "<u2"), np.array(starts)
+        yield np.frombuffer(b"".join(parts), "<u4"), np.array(starts)
 
 
-def _train(batches: Iterable[pa.RecordBatch], start: np.ndarray, turn: int, rate: float) -> Iterator[pa.RecordBatch]:
-    """Trains on the task's rows, on one part of each stretch a turn, and gives the weights."""
-    net, squares, words = Network(start.copy()), np.full_like(start, 1e-8), 0
+def _train(batches: Iterable[pa.RecordBatch], start: np.ndarray, size: int, turn: int, rate: float) -> Iterator[pa.RecordBatch]:
+    """Trains on the task's rows, on one part of each stretch a turn, and gives the weights in slices."""
+    net, squares, words = Network(start.copy(), size), np.full_like(start, 1e-8), 0
+    step = np.empty_like(start)
     draw = np.random.default_rng(turn)
     for symbols, _ in _joined(text for batch in batches for text in batch.column(0).to_pylist()):
         places = np.array_split(np.flatnonzero(symbols), ROUNDS)[turn]
         for some in np.array_split(places, -(-len(places) // BATCH)) if len(places) else ():
             masked = draw.choice(some, -(-len(some) // MASKED), replace=False)
             slope = gradient(net, symbols, masked)
-            squares += slope**2
-            net.values -= rate * slope / np.sqrt(squares)
+            squares += np.multiply(slope, slope, out=step)
+            np.divide(slope, np.sqrt(squares, out=step), out=step)
+            net.values -= np.multiply(step, rate, out=step)
             np.clip(net.values, -LIMIT, LIMIT, out=net.values)
             words += len(masked)
     if words:
-        yield pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()], "words": [int(words)], "weights": [net.values.tobytes()]})
+        for i, part in enumerate(np.split(net.values, range(SLICE, len(net.values), SLICE))):
+            row = {"slice": [i], "task": [TaskContext.get().partitionId()], "words": [int(words)], "weights": [part.tobytes()]}
+            yield pa.RecordBatch.from_pydict(row)
 
 
-def _average(networks: pd.DataFrame) -> pd.DataFrame:
-    words = networks["words"].sum()
-    total = sum(np.frombuffer(w, np.float32) * (n / words) for w, n in zip(networks["weights"], networks["words"]))
-    return pd.DataFrame({"words": [words], "weights": [total.astype(np.float32).tobytes()]})
+def _average(slices: pd.DataFrame) -> pd.DataFrame:
+    words = slices["words"].sum()
+    total = sum(np.frombuffer(w, np.float32) * (n / words) for w, n in zip(slices["weights"], slices["words"]))
+    return pd.DataFrame({"slice": slices["slice"][:1], "words": [words], "weights": [total.astype(np.float32).tobytes()]})
 
 
-def fit_network(coded: DataFrame) -> np.ndarray:
-    """Trains on the column ``symbols`` of all rows."""
-    weights = Network().values
-    groups = max(1, math.isqrt(coded.rdd.getNumPartitions()))
+def fit_network(coded: DataFrame, size: int) -> np.ndarray:
+    """Trains a network for ``size`` symbols on the column ``symbols`` of all rows."""
+    weights = Network(symbols=size).values
+    parts = coded.rdd.getNumPartitions()
+    tasks = max(-(-parts // TOGETHER), min(parts, coded.sparkSession.sparkContext.defaultParallelism))
+    groups = max(1, math.isqrt(tasks))
+    kinds = "slice long, words long, weights binary"
     for turn in range(ROUNDS):
-        trained = coded.select("symbols").mapInArrow(
-            lambda batches, start=weights, turn=turn: _train(batches, start, turn, 0.1 / (1 + turn)),
-            "task long, words long, weights binary",
+        trained = coded.select("symbols").coalesce(max(1, tasks)).mapInArrow(
+            lambda batches, start=weights, turn=turn: _train(batches, start, size, turn, 0.1 / (1 + turn)),
+            "slice long, task long, words long, weights binary",
         )
-        averaged = trained.groupBy((F.col("task") % groups).alias("group")).applyInPandas(_average, "words long, weights binary").toPandas()
-        if len(averaged):
-            weights = np.frombuffer(_average(averaged)["weights"][0], np.float32)
+        some = trained.groupBy("slice", (F.col("task") % groups).alias("group")).applyInPandas(_average, kinds)
+        slices = some.groupBy("slice").applyInPandas(_average, kinds).orderBy("slice").toPandas()
+        if len(slices):
+            weights = np.frombuffer(b"".join(slices["weights"]), np.float32)
     return weights
 
 
-def _score(batches: Iterable[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    net = Network(weights)
+def _score(batches: Iterable[pa.RecordBatch], weights: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+    net = Network(weights, size)
     for batch in batches:
-        texts = batch.column(1).to_pylist()
+        texts = batch.column(2).to_pylist()
         scores = [np.add.reduceat(log_probabilities(net, symbols), starts) for symbols, starts in _joined(texts)]
-        sizes = pa.array([len(text) // 2 for text in texts], pa.int64())
+        sizes = pa.array([len(text) // 4 for text in texts], pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), sizes, pa.array(np.concatenate([*scores, np.zeros(0)]))], ["doc_id", "n_words", "log_likelihood"]
+            [batch.column(0), batch.column(1), sizes, pa.array(np.concatenate([*scores, np.zeros(0)]))],
+            ["row", "doc_id", "n_words", "log_likelihood"],
         )
 
 
@@ -254,12 +298,22 @@ def score_likelihood(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, log_likelihood`` and its mean for each word, ``mean_log_likelihood``."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     common = common_words(docs)
+    size = SHARED + 1 + len(common)
     coded = materialize(
-        docs.select("doc_id", "text").mapInArrow(lambda batches: _as_symbols(batches, common), f"doc_id {kind}, symbols binary")
+        docs.select("doc_id", "text").mapInArrow(
+            lambda batches: _as_symbols(batches, common), f"row long, doc_id {kind}, symbols binary, rare array<long>"
+        )
+    )
+    weights = fit_network(coded, size)
+    scored = coded.select("row", "doc_id", "symbols").mapInArrow(
+        lambda batches: _score(batches, weights, size), f"row long, doc_id {kind}, n_words long, log_likelihood double"
+    )
+    total = F.col("log_likelihood") + F.coalesce("within", F.lit(0.0))
+    return (
+        scored.join(rare_word_shares(coded), "row", "left")
+        .select("doc_id", "n_words", total.alias("log_likelihood"))
+        .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
     )
-    weights = fit_network(coded)
-    scored = coded.mapInArrow(lambda batches: _score(batches, weights), f"doc_id {kind}, n_words long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
