@@ -10,7 +10,7 @@ The network's probabilities come in two steps, first for a class of symbols of s
 frequency and then within it, which costs far less than one step over all symbols.
 
 All documents take part in everything. Words are counted over the whole corpus. Training goes over it
-in ``ROUNDS`` parts and masks one in ``MASKED`` words at random, which the network learns to predict.
+in ``ROUNDS`` parts, and the network learns to predict every word of a part from those beside it.
 Each task trains on its own rows, starting from the same network, and the average of all is where
 the next part begins. Networks are averaged in slices and in two steps, so no task holds many whole
 ones and the driver gets a single one.
@@ -46,7 +46,6 @@ RARE = 1 << 63
 SIDE = 2
 SIZE = 12
 ROUNDS = 3
-MASKED = 5
 BATCH = 32768
 #: No weight is larger, so that no sum of powers overflows.
 LIMIT = 5.0
@@ -240,17 +239,15 @@ def _train(batches: Iterable[pa.RecordBatch], start: np.ndarray, size: int, turn
     """Trains on the task's rows, on one part of each stretch a turn, and gives the weights in slices."""
     net, squares, words = Network(start.copy(), size), np.full_like(start, 1e-8), 0
     step = np.empty_like(start)
-    draw = np.random.default_rng(turn)
     for symbols, _ in _joined(text for batch in batches for text in batch.column(0).to_pylist()):
         places = np.array_split(np.flatnonzero(symbols), ROUNDS)[turn]
         for some in np.array_split(places, -(-len(places) // BATCH)) if len(places) else ():
-            masked = draw.choice(some, -(-len(some) // MASKED), replace=False)
-            slope = gradient(net, symbols, masked)
+            slope = gradient(net, symbols, some)
             squares += np.multiply(slope, slope, out=step)
             np.divide(slope, np.sqrt(squares, out=step), out=step)
             net.values -= np.multiply(step, rate, out=step)
             np.clip(net.values, -LIMIT, LIMIT, out=net.values)
-            words += len(masked)
+            words += len(some)
     if words:
         for i, part in enumerate(np.split(net.values, range(SLICE, len(net.values), SLICE))):
             row = {"slice": [i], "task": [TaskContext.get().partitionId()], "words": [int(words)], "weights": [part.tobytes()]}
