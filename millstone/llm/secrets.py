@@ -1,8 +1,8 @@
 """Find credentials in texts and tell live-looking ones from widely copied examples.
 
-Patterns find candidates. How many distinct repositories and owners hold the same value, over the
-whole corpus, then decides: a value that many owners share is an example from some manual; one
-that stays with a single owner looks live. Besides the candidates of the fixed patterns, long
+Patterns find candidates. How many distinct owners hold the same value, over the whole corpus, then
+decides: a value that many of them share is an example from some manual; any other looks live, in
+however many documents of its owners it is. Copies of a text count once, for one owner. Besides the candidates of the fixed patterns, long
 mixed tokens of any form count as found where their value looks live.
 
 Positions are code points, ends exclusive. Values are compared by hash, which is all that leaves
@@ -16,6 +16,8 @@ rows that share a document id keep their own spans; extra columns are passed on
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 OPEN_KIND = KINDS.index("opaque")
 MIN_VALUE_LENGTH = 6
+#: So many owners make a value an example, or this share of all owners where that is less; never one alone.
+MANY, SHARE = 10, 0.2
 BLOCK = 256
 
 
@@ -83,30 +87,33 @@ def _spans(text: Column, values: Column, kind: str) -> Column:
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, source, spans`` of every document, spans by start and then kind."""
+    """``doc_id, source, copy, spans`` of every document, spans by start and then kind. Copies of a text
+    have the same ``copy``."""
     texts = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
     found = texts.select("*", *[_matches(F.col("text"), kind).alias(kind) for kind in KINDS])
     spans = F.concat(*[_spans(F.col("text"), F.col(kind), kind) for kind in KINDS])
-    return found.select("doc_id", "source", F.array_sort(spans).alias("spans"))
+    return found.select("doc_id", "source", F.xxhash64("text").alias("copy"), F.array_sort(spans).alias("spans"))
 
 
-def value_ownership(found: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
-    """``value, owners, repositories``: how many distinct ones hold each candidate value."""
-    uses = found.select(F.col(owner).alias("owner"), F.col(repository).alias("repository"), F.explode("spans.value").alias("value"))
+def value_ownership(found: DataFrame) -> DataFrame:
+    """``value, owners``: how many distinct sources hold each candidate value, each text for one of them."""
     return (
-        uses.distinct()
+        found.select("source", "copy", F.explode("spans.value").alias("value"))
+        .groupBy("value", "copy")
+        .agg(F.min("source").alias("owner"))
         .groupBy("value", "owner")
-        .agg(F.count(F.lit(1)).alias("repositories"))
+        .agg(F.count(F.lit(1)).alias("texts"))
         .groupBy("value")
-        .agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
+        .agg(F.count(F.lit(1)).alias("owners"))
     )
 
 
-def live_values(found: DataFrame, max_owners: int = 1, max_repositories: int = 8) -> DataFrame:
-    """``doc_id, live``: the values in each document that few enough owners and repositories hold."""
-    live = value_ownership(found).filter((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
+def live_values(found: DataFrame, many: int = MANY, share: float = SHARE) -> DataFrame:
+    """``doc_id, live``: the values in each document that are no examples."""
+    least = max(2, min(many, math.ceil(share * found.select("source").distinct().count())))
+    examples = value_ownership(found).filter(F.col("owners") >= least)
     uses = found.select("doc_id", F.explode("spans.value").alias("value"))
-    return uses.join(live, "value", "left_semi").groupBy("doc_id").agg(F.collect_set("value").alias("live"))
+    return uses.join(examples, "value", "left_anti").groupBy("doc_id").agg(F.collect_set("value").alias("live"))
 
 
 def secret_spans(docs: DataFrame, **limits) -> DataFrame:
