@@ -110,8 +110,8 @@ def _first_shingles(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> It
         ends = np.cumsum([0, *map(len, first)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*first, np.zeros(0, np.int64)])))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists],
-            ["doc_id", "n_shingles", "digest", "first"],
+            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists],
+            ["doc_id", "copy", "n_shingles", "digest", "first"],
         )
 
 
@@ -212,14 +212,16 @@ def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return members.repartition("group").sortWithinPartitions("group").mapInPandas(_links, f"a {kind}, b {kind}")
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every document."""
+def _judged(docs: DataFrame) -> DataFrame:
+    """``doc_id, copy, n_shingles, digest, least, component_id`` of every document: ``copy`` is a hash of its
+    text, and ``least`` the smallest id with an equal set."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
     common = common_shingles(texts)
     found = materialize(
-        texts.mapInArrow(
-            lambda batches: _first_shingles(batches, common), f"doc_id {kind}, n_shingles long, digest binary, first array<long>"
+        texts.withColumn("copy", F.xxhash64("text")).mapInArrow(
+            lambda batches: _first_shingles(batches, common),
+            f"doc_id {kind}, copy long, n_shingles long, digest binary, first array<long>",
         )
     )
     least = found.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("least"))
@@ -227,17 +229,36 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     classes = found.join(least.select("digest", F.col("least").alias("doc_id")), ["digest", "doc_id"])
     linked = connected_components(similar_links(texts, classes))
     return (
-        found.select("doc_id", "n_shingles", "digest")
+        found.select("doc_id", "copy", "n_shingles", "digest")
         .join(least, "digest", "left")
         .join(linked, F.col("least") == F.col("node"), "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "least", "doc_id").alias("component_id"))
+        .withColumn("component_id", F.coalesce("component", "least", "doc_id"))
     )
 
 
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every document."""
+    return _judged(docs).select("doc_id", "n_shingles", "component_id")
+
+
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that resemble one with a smaller id, directly or over others."""
-    first = similar_documents(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """``docs`` without the documents that resemble one with a smaller id, directly or over others.
+
+    Rows without an id all stay. Of rows that share an id, those with equal sets are one document. Where
+    their sets differ, links don't tell which of them is meant, so only sets that a smaller id has too go."""
+    same_id, same_set = Window.partitionBy("doc_id"), Window.partitionBy("doc_id", "digest")
+    digest = F.coalesce("digest", F.lit(b""))
+    repeated = (
+        _judged(docs.filter("doc_id is not null"))
+        .withColumn("several", F.min(digest).over(same_id) != F.max(digest).over(same_id))
+        .withColumn("kept", F.min("copy").over(same_set))
+        .filter("copy <> kept or least < doc_id or (not several and component_id <> doc_id)")
+        .select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"))
+        .distinct()
+    )
+    named = docs.filter("doc_id is not null").withColumn("_text", F.xxhash64("text"))
+    left = named.join(repeated, (F.col("doc_id") == F.col("_id")) & (F.col("_text") == F.col("_copy")), "left_anti")
+    return left.dropDuplicates(["doc_id", "_text"]).drop("_text").unionByName(docs.filter("doc_id is null"))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
