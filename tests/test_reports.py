@@ -96,3 +96,15 @@ def test_csv_keeps_line_breaks_and_empty_text(spark, scratch):
     rows = [(1, 1.5, "two\nlines"), (2, None, ""), (3, float("inf"), None), (4, 0.0, 'a "b", c')]
     files.write_csv(spark.createDataFrame(rows, schema), f"{scratch}/csv")
     assert sorted(tuple(r) for r in files.read_csv(spark, f"{scratch}/csv", schema).collect()) == rows
+
+
+def test_csv_without_line_breaks_is_split_over_tasks(spark, scratch):
+    files.write_csv(spark.range(300_000).coalesce(1), f"{scratch}/csv")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        found = files.read_csv(spark, f"{scratch}/csv", spark.range(0).schema, line_breaks=False)
+        assert found.rdd.getNumPartitions() > 1
+        assert (found.count(), found.distinct().count()) == (300_000, 300_000)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
