@@ -161,8 +161,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, idf: np.ndarray) ->
     return docs.withColumn("_found", predict("text")).select(*kept, "_found.lang_pred", "_found.score")
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Language of every document, learned from those that are not held out."""
-    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", one_in_three(F.col("doc_id")).alias("held_out"))
+    docs = table(spark, source, "documents").select("doc_id", "text", "lang", one_in_three(F.col("doc_id")).alias("held_out"))
     model, idf = fit_languages(docs.filter(~F.col("held_out")))
     return predict_languages(docs.drop("lang"), model, idf).drop("text")

@@ -313,6 +313,6 @@ def score_likelihood(docs: DataFrame) -> DataFrame:
     )
 
 
-def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+def document_likelihoods(spark: SparkSession, source: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all of them."""
-    return score_likelihood(table(spark, folder, "documents"))
+    return score_likelihood(table(spark, source, "documents"))

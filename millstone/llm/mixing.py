@@ -132,9 +132,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     ).select(F.explode(F.array_repeat(F.struct(*[docs[c] for c in docs.columns]), F.col("times"))).alias("doc")).select("doc.*")
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """How many words the mix takes of every document, with its source's size and target."""
-    mix = mix_sources(table(spark, folder, "documents"), word_count(F.col("text")))
+    mix = mix_sources(table(spark, source, "documents"), word_count(F.col("text")))
     return mix.select(
         "doc_id",
         "size",

@@ -151,9 +151,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """The ten best matches of every hundredth embedding, by inner product in steps of 1/1024."""
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double"))
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    vectors = table(spark, folder, "embeddings").filter(finite).select("vec_id", steps.alias("vector"))
+    vectors = table(spark, source, "embeddings").filter(finite).select("vec_id", steps.alias("vector"))
     return top_matches(vectors, F.col("vec_id") % 100 == 0)

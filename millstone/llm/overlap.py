@@ -261,6 +261,6 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     return left.dropDuplicates(["doc_id", "_text"]).drop("_text").unionByName(docs.filter("doc_id is null"))
 
 
-def document_components(spark: SparkSession, folder: str) -> DataFrame:
+def document_components(spark: SparkSession, source: str) -> DataFrame:
     """Which documents are near copies of one another, over links of similar pairs."""
-    return similar_documents(table(spark, folder, "documents"))
+    return similar_documents(table(spark, source, "documents"))

@@ -165,9 +165,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = 1024, shard_t
     )
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+def packed_documents(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of every document lies in the packed sequences, with a checksum of its ids."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return pack_documents(table(spark, folder, "documents"), vocabulary).select(
+    return pack_documents(table(spark, source, "documents"), vocabulary).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

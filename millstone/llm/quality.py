@@ -150,10 +150,10 @@ def score_quality(docs: DataFrame, net: ByteNetwork, score: str = "score") -> Da
     return docs.withColumn(score, probability("text"))
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Quality of every document, learned from labelled documents that are not held out."""
-    docs = table(spark, folder, "documents").select("doc_id", "text", one_in_three(F.col("doc_id")).alias("held_out"))
-    labels = table(spark, folder, "labels").filter(~one_in_three(F.col("doc_id")))
+    docs = table(spark, source, "documents").select("doc_id", "text", one_in_three(F.col("doc_id")).alias("held_out"))
+    labels = table(spark, source, "labels").filter(~one_in_three(F.col("doc_id")))
     net = fit_quality(docs, labels)
     scored = score_quality(docs, net).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -158,8 +158,8 @@ def apply_rules(
     )
 
 
-def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Counts of every document and whether the rules keep it."""
-    good = table(spark, folder, "labels").filter("quality = 1")
-    judged = apply_rules(table(spark, folder, "documents"), good)
+    good = table(spark, source, "labels").filter("quality = 1")
+    judged = apply_rules(table(spark, source, "documents"), good)
     return judged.select("doc_id", *COUNTS[:5], "base_failed", "kept", "broken")

@@ -156,10 +156,10 @@ def _listed(spans: Column) -> Column:
     )
 
 
-def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+def secret_scan(spark: SparkSession, source: str) -> DataFrame:
     """Spans of credentials per document, with counts by kind, a digest of those that the fixed
     patterns found, and how many look live."""
-    found = secret_spans(table(spark, folder, "documents"))
+    found = secret_spans(table(spark, source, "documents"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
     return found.select(
         "doc_id",

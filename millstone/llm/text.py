@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+def table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{source}/{name}.parquet")
 
 
 def word_count(text: Column) -> Column:

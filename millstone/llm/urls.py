@@ -144,7 +144,7 @@ def _threshold(scored: DataFrame, step: float = 0.01) -> float:
     return best["bin"] * step if best else 0.0
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
-    judged = judge_urls(table(spark, folder, "pages").select("page_id", "url"))
+    judged = judge_urls(table(spark, source, "pages").select("page_id", "url"))
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
