@@ -11,12 +11,17 @@ Rules are a small table (one row per rule), collected once to build one plan per
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millstone.functions.columns import add_seconds
-from millstone.functions.windows import join_null_safe
 from millstone.operators import timeseries as ts_ops
+from millstone.operators.series import tick_grid
+from millstone.sources.workspace import materialize
 
 KEYS = ["rule_name", "job", "instance"]
 
@@ -137,6 +142,73 @@ def alert_events(states: DataFrame, rules: DataFrame, last_us: int, step_s: int
     return fired.unionByName(resolved)
 
 
+def expected_series(rules: DataFrame, targets: DataFrame, exporter_job: str) -> DataFrame:
+    """``rule_name, job, instance, added_at, removed_at`` of each series that should have a value: one per
+    rule and configured target of the exporter, or one without job and instance for quantile rules."""
+    names = [[F.lit(r["rule_name"]) for r in _rules(rules) if (r["reducer"] == "quantile") == whole] for whole in (False, True)]
+    per_target = targets.where(F.col("job") == exporter_job).select(
+        F.explode(F.array(*names[0]).cast("array<string>")).alias("rule_name"), "job", "instance", "added_at", "removed_at"
+    )
+    nothing = {c: F.lit(None).cast(per_target.schema[c].dataType) for c in per_target.columns[1:]}
+    overall = rules.where(F.col("reducer") == "quantile").select("rule_name").withColumns(nothing)
+    return per_target.unionByName(overall)
+
+
+def evaluated_apart(
+    samples: DataFrame, rules: DataFrame, first_us: int, last_us: int, exporter_job: str, step_s: int = ts_ops.EVAL_STEP_S
+) -> tuple[DataFrame | None, list[str]]:
+    """The conditions of the rules, each evaluated and stored by itself, and the names of those whose
+    evaluation fails, whether the rule makes no sense or its job ends with an error."""
+    found, failed = None, []
+    for rule in _rules(rules):
+        name = rule["rule_name"]
+        try:
+            one = alert_conditions(samples, rules.where(F.col("rule_name") == name), first_us, last_us, exporter_job, step_s)
+            one = materialize(one)
+        except (ValueError, TypeError, PySparkException, Py4JError):
+            logging.getLogger(__name__).exception("alert rule %s cannot be evaluated", name)
+            failed.append(name)
+        else:
+            found = one if found is None else found.unionByName(one)
+    return found, failed
+
+
+def alert_state_history(
+    samples: DataFrame,
+    rules: DataFrame,
+    targets: DataFrame,
+    first_us: int | None,
+    last_us: int | None,
+    exporter_job: str,
+    step_s: int = ts_ops.EVAL_STEP_S,
+) -> DataFrame:
+    """The states of every expected series, one row per longest run of evaluations in one state:
+    ``rule_name, job, instance, from_time, to_time, state``.
+
+    An expected series without a value is in the state 'nodata', so a target that stops reporting, or
+    never did, is seen. All series of a rule whose evaluation fails are in the state 'error'. Otherwise the
+    state is 'normal', 'pending' or 'firing'. Each expected evaluation lies in exactly one row."""
+    # Names and values of a series meet by grouping, which takes missing labels for equal.
+    grid = tick_grid(expected_series(rules, targets, exporter_job), first_us, last_us, step_s)
+    active = F.coalesce(F.col("added_at") <= F.col("ts"), F.lit(True)) & F.coalesce(F.col("removed_at") > F.col("ts"), F.lit(True))
+    seen = grid.where(active).select("ts", *KEYS, F.lit(True).alias("expected"), F.lit(None).cast("boolean").alias("condition"))
+    failed: list[str] = []
+    if first_us is not None:
+        conditions, failed = evaluated_apart(samples, rules, first_us, last_us, exporter_job, step_s)
+        if conditions is not None:
+            seen = seen.unionByName(conditions.select("ts", *KEYS, F.lit(False).alias("expected"), "condition"))
+    seen = materialize(
+        seen.groupBy("ts", *KEYS).agg(F.max("expected").alias("expected"), F.max("condition").alias("condition")).where("expected")
+    )
+    quiet = F.when(F.col("rule_name").isin(failed), "error").when(F.col("condition").isNull(), "nodata").otherwise("normal")
+    rest = seen.where(F.col("condition").isNull() | ~F.col("condition")).select("ts", *KEYS, quiet.alias("state"))
+    states = rest.unionByName(alert_states(seen, rules, first_us or 0, step_s).drop("active_since"))
+    runs = ts_ops.islands(states, [*KEYS, "state"], first_us or 0, step_s)
+    return runs.groupBy(*KEYS, "state", F.col("active_since").alias("from_time")).agg(F.max("ts").alias("to_time")).select(
+        *KEYS, "from_time", "to_time", "state"
+    )
+
+
 def _iso(ts) -> F.Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
 

@@ -118,6 +118,13 @@ def alert_notifications(spark: SparkSession, source: str) -> DataFrame:
     return alerting.alert_events(states, rules, last)
 
 
+def alert_state_history(spark: SparkSession, source: str) -> DataFrame:
+    """Each rule's states per configured target as intervals, with missing data as a state of its own."""
+    first, last = _bounds(spark, source)
+    rules, targets = read_table(spark, source, "alert_rules"), read_table(spark, source, "scrape_targets")
+    return alerting.alert_state_history(samples(spark, source), rules, targets, first, last, EXPORTER_JOB)
+
+
 def alert_flapping(spark: SparkSession, source: str) -> DataFrame:
     """How often each rule and series changes state per hour (runs started, turned firing,
     ended), to find rules whose hold time is too short for their signal."""
@@ -328,6 +335,33 @@ SELECT s.ts, s.rule_name, s.job, s.instance,
 FROM s JOIN alert_rules r USING (rule_name)
 """
 
+ALERT_STATE_HISTORY_SQL = """
+WITH c AS (""" + ALERT_CONDITIONS_SQL + """),
+b AS (
+  SELECT to_timestamp(ceil(epoch_us(min(ts)) / 30e6) * 30) AS t0,
+         to_timestamp(floor(epoch_us(max(ts)) / 30e6) * 30) AS t1 FROM metric_samples
+), t AS (SELECT unnest(generate_series(t0, t1, INTERVAL 30 SECOND)) AS ts FROM b),
+e AS (
+  SELECT r.rule_name, s.job, s.instance, t.ts, r.hold_s FROM alert_rules r, scrape_targets s, t
+  WHERE r.reducer <> 'quantile' AND s.job = 'grain-exporter'
+    AND s.added_at <= t.ts AND (s.removed_at IS NULL OR s.removed_at > t.ts)
+  UNION ALL SELECT r.rule_name, NULL, NULL, t.ts, r.hold_s FROM alert_rules r, t WHERE r.reducer = 'quantile'
+), s AS (
+  SELECT e.*, c.condition,
+         count(*) FILTER (WHERE c.condition IS NOT TRUE) OVER (PARTITION BY e.rule_name, e.job, e.instance ORDER BY e.ts) AS run
+  FROM e LEFT JOIN c ON c.ts = e.ts AND c.rule_name = e.rule_name
+    AND c.job IS NOT DISTINCT FROM e.job AND c.instance IS NOT DISTINCT FROM e.instance
+), h AS (
+  SELECT *, CASE WHEN condition IS NULL THEN 'nodata' WHEN NOT condition THEN 'normal'
+                 WHEN epoch_us(ts) - epoch_us(min(ts) FILTER (WHERE condition) OVER (PARTITION BY rule_name, job, instance, run))
+                      >= hold_s * 1000000 THEN 'firing' ELSE 'pending' END AS state FROM s
+), i AS (
+  SELECT *, row_number() OVER (PARTITION BY rule_name, job, instance ORDER BY ts)
+            - row_number() OVER (PARTITION BY rule_name, job, instance, state ORDER BY ts) AS span FROM h
+)
+SELECT rule_name, job, instance, min(ts) AS from_time, max(ts) AS to_time, state FROM i GROUP BY rule_name, job, instance, state, span
+"""
+
 ALERT_NOTIFICATIONS_SQL = """
 WITH st AS (""" + ALERT_STATES_SQL + """),
 b AS (SELECT to_timestamp(floor(epoch_us(max(ts)) / 30e6) * 30) AS t1 FROM metric_samples),

@@ -137,3 +137,31 @@ def test_state_changes_per_run(spark):
     ]
     hourly = alerting.flapping(alerting.state_changes(states, last)).first()
     assert (hourly.changes, hourly.started, hourly.fired, hourly.ended) == (6, 3, 1, 2)
+
+
+RULES = "rule_name string, metric string, reducer string, quantile double, op string, threshold double, window_s long, hold_s long"
+
+
+def test_state_history_shows_silence_and_failed_rules(spark):
+    """Instance i1 is up, then down for two minutes, then silent; i2 never reports and is removed early."""
+    down = [1] * 12 + [0] * 24
+    s = samples(spark, down, metric="up", start=T0).unionByName(samples(spark, [1] * 240, metric="other", start=T0))
+    rules = [("Down", "up", "value", None, "==", 0.0, 60, 60), ("Broken", "up", "value", None, "~", 0.0, 60, 60), ("Slow", "none_bucket", "quantile", 0.9, ">", 1.0, 60, 60)]
+    targets = [("job", "i1", T0, None), ("job", "i2", T0, T0 + dt.timedelta(minutes=5)), ("monitor", "i3", T0, None)]
+    last = T0 + dt.timedelta(minutes=19, seconds=30)
+    history = alerting.alert_state_history(
+        s, spark.createDataFrame(rules, RULES), spark.createDataFrame(targets, "job string, instance string, added_at timestamp, removed_at timestamp"),
+        us(T0), us(last), "job",
+    )
+    minutes = lambda t: (t - T0).total_seconds() / 60
+    found = sorted((r.rule_name, r.instance or "", minutes(r.from_time), minutes(r.to_time), r.state) for r in history.collect())
+    assert found == [
+        ("Broken", "i1", 0, 19.5, "error"),
+        ("Broken", "i2", 0, 4.5, "error"),
+        ("Down", "i1", 0, 0.5, "normal"),
+        ("Down", "i1", 1, 1.5, "pending"),
+        ("Down", "i1", 2, 3.5, "firing"),
+        ("Down", "i1", 4, 19.5, "nodata"),
+        ("Down", "i2", 0, 4.5, "nodata"),
+        ("Slow", "", 0, 19.5, "nodata"),
+    ]
