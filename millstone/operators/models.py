@@ -13,7 +13,8 @@ Families and their MLlib estimators:
 * ``gbm``: ``GBTClassifier`` with logistic loss (``n_estimators`` -> maxIter,
   ``learning_rate`` -> stepSize, ``subsample`` -> subsamplingRate);
 * ``lr``: ``LogisticRegression`` minimising ``0.5 * |w|^2 + C * sum(log-loss)`` with a free
-  intercept, i.e. ``regParam = 1 / (C * n)`` without feature standardisation.
+  intercept, i.e. ``regParam = 1 / (C * n)`` without feature standardisation. With ``penalize_intercept``
+  the intercept is a weight like the others (see ``_fit_penalized``).
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +89,7 @@ def estimator(family: str, params: dict, n_rows: int, seed: int = 42):
             regParam=1.0 / (c * max(n_rows, 1)),
             elasticNetParam=0.0,
             standardization=False,
-            fitIntercept=True,
+            fitIntercept=not params.get("penalize_intercept"),
             maxIter=int(params.get("max_iter", 2000)),
             tol=1e-10,
         )
@@ -101,11 +102,29 @@ def train(
     """Fits one family on the training rows (labels indexed in ``classes`` order)."""
     data = _label_index(train_rows, label, classes)
     n = data.count() if family == "lr" else 0
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_x", handleInvalid="keep")
-    model = Pipeline(stages=[assembler, estimator(family, params, n, seed)]).fit(data)
+    if family == "lr" and params.get("penalize_intercept"):
+        model = _fit_penalized(data, features, estimator(family, params, n, seed))
+    else:
+        assembler = VectorAssembler(inputCols=list(features), outputCol="_x", handleInvalid="keep")
+        model = Pipeline(stages=[assembler, estimator(family, params, n, seed)]).fit(data)
     return Bundle(model=model, classes=list(classes), family=family, features=list(features), params=dict(params))
 
 
+def _fit_penalized(data: DataFrame, features: Sequence[str], regression: LogisticRegression) -> PipelineModel:
+    """A regression whose intercept is the weight of a column of ones, and so penalised.
+
+    MLlib gives a constant column no weight. Every row therefore comes twice, once with all its values,
+    the one included, negated and the other label. Without a free intercept both copies lose the same
+    whatever the weights, so the mean loss and its minimum are those of the plain rows."""
+    ones = SQLTransformer(statement="SELECT *, 1.0D AS _one FROM __THIS__")
+    columns = [*features, "_one"]
+    rows = ones.transform(data).select(*[F.col(c).cast("double").alias(c) for c in columns], "_y")
+    mirrored = rows.select(*[(-F.col(c)).alias(c) for c in columns], (1 - F.col("_y")).alias("_y"))
+    assembler = VectorAssembler(inputCols=columns, outputCol="_x", handleInvalid="keep")
+    fitted = Pipeline(stages=[assembler, regression]).fit(rows.unionByName(mirrored))
+    return PipelineModel([ones, *fitted.stages])
+
+
 def predict(bundle: Bundle, rows: DataFrame, p_col: str = "p_positive", pred_col: str = "prediction") -> DataFrame:
     """Adds the class probabilities (``probabilities``, in class order), the positive
     (second) class probability and the predicted label: the class with the larger
@@ -117,7 +136,7 @@ def predict(bundle: Bundle, rows: DataFrame, p_col: str = "p_positive", pred_col
     out = out.withColumn(
         pred_col, F.when(F.col("probabilities")[1] > F.col("probabilities")[0], F.lit(pos)).otherwise(F.lit(neg))
     )
-    return out.drop("_x", "rawPrediction", "probability")
+    return out.drop("_x", "_one", "rawPrediction", "probability")
 
 
 def fold_accuracy(
@@ -259,4 +278,7 @@ def importances(bundle: Bundle) -> list[tuple[str, float]]:
 
 def logistic_coefficients(bundle: Bundle) -> tuple[float, list[float]]:
     est = bundle.model.stages[-1]
-    return float(est.intercept), [float(x) for x in est.coefficients.toArray()]
+    weights = [float(x) for x in est.coefficients.toArray()]
+    if bundle.params.get("penalize_intercept"):
+        return weights[-1], weights[:-1]
+    return float(est.intercept), weights

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,10 +88,34 @@ def calibration_curve(spark: SparkSession, source: str) -> DataFrame:
     return evaluate.calibration(pred, LABEL, "p_talisa", "Talisa", 10)
 
 
+def _standardised(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """All cleaned rows, and the same rows standardised over them."""
+    cleaned = materialize(clean(grain_samples(spark, source), FEATURES, LABEL, KEY))
+    return cleaned, feat.apply_scaler(cleaned, feat.fit_scaler(cleaned, FEATURES))
+
+
+REGULARIZATION_PATH = (0.1, 0.3, 1.0, 3.0, 10.0)
+
+
+def regularization_path(spark: SparkSession, source: str) -> DataFrame:
+    """Weights of logistic regressions from strong to weak regularisation, the intercept penalised like
+    the features: which features keep their weight when the penalty grows."""
+    cleaned, scaled = _standardised(spark, source)
+    rows, classes = sized_for_training(scaled), _classes(cleaned)
+
+    def weights(c: float) -> list[tuple[float, str, float]]:
+        params = {"C": c, "max_iter": 5000, "penalize_intercept": True}
+        intercept, coefs = models.logistic_coefficients(models.train(rows, FEATURES, LABEL, classes, "lr", params, SEED))
+        return [(c, "intercept", intercept), *((c, name, value) for name, value in zip(FEATURES, coefs))]
+
+    with ThreadPoolExecutor(max_workers=len(REGULARIZATION_PATH)) as pool:
+        found = [row for some in pool.map(weights, REGULARIZATION_PATH) for row in some]
+    return spark.createDataFrame(found, "c double, term string, coefficient double")
+
+
 def fit_logistic_weights(spark: SparkSession, source: str) -> DataFrame:
     """Weights of the C = 1 logistic regression on all cleaned rows, standardised over them."""
-    cleaned = materialize(clean(grain_samples(spark, source), FEATURES, LABEL, KEY))
-    scaled = feat.apply_scaler(cleaned, feat.fit_scaler(cleaned, FEATURES))
+    cleaned, scaled = _standardised(spark, source)
     bundle = models.train(scaled, FEATURES, LABEL, _classes(cleaned), "lr", {"C": 1.0, "max_iter": 5000}, SEED)
     intercept, coefs = models.logistic_coefficients(bundle)
     rows = [("intercept", intercept)] + list(zip(FEATURES, coefs))

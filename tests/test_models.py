@@ -17,12 +17,12 @@ from millstone.sources import registry
 from millstone.sources.tables import FEATURES, LABEL
 
 
-def newton_logistic(x: np.ndarray, y: np.ndarray, c: float) -> np.ndarray:
-    """Minimiser of 0.5*|w|^2 + c * sum(log-loss) with a free intercept (Newton's method)."""
+def newton_logistic(x: np.ndarray, y: np.ndarray, c: float, free_intercept: bool = True) -> np.ndarray:
+    """Minimiser of 0.5*|w|^2 + c * sum(log-loss) by Newton's method, the intercept free or penalised too."""
     xt = np.hstack([np.ones((len(x), 1)), x])
     theta = np.zeros(xt.shape[1])
     penalty = np.eye(xt.shape[1])
-    penalty[0, 0] = 0.0
+    penalty[0, 0] = 0.0 if free_intercept else 1.0
     for _ in range(100):
         p = 1 / (1 + np.exp(-xt @ theta))
         grad = c * xt.T @ (p - y) + penalty @ theta
@@ -45,6 +45,28 @@ def test_logistic_weights_match_newton_solve(spark, sf001):
         assert got[term] == pytest.approx(value, rel=1e-4, abs=1e-6)
 
 
+def test_penalised_intercept_matches_newton_solve(spark, sf001, scratch):
+    path = {(r.c, r.term): r.coefficient for r in modelling.regularization_path(spark, sf001).collect()}
+    cleaned = cleaned_samples(spark, sf001)
+    scaled = feat.apply_scaler(cleaned, feat.fit_scaler(cleaned, FEATURES))
+    rows = scaled.toPandas()
+    x, y = rows[FEATURES].to_numpy(dtype=float), (rows[LABEL] == "Talisa").to_numpy(dtype=float)
+    norms = []
+    for c in modelling.REGULARIZATION_PATH:
+        want = newton_logistic(x, y, c, free_intercept=False)
+        assert [path[c, term] for term in ["intercept", *FEATURES]] == pytest.approx(want.tolist(), rel=1e-3, abs=1e-4)
+        norms.append((want**2).sum())
+    assert norms == sorted(norms)
+
+    bundle = models.train(scaled, FEATURES, LABEL, ["Corvana", "Talisa"], "lr", {"C": 0.3, "penalize_intercept": True})
+    registry.save_bundle(spark, bundle, scratch + "/bundle", None)
+    loaded = registry.load_bundle(spark, scratch + "/bundle")[0]
+    intercept, weights = models.logistic_coefficients(loaded)
+    row = models.predict(loaded, scaled).select(*FEATURES, "p_positive").first()
+    logit = intercept + sum(w * row[f] for w, f in zip(weights, FEATURES))
+    assert row.p_positive == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
 @pytest.mark.parametrize("job", [modelling.train_logistic, modelling.train_random_forest, modelling.train_gbm])
 def test_each_family_beats_majority_class(spark, sf001, job):
     rows = job(spark, sf001).collect()
