@@ -2,8 +2,9 @@
 
 Inputs are prediction tables with an actual label, a predicted label and, for the ranking
 metrics, the score of the positive class. Counting metrics are one aggregation pass. Curves
-and AUC need cumulative counts over the sorted scores; they use the bucketed running sums of
-``millstone.functions.windows`` so no task holds all distinct scores.
+and AUC need cumulative counts over the sorted scores; they sort them into ranges sized by the
+data and use the running sums of ``millstone.functions.windows``, so no task holds all distinct
+scores of a group.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millstone.functions import windows
-
-SCORE_BUCKETS = 4096
+from millstone.functions.windows import join_null_safe
+from millstone.sources.workspace import materialize
 
 
 def _safe_ratio(num: Column, den: Column) -> Column:
@@ -97,82 +98,94 @@ def log_loss(pred: DataFrame, actual: str, score: str, positive: str, eps: float
     return pred.agg(F.count(F.lit(1)).alias("n"), F.avg(-F.log(q)).alias("log_loss"))
 
 
-def score_counts(pred: DataFrame, actual: str, score: str, positive: str) -> DataFrame:
-    """Per distinct score: positives and negatives at that score, and the running counts of
-    positives and negatives scoring at or above it (``tp`` and ``fp`` at that threshold)."""
+def score_counts(pred: DataFrame, actual: str, score: str, positive: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per distinct score of a group: positives and negatives at that score, and the running counts of
+    positives and negatives scoring at or above it (``tp`` and ``fp`` at that threshold).
+
+    The counted scores are stored in ranges of about equal size, however scores and groups are spread.
+    A large group lies in many ranges, and each task takes the running counts of one."""
     is_pos = F.col(actual) == F.lit(positive)
-    per_score = pred.groupBy(F.col(score).alias("threshold")).agg(
+    per_score = pred.groupBy(*by, F.col(score).alias("threshold")).agg(
         F.count_if(is_pos).alias("pos"), F.count_if(~is_pos).alias("neg")
     )
-    bounds = per_score.agg(F.min("threshold").alias("lo"), F.max("threshold").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        return per_score.withColumn("tp", F.lit(0).cast("long")).withColumn("fp", F.lit(0).cast("long"))
-    span = (hi - lo) or 1.0
-    # Buckets numbered from the top score down, so they grow along a descending order.
-    bucket = F.least(
-        F.lit(SCORE_BUCKETS - 1),
-        F.floor((F.lit(hi) - F.col("threshold")) / F.lit(span) * F.lit(SCORE_BUCKETS)).cast("int"),
-    )
-    return windows.running(
-        per_score,
-        [],
-        bucket,
-        [F.col("threshold").desc()],
-        {"tp": (F.col("pos"), "sum"), "fp": (F.col("neg"), "sum")},
-    )
+    order = F.col("threshold").desc()
+    ranges = materialize(per_score.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id()))
+    running = {"tp": (F.col("pos"), "sum"), "fp": (F.col("neg"), "sum")}
+    return windows.running(ranges, by, F.col("_range"), [order], running).drop("_range")
 
 
-def roc_auc(pred: DataFrame, actual: str, score: str, positive: str) -> DataFrame:
-    """P, N and the exact AUC: the share of (positive, negative) pairs ordered correctly, ties
-    counting one half; NULL when either class is absent."""
-    counts = score_counts(pred, actual, score, positive)
-    # Negatives strictly below a score = N - (negatives at or above it).
-    agg = counts.agg(
-        F.sum("pos").alias("P"),
-        F.sum("neg").alias("N"),
+def _with_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Adds each group's positives ``P`` and negatives ``N``."""
+    totals = counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    return join_null_safe(counts, totals, by) if by else counts.withColumns({c: totals.select(c).scalar() for c in ("P", "N")})
+
+
+def _auc(by: Sequence[str]) -> tuple[list[Column], list[Column]]:
+    """What to sum over a group's scores, and P, N and the AUC from these sums."""
+    sums = [
+        F.sum("pos").alias("_p"),
+        F.sum("neg").alias("_n"),
         F.sum(F.col("pos") * (F.col("fp") - F.col("neg") / F.lit(2.0))).alias("_above"),
-    )
-    p, n = F.col("P"), F.col("N")
-    # sum(pos * (N - fp + neg/2)) = P*N - sum(pos*(fp - neg/2))
-    auc = (p * n - F.col("_above")) / (p * n)
-    return agg.select(
+    ]
+    p, n = F.col("_p"), F.col("_n")
+    # Negatives strictly below a score = N - (negatives at or above it), so
+    # sum(pos * (N - fp + neg/2)) = P*N - sum(pos*(fp - neg/2)).
+    auc = F.when((p > 0) & (n > 0), (p * n - F.col("_above")) / (p * n))
+    return sums, [
+        *map(F.col, by),
         F.coalesce(p, F.lit(0)).cast("long").alias("positives"),
         F.coalesce(n, F.lit(0)).cast("long").alias("negatives"),
-        F.when((p > 0) & (n > 0), auc).alias("auc"),
-    )
+        auc.alias("auc"),
+    ]
 
 
-def roc_curve(pred: DataFrame, actual: str, score: str, positive: str) -> DataFrame:
-    """A (+Infinity, 0, 0) point and one point per distinct score: tp, fp, fpr, tpr."""
-    counts = score_counts(pred, actual, score, positive)
-    totals = pred.agg(
-        F.count_if(F.col(actual) == F.lit(positive)).alias("P"),
-        F.count_if(F.col(actual) != F.lit(positive)).alias("N"),
-    ).first()
-    P, N = totals["P"], totals["N"]
-    spark = pred.sparkSession
-    top = spark.createDataFrame([(float("inf"), 0, 0)], "threshold double, tp long, fp long")
-    points = top.unionByName(counts.select("threshold", F.col("tp").cast("long"), F.col("fp").cast("long")))
-    return points.select(
+def roc_auc(pred: DataFrame, actual: str, score: str, positive: str, by: Sequence[str] = ()) -> DataFrame:
+    """P, N and the exact AUC: the share of (positive, negative) pairs ordered correctly, ties
+    counting one half; NULL when either class is absent. With ``by``: one row per group."""
+    sums, columns = _auc(by)
+    return score_counts(pred, actual, score, positive, by).groupBy(*by).agg(*sums).select(*columns)
+
+
+def separation(pred: DataFrame, actual: str, score: str, positive: str, by: Sequence[str] = ()) -> DataFrame:
+    """``roc_auc`` with ``max_gap``: the largest difference, over all cuts, between the shares of positives
+    and of negatives on one side of the cut; NULL when either class is absent."""
+    counts = _with_totals(score_counts(pred, actual, score, positive, by), by)
+    sums, columns = _auc(by)
+    gap = F.abs(F.try_divide("tp", "P") - F.try_divide("fp", "N"))
+    return counts.groupBy(*by).agg(*sums, F.max(gap).alias("max_gap")).select(*columns, "max_gap")
+
+
+def roc_curve(pred: DataFrame, actual: str, score: str, positive: str, by: Sequence[str] = ()) -> DataFrame:
+    """A (+Infinity, 0, 0) point and one point per distinct score: tp, fp, fpr, tpr. With ``by``: a curve
+    for each group."""
+    counts = _with_totals(score_counts(pred, actual, score, positive, by), by)
+    points = counts.select(*by, "threshold", "tp", "fp", "P", "N")
+    start = {"threshold": F.lit(float("inf")), "tp": F.lit(0).cast("long"), "fp": F.lit(0).cast("long")}
+    if by:
+        top = points.select(*by, "P", "N").distinct().withColumns(start)
+    else:
+        totals = pred.select(F.count_if(F.col(actual) == F.lit(positive)).alias("P"), F.count_if(F.col(actual) != F.lit(positive)).alias("N"))
+        top = totals.withColumns(start)
+    return points.unionByName(top).select(
+        *by,
         "threshold",
-        "tp",
-        "fp",
-        (F.col("fp") / F.lit(N) if N else F.lit(None).cast("double")).alias("fpr"),
-        (F.col("tp") / F.lit(P) if P else F.lit(None).cast("double")).alias("tpr"),
+        F.col("tp").cast("long").alias("tp"),
+        F.col("fp").cast("long").alias("fp"),
+        F.try_divide("fp", "N").alias("fpr"),
+        F.try_divide("tp", "P").alias("tpr"),
     )
 
 
-def pr_curve(pred: DataFrame, actual: str, score: str, positive: str) -> DataFrame:
-    """Per distinct score: tp, fp, precision and recall at that threshold."""
-    counts = score_counts(pred, actual, score, positive)
-    P = pred.agg(F.count_if(F.col(actual) == F.lit(positive)).alias("P")).first()["P"]
+def pr_curve(pred: DataFrame, actual: str, score: str, positive: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per distinct score: tp, fp, precision and recall at that threshold. With ``by``: for each group."""
+    counts = _with_totals(score_counts(pred, actual, score, positive, by), by)
     return counts.select(
+        *by,
         "threshold",
         F.col("tp").cast("long").alias("tp"),
         F.col("fp").cast("long").alias("fp"),
-        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
-        (F.col("tp") / F.lit(P) if P else F.lit(None).cast("double")).alias("recall"),
+        F.try_divide("tp", F.col("tp") + F.col("fp")).alias("precision"),
+        F.try_divide("tp", "P").alias("recall"),
     )
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millstone.operators import profile
+from millstone.operators import evaluate, profile
+from millstone.operators.prepare import clean
 from millstone.sources.files import save_table
 from millstone.sources.tables import FEATURES, KEY, LABEL, grain_samples
 from millstone.sources.workspace import workspace
@@ -78,6 +80,17 @@ def pair_density(spark: SparkSession, source: str) -> DataFrame:
     return profile.pair_density(grain_samples(spark, source), FEATURES, LABEL, PAIR_BINS)
 
 
+def feature_separation(spark: SparkSession, source: str) -> DataFrame:
+    """How well each feature alone tells Talisa from Corvana on the cleaned rows: the share of pairs that
+    it puts in order, and the largest gap between the two classes' shares below a cut."""
+    values = profile.long_values(clean(grain_samples(spark, source), FEATURES, LABEL, KEY), FEATURES, [LABEL])
+    found = evaluate.separation(values, LABEL, "value", "Talisa", ["feature"])
+    every = spark.createDataFrame([(feature,) for feature in FEATURES], "feature string")
+    return every.join(found, "feature", "left").select(
+        "feature", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("positives", "negatives")], "auc", "max_gap"
+    )
+
+
 def profile_raw_samples(spark: SparkSession, source: str) -> DataFrame:
     """Summary statistics per feature, with class counts, histograms, correlations and box
     statistics written beside them in the dataset's workspace."""
@@ -263,3 +276,31 @@ SELECT a.feature AS feature_a, c.feature AS feature_b, a.variety, a.bin AS bin_a
 FROM binned a JOIN binned c ON a.sample_id = c.sample_id AND a.pos < c.pos
 GROUP BY ALL
 """
+
+FEATURE_SEPARATION_SQL = """
+WITH d AS (
+  SELECT min(sample_id) AS sample_id, area, perimeter, major_axis_length, minor_axis_length, eccentricity, convex_area, extent, variety
+  FROM grain_samples
+  WHERE area IS NOT NULL AND convex_area IS NOT NULL AND variety IS NOT NULL
+    AND perimeter::VARCHAR NOT ILIKE '%nan%' AND major_axis_length::VARCHAR NOT ILIKE '%nan%'
+    AND minor_axis_length::VARCHAR NOT ILIKE '%nan%' AND eccentricity::VARCHAR NOT ILIKE '%nan%'
+    AND extent::VARCHAR NOT ILIKE '%nan%'
+  GROUP BY ALL
+), v AS (
+  SELECT variety = 'Talisa' AS positive, f.feature, f.value FROM (
+    SELECT variety, unnest([{'feature': 'area', 'value': area::DOUBLE}, {'feature': 'perimeter', 'value': perimeter},
+      {'feature': 'major_axis_length', 'value': major_axis_length}, {'feature': 'minor_axis_length', 'value': minor_axis_length},
+      {'feature': 'eccentricity', 'value': eccentricity}, {'feature': 'convex_area', 'value': convex_area::DOUBLE},
+      {'feature': 'extent', 'value': extent}]) AS f FROM d)
+), c AS (
+  SELECT feature, value, count(*) FILTER (WHERE positive) AS pos, count(*) FILTER (WHERE NOT positive) AS neg FROM v GROUP BY ALL
+), r AS (
+  SELECT *, sum(pos) OVER w AS below_pos, sum(neg) OVER w AS below_neg,
+         sum(pos) OVER (PARTITION BY feature) AS p, sum(neg) OVER (PARTITION BY feature) AS n
+  FROM c WINDOW w AS (PARTITION BY feature ORDER BY value ROWS UNBOUNDED PRECEDING)
+)
+SELECT feature, max(p)::BIGINT AS positives, max(n)::BIGINT AS negatives,
+       sum(pos * (below_neg - neg / 2.0)) / nullif(max(p) * max(n), 0) AS auc,
+       max(abs(below_pos / nullif(p, 0) - below_neg / nullif(n, 0))) AS max_gap
+FROM r GROUP BY feature
+"""

@@ -79,8 +79,8 @@ def test_correlation_null_for_constant_column(spark):
 
 
 def test_split_quotas_largest_remainder():
-    q = split_quotas({"Cammeo": 1630, "Osmancik": 2180}, 0.2)
-    assert q == {"Cammeo": 1304, "Osmancik": 1744}
+    q = split_quotas({"round": 1630, "long": 2180}, 0.2)
+    assert q == {"round": 1304, "long": 1744}
     assert sum(q.values()) == 3810 - 762
 
 
@@ -132,6 +132,32 @@ def test_auc_equals_pair_count(spark):
     assert all(a.tpr <= b.tpr and a.fpr <= b.fpr for a, b in zip(curve, curve[1:]))
 
 
+def test_ranking_metrics_by_group_equal_pair_counts(spark):
+    """One group holds nine tenths of the rows, one score a third of them, and one group a single class."""
+    import random
+
+    rng = random.Random(6)
+    rows = []
+    for i in range(3000):
+        group = "big" if i % 10 else rng.choice(["small", None])
+        rows.append((group, "P" if rng.random() < 0.3 else "N", 0.999 if i % 3 == 0 else round(0.99 + rng.random() / 100, 5)))
+    rows += [("one", "P", 0.5), ("one", "P", None)]
+    df = spark.createDataFrame(rows, "g string, actual string, p double").repartition(7)
+    found = {r.g: r for r in evaluate.separation(df, "actual", "p", "P", ["g"]).collect()}
+    curves, precisions = evaluate.roc_curve(df, "actual", "p", "P", ["g"]).collect(), evaluate.pr_curve(df, "actual", "p", "P", ["g"]).collect()
+    assert found["one"].auc is None and found["one"].max_gap is None and found["one"].positives == 2
+    assert {r.g: r.auc for r in evaluate.roc_auc(df, "actual", "p", "P", ["g"]).collect()} == {g: r.auc for g, r in found.items()}
+    for g in ("big", "small", None):
+        pos, neg = ([p for h, a, p in rows if h == g and a == label] for label in "PN")
+        pairs = sum(1.0 if x > y else 0.5 if x == y else 0.0 for x in pos for y in neg)
+        assert found[g].auc == pytest.approx(pairs / (len(pos) * len(neg)))
+        above = {t: (sum(p >= t for p in pos), sum(p >= t for p in neg)) for t in {*pos, *neg}}
+        assert found[g].max_gap == pytest.approx(max(abs(a / len(pos) - b / len(neg)) for a, b in above.values()))
+        assert {r.threshold: (r.tp, r.fp) for r in curves if r.g == g} == above | {math.inf: (0, 0)}
+        assert {r.threshold: (r.tp, r.fp) for r in precisions if r.g == g} == above
+        assert all(r.tpr == r.tp / len(pos) and r.fpr == r.fp / len(neg) for r in curves if r.g == g)
+
+
 def test_confusion_keeps_zero_cells(spark):
     pred = spark.createDataFrame([("A", "A"), ("A", "A")], "actual string, predicted string")
     cm = {(r.actual, r.predicted): r["count"] for r in evaluate.confusion_matrix(pred, "actual", "predicted", ["A", "B"]).collect()}
