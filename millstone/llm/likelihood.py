@@ -3,11 +3,11 @@
 A small network sees the two words before and the two after a place and gives the probability of the
 word there. A text's score is the sum of the logarithms over all its words, none left out.
 
-Words are symbols: those that the corpus holds ``OFTEN`` times or more have their own, so the vocabulary
-and the network grow with the corpus. The others share a symbol with words that begin alike; to its
-probability comes that of the word among all words of the symbol, by their counts in the whole corpus.
-The network's probabilities come in two steps, first for a class of symbols of similar
-frequency and then within it, which costs far less than one step over all symbols.
+Words are symbols: those that the corpus holds often enough have their own (see ``often_enough``), so the
+vocabulary and the network grow with the corpus. The others share a symbol with words that begin alike; to
+its probability comes that of the word among all words of the symbol, by their counts in the whole corpus.
+The network's probabilities come in three steps, through groups of symbols of similar frequency
+to a single one, which costs far less than one step over all symbols.
 
 All documents take part in everything. Words are counted over the whole corpus. Training goes over it
 in ``ROUNDS`` parts, and the network learns to predict every word of a part from those beside it.
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from millstone.llm.text import table
 from millstone.sources.workspace import materialize
 
-#: Words with so many places in the corpus have a symbol of their own, and the commonest ``LEAST`` in any case.
+#: Words with fewer places in the corpus have no symbol of their own, but for the commonest ``LEAST``.
 OFTEN = 100
 LEAST = 1791
 #: Symbols that rare words share. They come after 0, which stands between documents.
@@ -47,11 +47,13 @@ SIDE = 2
 SIZE = 12
 ROUNDS = 3
 BATCH = 32768
+#: Rows of a matrix product: few enough to stay in the cache, and on one core.
+STEP = 512
 #: No weight is larger, so that no sum of powers overflows.
 LIMIT = 5.0
 STRETCH = 1 << 17
 #: Partitions that train one network where there are more than cores; each network is sent once a part.
-TOGETHER = 4
+TOGETHER = 2
 #: Weights that are averaged together.
 SLICE = 1 << 20
 
@@ -73,21 +75,28 @@ class Codes(dict):
         return value
 
 
+def level_widths(symbols: int) -> tuple[int, int, int]:
+    """How many ways each step from all ``symbols`` to one of them has. The last has the most, as its many
+    groups cost more than their members."""
+    width = 1
+    while 3 * width**3 < symbols:
+        width += 1
+    return width, width, 3 * width
+
+
 class Network:
-    """``around`` has a vector for each symbol and place beside the masked one; the others turn their
-    sum into log-probabilities of a class and of a symbol within its class."""
+    """``around`` has a vector for each symbol and place beside the masked one. ``levels`` turn their sum
+    into log-probabilities, first of a group of symbols, then of a group within it, then of a symbol. Each
+    has a matrix for every group of the level above."""
 
     def __init__(self, values: np.ndarray | None = None, symbols: int = SHARED + 1 + LEAST):
-        #: Number of classes, and of symbols in each.
-        self.width = width = math.isqrt(symbols - 1) + 1
-        shapes = (width * width, 2 * SIDE * SIZE), (SIZE + 1, width), (width, SIZE + 1, width)
+        self.widths = widths = level_widths(symbols)
+        shapes = [(math.prod(widths), 2 * SIDE * SIZE)] + [(math.prod(widths[:i]), SIZE + 1, w) for i, w in enumerate(widths)]
         sizes = [math.prod(shape) for shape in shapes]
         if values is None:
             values = np.random.default_rng(11).normal(0, 0.1, sum(sizes)).astype(np.float32)
         self.values = values
-        self.around, self.classes, self.members = (
-            part.reshape(shape) for part, shape in zip(np.split(values, np.cumsum(sizes)[:-1]), shapes)
-        )
+        self.around, *self.levels = (part.reshape(shape) for part, shape in zip(np.split(values, np.cumsum(sizes)[:-1]), shapes))
 
     def hidden(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """What the network makes of the surroundings of ``places``, with a constant 1 at the end."""
@@ -102,17 +111,28 @@ def _beside() -> Iterator[tuple[int, slice]]:
     return ((shift, slice(i * SIZE, (i + 1) * SIZE)) for i, shift in enumerate(shifts))
 
 
-def _by_class(symbols: np.ndarray, places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, slice]]]:
-    """``places`` in order of their words' classes, the words, and the rows of each class."""
-    order = places[np.argsort((symbols[places] // width).astype(np.uint16), kind="stable")]
-    words = symbols[order]
-    bounds = np.searchsorted(words // width, np.arange(width + 1))
-    return order, words, [(c, slice(a, b)) for c, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+def _in_order(symbols: np.ndarray, places: np.ndarray, net: Network) -> tuple[np.ndarray, np.ndarray]:
+    """``places`` so that words of a group follow each other at every level, and the words."""
+    order = places[np.argsort((symbols[places] // net.widths[-1]).astype(np.uint16), kind="stable")]
+    return order, symbols[order].astype(np.int64)
+
+
+def _groups(words: np.ndarray, net: Network) -> Iterator[tuple[int, int, slice, np.ndarray]]:
+    """For each level and group with words: up to ``STEP`` rows, and which way each word goes from there."""
+    below = math.prod(net.widths)
+    for level, width in enumerate(net.widths):
+        group, below = words // below, below // width
+        ways = words // below % width
+        new = np.append(True, group[1:] != group[:-1])[: len(words)]
+        new[::STEP] = True
+        starts = np.flatnonzero(new)
+        for a, b in zip(starts, [*starts[1:], len(words)]):
+            yield level, group[a], slice(a, b), ways[a:b]
 
 
 def _powers(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     np.exp(logits, out=logits)
-    return logits, logits @ np.ones(logits.shape[1], np.float32)
+    return logits, np.einsum("ij->i", logits)
 
 
 def _chosen(logits: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -124,11 +144,10 @@ def _chosen(logits: np.ndarray, columns: np.ndarray) -> np.ndarray:
 def log_probabilities(net: Network, symbols: np.ndarray) -> np.ndarray:
     """For each place the log-probability of its word; 0 between documents. ``symbols`` begins and ends
     with a gap."""
-    order, words, classes = _by_class(symbols, np.flatnonzero(symbols), net.width)
-    hidden = net.hidden(symbols, order)
-    found = _chosen(hidden @ net.classes, words // net.width)
-    for c, rows in classes:
-        found[rows] += _chosen(hidden[rows] @ net.members[c], words[rows] % net.width)
+    order, words = _in_order(symbols, np.flatnonzero(symbols), net)
+    hidden, found = net.hidden(symbols, order), np.zeros(len(order), np.float32)
+    for level, group, rows, ways in _groups(words, net):
+        found[rows] += _chosen(hidden[rows] @ net.levels[level][group], ways)
     out = np.zeros(len(symbols))
     out[order] = found
     return out
@@ -143,15 +162,13 @@ def _errors(logits: np.ndarray, columns: np.ndarray) -> np.ndarray:
 
 def gradient(net: Network, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Of the mean negative log-probability of the words at ``places``."""
-    order, words, classes = _by_class(symbols, places, net.width)
-    out, hidden = Network(np.zeros_like(net.values), net.width**2), net.hidden(symbols, order)
-    error = _errors(hidden @ net.classes, words // net.width)
-    out.classes[:] = hidden.T @ error
-    back = error @ net.classes.T
-    for c, rows in classes:
-        error = _errors(hidden[rows] @ net.members[c], words[rows] % net.width)
-        out.members[c] = hidden[rows].T @ error
-        back[rows] += error @ net.members[c].T
+    order, words = _in_order(symbols, places, net)
+    out, hidden = Network(np.zeros_like(net.values), math.prod(net.widths)), net.hidden(symbols, order)
+    back = np.zeros_like(hidden)
+    for level, group, rows, ways in _groups(words, net):
+        error = _errors(hidden[rows] @ net.levels[level][group], ways)
+        out.levels[level][group] += hidden[rows].T @ error
+        back[rows] += error @ net.levels[level][group].T
     back = back[:, :SIZE] * (1 - hidden[:, :SIZE] ** 2)
     for shift, columns in _beside():
         beside = symbols[order + shift]
@@ -178,11 +195,19 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
+def often_enough(words: int) -> int:
+    """How many of all ``words`` a word must be to have its own symbol: ``OFTEN``, or their cube root where that
+    is more. So there are never more symbols than the cube root's square, and what holds the network
+    grows more slowly than the corpus."""
+    return max(OFTEN, math.ceil(words ** (1 / 3)))
+
+
 def common_words(docs: DataFrame) -> list[bytes]:
     """The words with symbols of their own, commonest first."""
     counts = docs.select("text").mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = materialize(counts)
-    often = counts.filter(F.col("n") >= OFTEN).collect()
+    least = often_enough(counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    often = counts.filter(F.col("n") >= least).collect()
     if len(often) < LEAST:
         often = counts.orderBy(F.desc("n"), "word").limit(LEAST).collect()
     return [bytes(row["word"]) for row in sorted(often, key=lambda row: (-row["n"], row["word"]))]
