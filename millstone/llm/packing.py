@@ -1,10 +1,14 @@
 """Pack documents into windows of fixed length, related documents together.
 
+Long words are rare, and documents that share many of them are related. So documents are dealt to
+tasks, and sorted there, by the smallest hash of their long words, which two documents have in common as
+often as they share such words. Wherever they come from, related documents then mostly lie side
+by side. A hash that many documents have, as all copies of a text do, is split over several tasks.
+
 Each task cuts its documents into shards and indexes a shard's tokens with BM25 weights. A seed
 document opens a window; the unused documents most like it then fill the window one after the
 other. The one that no longer fits is cut, and what is left of it becomes the next seed, so that
-only the last window of a task needs padding. Texts are not shuffled, and memory is bounded by a
-shard and a batch of input rows.
+only the last window of a task needs padding. Memory is bounded by a shard and a batch of rows.
 
 Word by word, texts repeat themselves. Every distinct word is therefore encoded once and its ids are
 looked up after that. Cutting before a space is safe unless white space surrounds it; texts where it
@@ -35,8 +39,12 @@ END = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's makers cut a text before merging bytes.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's own mark for the end of a text, and its id. Where a text holds it, it is cut there.
+MARK, MARK_ID = "<|endoftext|>", struct.pack("<I", 50256)
 SPACE_IN_SPACE = re.compile(r"\s (?:\s|\Z)")
 K1, B = 1.2, 0.75
+#: Letters of a word that is long enough to be rare.
+LONG = 8
 
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -49,21 +57,36 @@ class WordEncoder(dict):
 
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("words", pat_str=PRE_TOKENS, mergeable_ranks=merges, special_tokens={})
+        self.spaced = np.zeros(max(merges.values()) + 1, bool)
+        self.spaced[[rank for token, rank in merges.items() if token.startswith(b" ")]] = True
         self.max_words = max_words
 
     def whole(self, text: str) -> bytes:
         return struct.pack(f"<{len(ids := self.encoding.encode_ordinary(text))}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.max_words:
-            self.clear()
         ids = self[word] = self.whole(" " + word)
         return ids
 
+    def learn(self, words: list[str]) -> None:
+        """Encodes all words not seen before in one go. The only id of a word that begins with a space is
+        its first, which tells where it starts."""
+        new = [word for word in set(words) if word not in self and word and not (word[0].isspace() or word[-1].isspace())]
+        if len(self) + len(new) > self.max_words:
+            self.clear()
+        if new:
+            ids = np.array(self.encoding.encode_ordinary(" " + " ".join(new)), "<u4")
+            starts = (4 * np.flatnonzero(self.spaced[ids])).tolist()
+            raw = ids.tobytes()
+            self.update(zip(new, map(raw.__getitem__, map(slice, starts, [*starts[1:], len(raw)]))))
+
     def encode(self, text: str) -> bytes:
+        if MARK in text:
+            return MARK_ID.join(self.encode(part) if part else b"" for part in text.split(MARK))
         if SPACE_IN_SPACE.search(text):
             return self.whole(text)
         first, *words = text.split(" ")
+        self.learn(words)
         return self.whole(first) + b"".join(map(self.__getitem__, words))
 
 
@@ -154,13 +177,21 @@ def _pack(batches: Iterable[pa.RecordBatch], ranks: bytes, window: int, shard_to
         )
 
 
+def related_together(docs: DataFrame) -> DataFrame:
+    """``docs`` dealt and sorted by the smallest hash of the long words in ``text``; texts without any last."""
+    last = F.lit((1 << 63) - 1)
+    hashes = F.transform(F.split("text", " "), lambda word: F.when(F.length(word) >= LONG, F.xxhash64(word)).otherwise(last))
+    keyed = docs.withColumn("_key", F.coalesce(F.array_min(hashes), last))
+    return keyed.hint("rebalance", "_key").sortWithinPartitions("_key").drop("_key")
+
+
 def pack_documents(docs: DataFrame, vocabulary: str, window: int = 1024, shard_tokens: int = 1 << 18) -> DataFrame:
     """One row per piece of a document: where it starts in the document, and its place in a sequence
     of at most ``window`` tokens. ``ids`` holds its tokens as little-endian 32-bit integers.
     ``vocabulary`` is a file of byte-pair ranks, read once here and sent along with the tasks."""
     ranks = Path(vocabulary).read_bytes()
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return related_together(docs.select("doc_id", "text")).mapInArrow(
         lambda batches: _pack(batches, ranks, window, shard_tokens), f"doc_id {kind}, {PIECES}"
     )
 
