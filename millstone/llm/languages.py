@@ -30,7 +30,8 @@ from millstone.llm.text import one_in_three, table
 
 BITS = 14
 FEATURES = 1 << BITS
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters and a few numbers that are no digits, such as superscripts and fractions.
+LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 PRIMES = (np.uint32(2654435761), np.uint32(2246822519), np.uint32(3266489917))
 
@@ -42,6 +43,10 @@ class LanguageModel:
     temperature: float = 1.0
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in LETTER_OR_NUMBER.finditer(text))
+
+
 def ngrams(text: str) -> np.ndarray:
     """The hashed places of all runs of one, two and three characters, in small letters."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -130,7 +135,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def identify(model: LanguageModel, idf: np.ndarray, text: str | None) -> tuple[str, float]:
-    if not model.languages or not text or not LETTER.search(text):
+    if not model.languages or not text or not has_letter(text):
         return UNKNOWN, 0.0
     counts = np.bincount(ngrams(text), minlength=FEATURES).astype(np.float32)
     length = float(np.sqrt(np.dot(counts * idf, counts * idf)))
@@ -145,7 +150,7 @@ def fit_languages(docs: DataFrame, per_language: int = 800) -> tuple[LanguageMod
     known = docs.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
     idf = rarity(known)
     sample = labelled_sample(known, known, "lang", per_language).orderBy("doc_id", "text", "lang").collect()
-    sample = [row for row in sample if LETTER.search(row["text"])]
+    sample = [row for row in sample if has_letter(row["text"])]
     return train([row["text"] for row in sample], [row["lang"] for row in sample], idf), idf
 
 

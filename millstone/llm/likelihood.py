@@ -172,7 +172,8 @@ def gradient(net: Network, symbols: np.ndarray, places: np.ndarray) -> np.ndarra
     back = back[:, :SIZE] * (1 - hidden[:, :SIZE] ** 2)
     for shift, columns in _beside():
         beside = symbols[order + shift]
-        by_symbol = np.argsort(beside, kind="stable")
+        # Small numbers are sorted much faster.
+        by_symbol = np.argsort(beside.astype(np.uint16) if len(out.around) <= 1 << 16 else beside, kind="stable")
         beside = beside[by_symbol]
         starts = np.flatnonzero(np.append(True, beside[1:] != beside[:-1]))
         out.around[beside[starts], columns] = np.add.reduceat(back[by_symbol], starts)
@@ -223,7 +224,7 @@ def _as_symbols(batches: Iterable[pa.RecordBatch], common: list[bytes]) -> Itera
             coded = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
             seldom = coded >= RARE
             rare.append(coded[seldom].view(np.int64))
-            symbols.append(np.where(seldom, coded % SHARED + 1, coded).astype("<u4").tobytes())
+            symbols.append(np.where(seldom, (coded & (SHARED - 1)) + 1, coded).astype("<u4").tobytes())
         ends = np.cumsum([0, *map(len, rare)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rare, np.zeros(0, np.int64)])))
         rows = pa.array(np.arange(row, row + len(symbols)))

@@ -62,6 +62,11 @@ def _matches(text: Column, kind: str) -> Column:
     return F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
 
 
+def _credential(match: Column, kind: str) -> Column:
+    """What a match keeps secret: in an assignment the value alone, however it is named."""
+    return F.regexp_extract(match, ASSIGNMENT, 1) if kind == "assign" else match
+
+
 def _spans(text: Column, values: Column, kind: str) -> Column:
     """``start, kind, end, value`` of every match. The text between matches gives their places."""
     gaps = F.split(text, PATTERNS[kind], -1)
@@ -73,15 +78,13 @@ def _spans(text: Column, values: Column, kind: str) -> Column:
             (end - F.length(value)).alias("start"),
             F.lit(KINDS.index(kind)).alias("kind"),
             end.alias("end"),
-            F.xxhash64(value).alias("value"),
+            F.xxhash64(_credential(value, kind)).alias("value"),
             value.alias("match"),
         ),
     )
     whole = F.filter(spans, lambda s: s["match"].isNotNull())
     if kind == "assign":
-        whole = F.filter(
-            whole, lambda s: F.length(F.regexp_extract(s["match"], ASSIGNMENT, 1)) >= MIN_VALUE_LENGTH
-        )
+        whole = F.filter(whole, lambda s: F.length(_credential(s["match"], kind)) >= MIN_VALUE_LENGTH)
     kept = F.transform(whole, lambda s: s.dropFields("match"))
     return F.when(F.size(values) > 0, kept).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int,value:bigint>>"))
 
@@ -142,7 +145,7 @@ def redacted_documents(docs: DataFrame, mask: str = "<secret>", **limits) -> Dat
         text = F.col("_text")
         values = F.transform(
             _matches(text, kind),
-            lambda value: F.when(F.array_contains("_live", F.xxhash64(value)), F.lit(mask)).otherwise(value),
+            lambda value: F.when(F.array_contains("_live", F.xxhash64(_credential(value, kind))), F.lit(mask)).otherwise(value),
         )
         pieces = F.zip_with(F.split(text, PATTERNS[kind], -1), values, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
         out = out.withColumn("_text", F.when(F.size("_live") > 0, F.array_join(pieces, "")).otherwise(text))
