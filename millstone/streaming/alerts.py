@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millstone.operators import alerting, timeseries
+from millstone.plans.alerts import EVENT_KEYS, notification_log_path
+from millstone.sources.logs import append_new
 from millstone.sources.tables import EXPORTER_JOB, read_table
 from millstone.sources.workspace import materialize, path_has_data
 from millstone.streaming.common import run_until_drained, stream_folder, table_stream
@@ -136,9 +138,11 @@ def evaluate_stream(stream: DataFrame, alert_stream: AlertStream, checkpoint: st
 
 
 def live_alerts_stream(spark: SparkSession, source: str) -> DataFrame:
-    """Streams scraped samples through the alert rules and returns the current firing and
-    resolved notifications."""
-    return stream_alerts(spark, source)
+    """Streams scraped samples through the alert rules, appends the firing and resolved notifications to
+    the notification log, each once however often the job restarts, and returns the current ones."""
+    events = materialize(stream_alerts(spark, source))
+    append_new(alerting.notification_bodies(events), notification_log_path(spark, source), EVENT_KEYS)
+    return events
 
 
 def stream_alerts(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:

@@ -62,6 +62,16 @@ def test_live_alerts_equal_batch_over_batches_and_restart(spark, sf001, scratch)
     assert sum(_events(batch).values()) > 0
 
 
+def test_live_alerts_reach_the_notification_log_once(spark, sf001, scratch):
+    slices = split_table(sf001, scratch, "metric_samples", 2)
+    write(split_table(sf001, scratch, "alert_rules", 1))
+    write(slices)
+    events = _events(live_alerts.live_alerts_stream(spark, scratch))
+    log = lambda: _events(spark.read.parquet(batch_alerts.notification_log_path(spark, scratch)))
+    assert log() == events and sum(events.values()) > 0
+    assert _events(live_alerts.live_alerts_stream(spark, scratch)) == events and log() == events
+
+
 def _window_counts(rows, window_s=300, slide_s=30):
     seen, out = set(), Counter()
     for r in rows:
