@@ -49,7 +49,7 @@ ROUNDS = 3
 BATCH = 32768
 #: Rows of a matrix product: few enough to stay in the cache, and on one core.
 STEP = 512
-#: No weight is larger, so that no sum of powers overflows.
+#: No weight is much larger, so that no sum of powers overflows.
 LIMIT = 5.0
 STRETCH = 1 << 17
 #: Partitions that train one network where there are more than cores; each network is sent once a part.
@@ -114,7 +114,7 @@ def _beside() -> Iterator[tuple[int, slice]]:
 def _in_order(symbols: np.ndarray, places: np.ndarray, net: Network) -> tuple[np.ndarray, np.ndarray]:
     """``places`` so that words of a group follow each other at every level, and the words."""
     order = places[np.argsort((symbols[places] // net.widths[-1]).astype(np.uint16), kind="stable")]
-    return order, symbols[order].astype(np.int64)
+    return order, symbols[order].astype(np.int32)
 
 
 def _groups(words: np.ndarray, net: Network) -> Iterator[tuple[int, int, slice, np.ndarray]]:
@@ -272,8 +272,8 @@ def _train(batches: Iterable[pa.RecordBatch], start: np.ndarray, size: int, turn
             squares += np.multiply(slope, slope, out=step)
             np.divide(slope, np.sqrt(squares, out=step), out=step)
             net.values -= np.multiply(step, rate, out=step)
-            np.clip(net.values, -LIMIT, LIMIT, out=net.values)
             words += len(some)
+        np.clip(net.values, -LIMIT, LIMIT, out=net.values)
     if words:
         for i, part in enumerate(np.split(net.values, range(SLICE, len(net.values), SLICE))):
             row = {"slice": [i], "task": [TaskContext.get().partitionId()], "words": [int(words)], "weights": [part.tobytes()]}
