@@ -101,7 +101,8 @@ class Network:
     def hidden(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """What the network makes of the surroundings of ``places``, with a constant 1 at the end."""
         out = np.ones((len(places), SIZE + 1), np.float32)
-        beside = [self.around[symbols[places + shift], columns] for shift, columns in _beside()]
+        rows = self.around.reshape(-1, SIZE)
+        beside = [rows.take(symbols[places + shift] * (2 * SIDE) + i, axis=0) for i, (shift, _) in enumerate(_beside())]
         np.tanh(sum(beside[1:], beside[0]), out=out[:, :SIZE])
         return out
 
@@ -132,7 +133,7 @@ def _groups(words: np.ndarray, net: Network) -> Iterator[tuple[int, int, slice,
 
 def _powers(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     np.exp(logits, out=logits)
-    return logits, np.einsum("ij->i", logits)
+    return logits, logits @ np.ones(logits.shape[1], logits.dtype)
 
 
 def _chosen(logits: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -164,11 +165,11 @@ def gradient(net: Network, symbols: np.ndarray, places: np.ndarray) -> np.ndarra
     """Of the mean negative log-probability of the words at ``places``."""
     order, words = _in_order(symbols, places, net)
     out, hidden = Network(np.zeros_like(net.values), math.prod(net.widths)), net.hidden(symbols, order)
-    back = np.zeros_like(hidden)
+    back, turned = np.zeros_like(hidden), [np.ascontiguousarray(level.transpose(0, 2, 1)) for level in net.levels]
     for level, group, rows, ways in _groups(words, net):
         error = _errors(hidden[rows] @ net.levels[level][group], ways)
         out.levels[level][group] += hidden[rows].T @ error
-        back[rows] += error @ net.levels[level][group].T
+        back[rows] += error @ turned[level][group]
     back = back[:, :SIZE] * (1 - hidden[:, :SIZE] ** 2)
     for shift, columns in _beside():
         beside = symbols[order + shift]
@@ -176,7 +177,7 @@ def gradient(net: Network, symbols: np.ndarray, places: np.ndarray) -> np.ndarra
         by_symbol = np.argsort(beside.astype(np.uint16) if len(out.around) <= 1 << 16 else beside, kind="stable")
         beside = beside[by_symbol]
         starts = np.flatnonzero(np.append(True, beside[1:] != beside[:-1]))
-        out.around[beside[starts], columns] = np.add.reduceat(back[by_symbol], starts)
+        out.around[beside[starts], columns] = np.add.reduceat(back.take(by_symbol, axis=0), starts)
     out.values /= len(order)
     return out.values
 
