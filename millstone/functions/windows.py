@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millstone.sources.workspace import materialize
+
 _AGG = {"sum": F.sum, "max": F.max}
 
 
@@ -73,3 +75,11 @@ def row_number_within(
 ) -> DataFrame:
     """``row_number()`` over ``partition`` in ``order``, computed in buckets as above."""
     return running(df, partition, bucket, order, {name: (F.lit(1).cast("long"), "sum")})
+
+
+def number_rows(df: DataFrame, order: Sequence[str], name: str = "rn") -> DataFrame:
+    """``row_number()`` over the whole table in ``order``. Rows are dealt to ranges of about equal size
+    whatever the gaps between their values, and each range is numbered after the rows before it. The
+    ranges are written once, so that their sizes and their rows agree."""
+    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    return row_number_within(ranges, [], F.col("_range"), order, name).drop("_range")

@@ -184,12 +184,13 @@ def histogram_quantile(buckets: DataFrame, q: float, by: Sequence[str] = (), val
     return first.select(*part, est.alias("quantile"))
 
 
-def target_health(targets: DataFrame, samples: DataFrame, step_s: int = 5) -> DataFrame:
+def target_health(targets: DataFrame, samples: DataFrame, step_s: int = 5, times: DataFrame | None = None) -> DataFrame:
     """Per configured target active at a tick: ``up`` is 1 when an ``up`` sample of 1 landed in
     ``(t - step, t]``, else 0 (silence is down); ``inference_up`` is the latest such sample of
-    that gauge, else 0."""
+    that gauge, else 0. ``times`` holds the times of all samples where a table does that is cheaper to
+    read than ``samples``."""
     first, last = (
-        samples.agg(
+        (samples if times is None else times).agg(
             F.unix_micros(ceil_to_step(F.min("ts"), step_s)).alias("a"),
             F.unix_micros(ceil_to_step(F.max("ts"), step_s)).alias("b"),
         ).first()

@@ -73,14 +73,14 @@ def histogram_quantile(spark: SparkSession, source: str) -> DataFrame:
 def target_health(spark: SparkSession, source: str) -> DataFrame:
     """Up or down per configured target at every 5-second tick."""
     targets = read_table(spark, source, "scrape_targets")
-    return timeseries.target_health(targets, samples(spark, source), 5)
+    return timeseries.target_health(targets, samples(spark, source), 5, read_table(spark, source, "metric_samples").select("ts"))
 
 
 def scrape_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Each configured target's outages as intervals of consecutive 5-second ticks without a
     successful scrape, with their length in ticks and seconds."""
     targets = read_table(spark, source, "scrape_targets")
-    health = timeseries.target_health(targets, samples(spark, source), 5)
+    health = timeseries.target_health(targets, samples(spark, source), 5, read_table(spark, source, "metric_samples").select("ts"))
     first = read_table(spark, source, "metric_samples").agg(
         F.unix_micros(F.min("ts")).alias("a")
     ).first()["a"]
@@ -133,7 +133,7 @@ def alert_flapping(spark: SparkSession, source: str) -> DataFrame:
 
 
 def notification_log_path(spark: SparkSession, source: str) -> str:
-    return workspace(spark, source, "alerts", "notification_log")
+    return workspace(spark, source, "alerts", "notifications_by_day")
 
 
 EVENT_KEYS = ["event_time", "rule_name", "job", "instance", "status"]
@@ -148,18 +148,15 @@ def evaluate_alert_rules(spark: SparkSession, source: str) -> DataFrame:
     states.withColumn("eval_date", F.to_date("ts")).write.mode("overwrite").partitionBy("eval_date").parquet(states_path)
     written = spark.read.parquet(states_path).drop("eval_date")
     events = alerting.notification_bodies(alerting.alert_events(written, rules, last))
-    append_new(events, notification_log_path(spark, source), EVENT_KEYS)
+    append_new(events, notification_log_path(spark, source), EVENT_KEYS, "event_time")
     return written.select(F.col("ts").alias("eval_time"), "rule_name", "job", "instance", "state", "active_since")
 
 
 def alert_notification_log(spark: SparkSession, source: str) -> DataFrame:
-    """State changes as notifications with a JSON body, appended to the notification log."""
+    """State changes as notifications with a JSON body, appended to the notification log where they are new."""
     states, rules, _, last = _states(spark, source)
     events = alerting.notification_bodies(alerting.alert_events(states, rules, last))
-    path = notification_log_path(spark, source)
-    append_new(events, path, EVENT_KEYS)
-    log = spark.read.parquet(path)
-    return log.select(
+    return append_new(events, notification_log_path(spark, source), EVENT_KEYS, "event_time").select(
         "event_time", "rule_name", "job", "instance", "status", "severity", "summary", "fired_at", "body"
     )
 
@@ -198,9 +195,9 @@ def ingest_alert_notices(spark: SparkSession, source: str) -> DataFrame:
     from millstone.operators.notices import normalise_notices
 
     notices = normalise_notices(read_table(spark, source, "alert_notices"))
-    path = workspace(spark, source, "alerts", "notice_log")
-    append_new(notices, path, ["received_at", "body_sha", "occurrence"])
-    return spark.read.parquet(path).select("received_at", "raw_body", "is_json", "body_json", "status", "n_alerts")
+    path = workspace(spark, source, "alerts", "notices_by_day")
+    logged = append_new(notices, path, ["received_at", "body_sha", "occurrence"], "received_at")
+    return logged.select("received_at", "raw_body", "is_json", "body_json", "status", "n_alerts")
 
 
 def alert_duration_report(spark: SparkSession, source: str) -> DataFrame:

@@ -291,9 +291,8 @@ def feature_importance(spark: SparkSession, source: str) -> DataFrame:
     return _importance_frame(spark, bundle)
 
 
-def production_bundle(spark: SparkSession, source: str):
-    """The latest Production version's bundle; runs the tuning job first when the registry has
-    no Production version yet."""
+def production_version(spark: SparkSession, source: str):
+    """The latest Production version's row in the registry; runs the tuning job first when there is none yet."""
     paths = registry_paths(spark, source)
     latest = registry.latest_in_stage(spark, paths["versions"], MODEL_NAME, "Production")
     if latest is None:
@@ -301,7 +300,12 @@ def production_bundle(spark: SparkSession, source: str):
         latest = registry.latest_in_stage(spark, paths["versions"], MODEL_NAME, "Production")
     if latest is None:
         raise RuntimeError(f"no Production version of {MODEL_NAME}: the tuned model missed the promotion gate")
-    return registry.load_bundle(spark, latest["bundle"])
+    return latest
+
+
+def production_bundle(spark: SparkSession, source: str):
+    """The latest Production version's bundle and its scaler."""
+    return registry.load_bundle(spark, production_version(spark, source)["bundle"])
 
 
 def batch_score_samples(spark: SparkSession, source: str) -> DataFrame:
@@ -344,19 +348,21 @@ def score_requests_with(bundle, requests: DataFrame, defaults, keep) -> DataFram
     )
 
 
-def request_log_rows(answered: DataFrame, started: dt.datetime, finished: dt.datetime) -> DataFrame:
-    """A log row for each answered request. Requests are answered together, so each one's latency is the
+def request_log_rows(answered: DataFrame, started: dt.datetime, finished: dt.datetime, version: int) -> DataFrame:
+    """A log row for each request answered by the model's ``version``. Requests are answered together, so each one's latency is the
     time from ``started`` to ``finished``, however long ago it was received."""
     return answered.select(
         "request_id", "instance", F.lit(started).alias("started_at"), F.lit(finished).alias("logged_at"),
         "status", F.lit((finished - started).total_seconds()).alias("latency_s"), "n_rows",
+        F.lit(version).cast("int").alias("model_version"),
     )
 
 
 def serve_request_batch(spark: SparkSession, source: str) -> DataFrame:
     """Answer every request in the table with the Production model, isolate bad requests,
     write the responses and append a request log row per request."""
-    bundle, _ = production_bundle(spark, source)
+    production = production_version(spark, source)
+    bundle, _ = registry.load_bundle(spark, production["bundle"])
     requests = read_table(spark, source, "score_requests")
     defaults = default_rows_of(spark, source)
     keep = ["request_id", "received_at", "instance"]
@@ -370,6 +376,6 @@ def serve_request_batch(spark: SparkSession, source: str) -> DataFrame:
         "overwrite"
     ).parquet(posixpath.join(out, "responses"))
     written = spark.read.parquet(posixpath.join(out, "responses"))
-    log = request_log_rows(written, started, dt.datetime.now(dt.timezone.utc))
+    log = request_log_rows(written, started, dt.datetime.now(dt.timezone.utc), production["version"])
     log.write.mode("overwrite").parquet(posixpath.join(out, "request_log"))
     return written.select("request_id", "received_at", "status", "n_rows", "response")

@@ -141,7 +141,7 @@ def live_alerts_stream(spark: SparkSession, source: str) -> DataFrame:
     """Streams scraped samples through the alert rules, appends the firing and resolved notifications to
     the notification log, each once however often the job restarts, and returns the current ones."""
     events = materialize(stream_alerts(spark, source))
-    append_new(alerting.notification_bodies(events), notification_log_path(spark, source), EVENT_KEYS)
+    append_new(alerting.notification_bodies(events), notification_log_path(spark, source), EVENT_KEYS, "event_time")
     return events
 
 

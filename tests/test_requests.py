@@ -101,6 +101,16 @@ def test_encode_requests_round_trip(spark):
     assert decoded == [list(r[1:]) for r in rows]
 
 
+def test_rows_with_large_gaps_between_keys_fill_ranges_evenly(spark):
+    from millstone.functions import windows
+
+    keys = [*range(500), *range(10**9, 10**9 + 500), 10**15]
+    numbered = windows.number_rows(spark.createDataFrame([(k,) for k in reversed(keys)], "k long"), ["k"], "n")
+    assert numbered.orderBy("k").collect() == [(k, n) for n, k in enumerate(keys, 1)]
+    empty = windows.number_rows(spark.createDataFrame([], "k long"), ["k"], "n")
+    assert empty.collect() == []
+
+
 def test_text_after_a_json_value_is_not_json(spark):
     from millstone.functions.columns import whole_json
 

@@ -106,12 +106,21 @@ def test_scoring_stream_restart_answers_each_request_once(spark, sf001, scratch)
     from millstone.operators import models
     from millstone.operators import requests as req
     from millstone.plans import modelling
+    from millstone.sources import registry
     from millstone.sources.tables import FEATURES, LABEL
     from millstone.streaming import scoring as live_scoring
     from millstone.streaming.common import table_stream
 
     rows, _, classes = modelling._prepared(spark, sf001)
     bundle = models.train(rows.where("split = 'train'"), FEATURES, LABEL, classes, "rf", {"n_estimators": 10, "max_depth": 4})
+    versions = scratch + "/versions"
+
+    def register():
+        path = f"{scratch}/bundle-{registry.new_run_id()}"
+        registry.save_bundle(spark, bundle, path)
+        return registry.register_version(spark, versions, "m", "run", "Production", path)
+
+    register()
     defaults = [[0.0] * 7 for _ in range(5)]
     slices = split_table(sf001, scratch, "score_requests", 3)
     write(slices[:1])
@@ -119,11 +128,13 @@ def test_scoring_stream_restart_answers_each_request_once(spark, sf001, scratch)
 
     def run():
         live_scoring.serve_stream(
-            table_stream(spark, scratch, "score_requests", 1), bundle, defaults,
+            table_stream(spark, scratch, "score_requests", 1), lambda: registry.latest_in_stage(spark, versions, "m"), defaults,
             folder + "/responses", folder + "/log", folder + "/checkpoint",
         )
 
     run()
+    early = spark.read.parquet(folder + "/log").count()
+    register()
     write(slices[1:])
     run()
     run()
@@ -133,7 +144,7 @@ def test_scoring_stream_restart_answers_each_request_once(spark, sf001, scratch)
     want = batch.select("request_id", "received_at", "status", "n_rows", req.encode_responses(batch, bundle.classes).alias("response"))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
     log = spark.read.parquet(folder + "/log")
-    assert log.count() == whole.count()
+    assert {r.model_version: r["count"] for r in log.groupBy("model_version").count().collect()} == {1: early, 2: whole.count() - early}
     # The requests were received months before or after this run; answering them took seconds.
     assert 0 < log.agg(F.min("latency_s")).first()[0] <= log.agg(F.max("latency_s")).first()[0] < 600
 
