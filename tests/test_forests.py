@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from millstone.operators.forests import fit_forest
+from millstone.operators.models import train
+from millstone.sources import registry
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +47,11 @@ def test_depth_and_least_rows_of_a_node(rows):
     assert all(3 <= len(tree.left) <= 7 for tree in forest.trees)
     same = fit_forest(rows.withColumn("y", F.lit(1)), ["u", "v", "w"], "y", 2, trees=2, depth=5)
     assert [len(tree.left) for tree in same.trees] == [1, 1] and same.trees[0].share.tolist() == [[0.0, 1.0]]
+
+
+def test_saved_forest_is_loaded_whole(spark, rows, scratch):
+    bundle = train(rows, ["u", "v", "w"], "name", ["a", "b"], "rf", {"n_estimators": 7, "max_depth": 6})
+    registry.save_bundle(spark, bundle, scratch + "/bundle", None)
+    loaded = registry.load_bundle(spark, scratch + "/bundle")[0]
+    assert len(loaded.model.trees) == 7
+    assert (loaded.model.shares(columns(rows)) == bundle.model.shares(columns(rows))).all()
