@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millstone.operators.forests import fit_forest
-from millstone.operators.models import train
+from millstone.operators.models import importances, train
 from millstone.sources import registry
 
 
@@ -55,3 +55,8 @@ def test_saved_forest_is_loaded_whole(spark, rows, scratch):
     loaded = registry.load_bundle(spark, scratch + "/bundle")[0]
     assert len(loaded.model.trees) == 7
     assert (loaded.model.shares(columns(rows)) == bundle.model.shares(columns(rows))).all()
+
+
+def test_useless_feature_comes_last(rows):
+    found = dict(importances(train(rows, ["u", "v", "w"], "name", ["a", "b"], "rf", {"n_estimators": 20, "max_depth": 6})))
+    assert sum(found.values()) == pytest.approx(1.0) and found["w"] < min(found["u"], found["v"])
