@@ -43,17 +43,18 @@ def population_stability(
 ) -> DataFrame:
     """Per ``by`` group and feature: the population stability index
     ``sum((c - r) * ln(c / r))`` over decile bins of the reference, with the current rows'
-    count. The reference distribution is a table of ``features x bins`` rows, broadcast."""
+    count. The reference distribution is a table of ``features x bins`` rows, broadcast. A group's
+    few bin counts are kept together, so the current rows are read and binned once."""
     edges = decile_edges(reference, cols, bins)
     ref = binned_long(reference, cols, edges, []).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("_rn"))
     ref = ref.withColumn("ref_share", F.col("_rn") / F.sum("_rn").over(Window.partitionBy("feature")))
     grid = ref.select("feature", "bin", "ref_share")
     cur = binned_long(current, cols, edges, by).groupBy(*by, "feature", "bin").agg(F.count(F.lit(1)).alias("_cn"))
-    totals = cur.groupBy(*by, "feature").agg(F.sum("_cn").alias("n"))
-    groups = totals.select(*by, "feature", "n")
+    counts = F.map_from_entries(F.collect_list(F.struct("bin", "_cn")))
+    groups = cur.groupBy(*by, "feature").agg(F.sum("_cn").alias("n"), counts.alias("_counts"))
     # Every (group, feature) against every reference bin of that feature, empty bins included.
-    full = groups.join(F.broadcast(grid), "feature").join(cur, [*by, "feature", "bin"], "left")
-    c = F.greatest(F.coalesce(F.col("_cn"), F.lit(0)) / F.col("n"), F.lit(EMPTY_SHARE))
+    full = groups.join(F.broadcast(grid), "feature")
+    c = F.greatest(F.coalesce(F.try_element_at("_counts", F.col("bin")), F.lit(0)) / F.col("n"), F.lit(EMPTY_SHARE))
     r = F.greatest(F.col("ref_share"), F.lit(EMPTY_SHARE))
     return full.groupBy(*by, "feature", "n").agg(F.sum((c - r) * F.log(c / r)).alias("psi"))
 

@@ -227,3 +227,15 @@ def test_missing_values_stay_out_of_bins_and_losses(spark):
     assert sum(r["count"] for r in cells) == 2
     pred = spark.createDataFrame([("P", 0.9), ("N", None)], "actual string, p double")
     assert evaluate.log_loss(pred, "actual", "p", "P").first().log_loss == pytest.approx(-math.log(0.9))
+
+
+def test_drift_reads_current_rows_once(spark, scratch, capsys):
+    from millstone.operators.drift import population_stability
+
+    spark.createDataFrame([("a", float(i % 5)) for i in range(50)] + [("b", 7.0)] * 3, "g string, x double").write.parquet(scratch + "/now")
+    reference = spark.createDataFrame([(float(i % 10),) for i in range(100)], "x double")
+    drift = population_stability(reference, spark.read.parquet(scratch + "/now"), ["x"], ["g"])
+    drift.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+    found = {r.g: (r.n, r.psi) for r in drift.collect()}
+    assert found["a"][0] == 50 and found["b"][0] == 3 and found["b"][1] > found["a"][1] > 0
