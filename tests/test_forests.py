@@ -60,3 +60,17 @@ def test_saved_forest_is_loaded_whole(spark, rows, scratch):
 def test_useless_feature_comes_last(rows):
     found = dict(importances(train(rows, ["u", "v", "w"], "name", ["a", "b"], "rf", {"n_estimators": 20, "max_depth": 6})))
     assert sum(found.values()) == pytest.approx(1.0) and found["w"] < min(found["u"], found["v"])
+
+
+def test_only_nodes_too_large_for_a_task_take_passes(spark, rows):
+    """A branch of 60,000 rows fits in a task, so that a forest over it takes no more jobs than one over few rows."""
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext
+    many = spark.range(20).withColumnRenamed("id", "copy").crossJoin(rows.select("u", "v", "w", "y")).coalesce(1).cache()
+    jobs = []
+    for name, part in (("few", many.where("copy = 0")), ("many", many)):
+        part.count()
+        context.setJobGroup(name, "growing a forest")
+        fit_forest(part, ["u", "v", "w"], "y", 2, trees=4, depth=10)
+        jobs.append(len(tracker.getJobIdsForGroup(name)))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
