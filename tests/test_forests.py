@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millstone.operators.forests import fit_forest
 from millstone.operators.models import importances, train
+from millstone.plans import modelling
 from millstone.sources import registry
 
 
@@ -74,3 +75,9 @@ def test_only_nodes_too_large_for_a_task_take_passes(spark, rows):
         jobs.append(len(tracker.getJobIdsForGroup(name)))
     context.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[0] == jobs[1]
+
+
+def test_rows_to_score_are_spread_and_scored_once(spark, rows):
+    bundle = train(rows, ["u", "v", "w"], "name", ["a", "b"], "rf", {"n_estimators": 3, "max_depth": 4})
+    scored = modelling._scored(bundle, rows.coalesce(1), "p")
+    assert scored.count() == 3000 and len(scored.inputFiles()) == spark.sparkContext.defaultParallelism
