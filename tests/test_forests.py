@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millstone.operators.forests import fit_forest
-from millstone.operators.models import importances, train
+from millstone.operators.models import fold_accuracy, forest_accuracies, importances, train
 from millstone.plans import modelling
 from millstone.sources import registry
 
@@ -63,6 +63,24 @@ def test_useless_feature_comes_last(rows):
     assert sum(found.values()) == pytest.approx(1.0) and found["w"] < min(found["u"], found["v"])
 
 
+def test_smaller_forests_are_parts_of_a_larger_one(rows):
+    known = rows.coalesce(1)
+    large = fit_forest(known, ["u", "v", "w"], "y", 2, trees=12, depth=9, node_rows=500)
+    cuts = [(12, 9), (5, 9), (12, 3), (7, 30)]
+    for (trees, depth), shares in zip(cuts, large.cut_shares(columns(rows), cuts)):
+        alone = fit_forest(known, ["u", "v", "w"], "y", 2, trees=trees, depth=min(depth, 9), node_rows=500)
+        assert shares == pytest.approx(alone.shares(columns(rows)))
+
+
+def test_one_fit_scores_forests_that_differ_in_size(rows):
+    folded = rows.withColumn("fold", (F.col("id") % 3).cast("int")).coalesce(1)
+    settings = [
+        {"n_estimators": n, "max_depth": depth, "min_samples_split": 4, "min_samples_leaf": 2, "max_features": "sqrt"} for n, depth in [(9, 4), (4, 10)]
+    ]
+    found = forest_accuracies(folded, ["u", "v", "w"], "name", ["a", "b"], settings, 1)
+    assert found == [fold_accuracy(folded, ["u", "v", "w"], "name", ["a", "b"], "rf", p, 1)[2] for p in settings]
+
+
 def test_only_nodes_too_large_for_a_task_take_passes(spark, rows):
     """A branch of 60,000 rows fits in a task, so that a forest over it takes no more jobs than one over few rows."""
     tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext
