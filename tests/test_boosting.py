@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from millstone.operators import boosting
 from millstone.operators.boosting import Fit, boosted_accuracies
 from millstone.operators.models import fold_accuracy, random_search, search_space_draws
 
@@ -28,6 +29,13 @@ def test_blocks_make_no_difference(rows):
     assert boosted_accuracies(rows.repartition(3), "id", ["u", "v"], "y", FITS, block_rows=150) == pytest.approx(alone)
 
 
+def test_rows_of_one_partition_are_spread_over_all_cores(rows, monkeypatch):
+    parts, together = [], boosting._fit_together
+    monkeypatch.setattr(boosting, "_fit_together", lambda blocks, fits: parts.append(blocks.glom().map(len).collect()) or together(blocks, fits))
+    boosted_accuracies(rows, "id", ["u", "v"], "y", [Fit(0, 1, 0.1, 1, 1.0)], block_rows=400)
+    assert parts == [[1] * rows.sparkSession.sparkContext.defaultParallelism]
+
+
 def test_as_accurate_as_mllib(rows):
     ours = boosted_accuracies(rows, "id", ["u", "v"], "y", [Fit(f, 10, 0.1, 4, 1.0) for f in range(2)])
     params = {"n_estimators": 10, "learning_rate": 0.1, "max_depth": 4, "subsample": 1.0}
