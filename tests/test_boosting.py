@@ -62,3 +62,18 @@ def test_search_goes_on_from_stored_fits(rows):
     assert len(stored) == 35 - len(known) and not stored.keys() & known.keys()
     boosted = [t["cv_accuracy"] for t in trials if t["family"] == "gbm"]
     assert boosted and min(boosted) > 0.8
+
+
+def test_search_scores_each_forest_on_each_fold(rows):
+    draws = search_space_draws(4, 42)
+    known = {(t, f): 0.5 for t, family, _ in draws for f in range(5) if family != "rf"}
+    stored = {}
+    trials = random_search(
+        rows, "id", ["u", "v"], "name", ["a", "b"], 4, 42, known=known,
+        store=lambda t, f, accuracy: stored.update({(t, f): accuracy}),
+    )
+    forests = [t for t, family, _ in draws if family == "rf"]
+    assert stored.keys() == {(t, f) for t in forests for f in range(5)}
+    for t in forests:
+        assert trials[t]["status"] == "complete" and trials[t]["cv_accuracy"] == pytest.approx(sum(stored[t, f] for f in range(5)) / 5)
+        assert trials[t]["cv_accuracy"] > 0.8
