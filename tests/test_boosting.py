@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from millstone.operators import boosting
@@ -29,6 +30,25 @@ def test_blocks_make_no_difference(rows):
     assert boosted_accuracies(rows.repartition(3), "id", ["u", "v"], "y", FITS, block_rows=150) == pytest.approx(alone)
 
 
+def test_small_branches_make_no_difference_and_save_passes(rows, monkeypatch):
+    """Deep trees take one pass over all rows in each round, and one task for each branch below the root."""
+    alone, passes = boosted_accuracies(rows, "id", ["u", "v"], "y", FITS), []
+    reduce = RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda self, *args: passes.append(1) or reduce(self, *args))
+    assert boosted_accuracies(rows, "id", ["u", "v"], "y", FITS, block_rows=150) == pytest.approx(alone)
+    assert len(passes) == max(fit.rounds for fit in FITS) + 1
+    monkeypatch.setattr(boosting, "NODE_ROWS", 100)
+    assert boosted_accuracies(rows, "id", ["u", "v"], "y", FITS, block_rows=150) == pytest.approx(alone)
+
+
+def test_features_counted_in_pairs_give_the_same_sums(monkeypatch):
+    rng = np.random.default_rng(5)
+    bins, slot, residual = rng.integers(0, 32, (3, 500)).astype(np.int8), rng.integers(0, 4, 500), rng.normal(size=500)
+    alone = boosting._sums(bins, np.arange(500), slot, residual, 4)
+    monkeypatch.setattr(boosting, "PAIR_ROWS", 1)
+    assert boosting._sums(bins, np.arange(500), slot, residual, 4) == pytest.approx(alone)
+
+
 def test_rows_of_one_partition_are_spread_over_all_cores(rows, monkeypatch):
     parts, together = [], boosting._fit_together
     monkeypatch.setattr(boosting, "_fit_together", lambda blocks, fits: parts.append(blocks.glom().map(len).collect()) or together(blocks, fits))
