@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import operator
+
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from millstone.operators.forests import fit_forest
@@ -35,6 +38,23 @@ def test_large_nodes_are_split_over_blocks(rows, node_rows):
     assert ((shares[:, 1] > 0.5) == np.array([r.y for r in new.collect()])).mean() > 0.88
 
 
+def test_tasks_get_about_as_many_rows(spark, monkeypatch):
+    """The root splits off a sixth of the rows in every tree; no task gets the large branches only."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=3000)
+    y = (x > 1) ^ (rng.random(3000) < 0.1)
+    rows, dealt, group = spark.createDataFrame([(float(a), int(b)) for a, b in zip(x, y)], "u double, y int"), [], RDD.groupByKey
+
+    def counted(parts, tasks, turn):
+        sizes = parts.map(lambda part: (turn(part[0]) % tasks, part[1].shape[1]))
+        dealt.append(sizes.reduceByKey(operator.add).values().collect())
+        return group(parts, tasks, turn)
+
+    monkeypatch.setattr(RDD, "groupByKey", counted)
+    fit_forest(rows, ["u"], "y", 2, trees=2 * spark.sparkContext.defaultParallelism, depth=4, node_rows=2900)
+    assert len(dealt) == 1 and max(dealt[0]) < 1.5 * min(dealt[0])
+
+
 def test_partitions_make_no_difference(rows):
     one, other = (
         fit_forest(part, ["u", "v", "w"], "y", 2, trees=5, depth=6, node_rows=500) for part in (rows.coalesce(1), rows.repartition(7, "u"))
