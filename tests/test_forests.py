@@ -55,6 +55,14 @@ def test_tasks_get_about_as_many_rows(spark, monkeypatch):
     assert len(dealt) == 1 and max(dealt[0]) < 1.5 * min(dealt[0])
 
 
+def test_trees_share_the_rows_that_are_sent(rows, monkeypatch):
+    """Forty trees draw 1,900 of 3,000 rows each; branches over the same part of the feature space get its rows once."""
+    sent, group = [], RDD.groupByKey
+    monkeypatch.setattr(RDD, "groupByKey", lambda parts, *args: sent.append(parts.map(lambda part: part[1].shape[1]).sum()) or group(parts, *args))
+    fit_forest(rows.select((F.col("u") > 1).cast("int").alias("y"), "u"), ["u"], "y", 2, trees=40, depth=3, node_rows=2900)
+    assert len(sent) == 1 and sent[0] < 40 * 1900 / 1.5
+
+
 def test_partitions_make_no_difference(rows):
     one, other = (
         fit_forest(part, ["u", "v", "w"], "y", 2, trees=5, depth=6, node_rows=500) for part in (rows.coalesce(1), rows.repartition(7, "u"))
