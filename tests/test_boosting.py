@@ -49,6 +49,15 @@ def test_features_counted_in_pairs_give_the_same_sums(monkeypatch):
     assert boosting._sums(bins, np.arange(500), slot, residual, 4) == pytest.approx(alone)
 
 
+def test_ended_fits_leave_only_their_hits():
+    fits, labels = [Fit(f, rounds, 0.1, 2, 1.0) for f, rounds in enumerate((3, 2, 1))], np.array([1.0, -1.0, 1.0, 1.0])
+    scores = np.array([[1, 1, 1, 1], [1, 1, -1, 1], [-1, -1, -1, -1]], float)
+    block = boosting.Block(np.arange(4), np.zeros((1, 4), np.int8), labels, np.array([0, 1, 1, 2]), scores)
+    later = boosting._settled(boosting._settled(block, fits, 2), fits, 1)
+    assert later.scores.tolist() == [[1, 1, 1, 1]] and later.hits.tolist() == [[2, 1], [0, 0]]
+    assert boosting._settled(later, fits, 0).hits.tolist() == boosting._hits(block, fits).tolist()
+
+
 def test_rows_of_one_partition_are_spread_over_all_cores(rows, monkeypatch):
     parts, together = [], boosting._fit_together
     monkeypatch.setattr(boosting, "_fit_together", lambda blocks, fits: parts.append(blocks.glom().map(len).collect()) or together(blocks, fits))
