@@ -9,6 +9,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
+from millstone.operators import forests
 from millstone.operators.forests import fit_forest
 from millstone.operators.models import fold_accuracy, forest_accuracies, importances, train
 from millstone.plans import modelling
@@ -56,11 +57,19 @@ def test_tasks_get_about_as_many_rows(spark, monkeypatch):
 
 
 def test_trees_share_the_rows_that_are_sent(rows, monkeypatch):
-    """Forty trees draw 1,900 of 3,000 rows each; branches over the same part of the feature space get its rows once."""
+    """Two hundred trees draw 1,900 of 3,000 rows each; branches over the same part of the feature space get its rows once."""
     sent, group = [], RDD.groupByKey
     monkeypatch.setattr(RDD, "groupByKey", lambda parts, *args: sent.append(parts.map(lambda part: part[1].shape[1]).sum()) or group(parts, *args))
-    fit_forest(rows.select((F.col("u") > 1).cast("int").alias("y"), "u"), ["u"], "y", 2, trees=40, depth=3, node_rows=2900)
-    assert len(sent) == 1 and sent[0] < 40 * 1900 / 1.5
+    fit_forest(rows.select((F.col("u") > 1).cast("int").alias("y"), "u"), ["u"], "y", 2, trees=200, depth=3, node_rows=2900)
+    assert len(sent) == 1 and sent[0] < 200 * 1900 / 4
+
+
+def test_rows_sent_once_or_for_each_tree_give_the_same_trees(rows, monkeypatch):
+    known, shares = rows.coalesce(1), []
+    for alike in (1, 3, 1000):
+        monkeypatch.setattr(forests, "ALIKE", alike)
+        shares.append(fit_forest(known, ["u", "v", "w"], "y", 2, trees=12, depth=6, node_rows=1500).shares(columns(rows)))
+    assert (shares[0] == shares[1]).all() and (shares[0] == shares[2]).all()
 
 
 def test_partitions_make_no_difference(rows):
